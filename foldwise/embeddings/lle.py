@@ -28,7 +28,13 @@ def lle(rows: DataFrame, neighbors: int = 5, landmarks: int = 512, seed: int = 0
     with cached(map_blocks(rows, _ties, vectors, "anchors array<int>, shares array<double>", drop=())) as tied:
         mismatch, overlap = sum_blocks(_with_neighborhoods(tied, graph), _landmark_matrices, len(vectors))[0]
         return checkpoint(
-            map_blocks(tied.drop("features"), _place, _flattest(mismatch, overlap), "x double, y double", drop=["anchors", "shares"])
+            map_blocks(
+                tied.drop("features"),
+                _place,
+                _flattest(mismatch, overlap),
+                "x double, y double",
+                drop=["anchors", "shares"],
+            )
         )
 
 
@@ -51,7 +57,9 @@ def _with_neighborhoods(tied: DataFrame, graph: DataFrame) -> DataFrame:
     """Each row's `features`, `anchors` and `shares`, followed in the same arrays by those of its neighbours."""
     members = graph.select("id", "neighbor_rank", "neighbor_id").union(tied.selectExpr("id", "0", "id"))
     joined = members.join(tied.withColumnRenamed("id", "neighbor_id"), "neighbor_id")
-    lists = joined.groupBy("id").agg(F.expr("sort_array(collect_list(struct(neighbor_rank, features, anchors, shares))) AS members"))
+    lists = joined.groupBy("id").agg(
+        F.expr("sort_array(collect_list(struct(neighbor_rank, features, anchors, shares))) AS members")
+    )
     return lists.selectExpr(*(f"flatten(members.{name}) AS {name}" for name in ("features", "anchors", "shares")))
 
 

@@ -6,10 +6,11 @@ all trials of a cross-validation, in the same few scans. The fitted encoder is a
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldwise.features.stages import Learning, Stage
 from foldwise.functions import sql
@@ -30,6 +31,14 @@ class Learned:
     mean: float = 0.0
     deviation: float = 0.0
 
+    @property
+    def scale(self) -> float:
+        return 1 / self.deviation if self.deviation else 0.0
+
+    @property
+    def width(self) -> int:
+        return len(self.categories)
+
 
 @dataclass(frozen=True)
 class Number:
@@ -59,13 +68,14 @@ class Number:
 class Category:
     """Text whose gaps (null, empty, `NA`) take a constant or the `MOST_FREQUENT` value, smallest on ties.
 
-    It becomes one indicator per category; an unknown value sets none. The categories are the declared
-    `levels` or else the sorted values of the training rows after filling.
+    It becomes one indicator per category. The categories are the declared `levels` or else the sorted
+    values of the training rows after filling. Any other value sets no indicator or, if `strict`, is an error.
     """
 
     name: str
     levels: tuple[str, ...] | None = None
     fill: str | None = "NA"
+    strict: bool = field(default=False, kw_only=True)
 
     @property
     def text(self) -> str:
@@ -86,9 +96,13 @@ class Category:
 
 @dataclass(frozen=True)
 class Ordinal(Category):
-    """A category that becomes its zero-based place among ordered `levels`; any other value is an error."""
+    """A category that becomes its zero-based place among ordered `levels`.
+
+    Any other value is an error or, unless `strict`, gives the feature 0.
+    """
 
     standardize: bool = True
+    strict: bool = field(default=True, kw_only=True)
 
     @property
     def needs_counts(self) -> bool:
@@ -183,14 +197,22 @@ class FittedEncoder(Stage):
         return {column.name: states[trial].fill for column, states in self.learned.items()}
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        builders = {Number: self._numbers, Ordinal: self._ordinals, Category: self._indicators}
-        parts = [build(self._of(kind)) for kind, build in builders.items() if self._of(kind)]
-        return rows.selectExpr("*", f"concat({', '.join(parts)}) AS {sql.quoted(self.output)}")
+        values = {c: f"coalesce({sql.finite(c.value)}, {self._state(c, 'fill', 'DOUBLE')})" for c in self._of(Number)}
+        values |= {c: self._code(c) for c in self._of(Ordinal)}
+        scaled = (
+            f"({value} - {self._state(c, 'mean', 'DOUBLE')}) * {self._state(c, 'scale', 'DOUBLE')}"
+            for c, value in values.items()
+        )
+        # Adding zero turns the -0.0 of a constant column into 0.0.
+        features = sql.wide_array(
+            (f"coalesce({value} + 0, 0)" for value in scaled), map(self._indicators, self._of(Category))
+        )
+        return rows.withColumn(self.output, F.expr(features))
 
     def number_cells(self, rows: DataFrame, key: str = "id") -> DataFrame:
         """One row per key and numeric column: the filled, unscaled `value` and whether it `was_missing`."""
         columns = self._of(Number)
-        fills = self._constants(columns, lambda state: state.fill, "DOUBLE")
+        fills = sql.array(self._state(c, "fill", "DOUBLE") for c in columns)
         return _cells(rows, key, columns, [c.value for c in columns]).selectExpr(
             key,
             "column_name",
@@ -201,55 +223,44 @@ class FittedEncoder(Stage):
     def category_cells(self, rows: DataFrame, key: str = "id") -> DataFrame:
         """One row per key and categorical column: the filled `value`, and its `slot` among `width` categories."""
         columns = self._of(Ordinal) + self._of(Category)
-        fills = self._constants(columns, lambda state: state.fill, "STRING")
-        categories = f"{self._constants(columns, lambda state: state.categories, 'ARRAY<STRING>')}[position]"
+        fills = sql.array(self._state(c, "fill", "STRING") for c in columns)
+        categories = sql.array(self._state(c, "categories", "ARRAY<STRING>") for c in columns)
         value = f"coalesce({sql.present('cell')}, {fills}[position])"
         return _cells(rows, key, columns, [c.text for c in columns]).selectExpr(
             key,
             "column_name",
             f"{value} AS value",
             f"{sql.present('cell')} IS NULL AS was_missing",
-            f"size({categories}) AS width",
-            f"int(nullif(array_position({categories}, {value}), 0) - 1) AS slot",
+            f"size({categories}[position]) AS width",
+            f"int(nullif(array_position({categories}[position], {value}), 0) - 1) AS slot",
         )
 
     def _of(self, kind: type) -> list:
         return [column for column in self.learned if type(column) is kind]
 
-    def _constants(self, columns: Sequence, pick: Callable[[Learned], object], kind: str) -> str:
-        """An array with one learned value per column, for the row's trial."""
-        by_trial = list(zip(*([pick(state) for state in self.learned[column]] for column in columns)))
-        return f"{sql.constant(by_trial, f'ARRAY<ARRAY<{kind}>>')}[{'trial' if len(by_trial) > 1 else 0}]"
-
-    def _standardized(self, values: str, columns: Sequence) -> str:
-        scales = self._constants(columns, lambda state: (state.mean, state.deviation), "ARRAY<DOUBLE>")
-        return f"zip_with({values}, {scales}, (x, scale) -> IF(scale[1] = 0, 0D, (x - scale[0]) / scale[1]))"
-
-    def _numbers(self, columns: Sequence[Number]) -> str:
-        fills = self._constants(columns, lambda state: state.fill, "DOUBLE")
-        filled = f"zip_with({sql.array(c.value for c in columns)}, {fills}, (x, fill) -> coalesce({sql.finite('x')}, fill))"
-        return self._standardized(filled, columns)
-
-    def _places(self, columns: Sequence[Category]) -> str:
-        """Each filled value's one-based place among its column's categories, or 0 if it has none."""
-        states = self._constants(
-            columns,
-            lambda state: {"fill": state.fill, "categories": state.categories},
-            "STRUCT<fill: STRING, categories: ARRAY<STRING>>",
-        )
-        place = f"int(array_position(state.categories, coalesce({sql.present('cell')}, state.fill)))"
-        return f"zip_with({sql.array(c.text for c in columns)}, {states}, (cell, state) -> {place})"
-
-    def _ordinals(self, columns: Sequence[Ordinal]) -> str:
-        complaint = f"raise_error(concat('undeclared level in ', {sql.literal([c.name for c in columns])}[at]))"
-        codes = f"transform({self._places(columns)}, (place, at) -> IF(place > 0, place - 1D, {complaint}))"
-        return self._standardized(codes, columns)
-
-    def _indicators(self, columns: Sequence[Category]) -> str:
-        widths = self._constants(columns, lambda state: len(state.categories), "INT")
-        indicators = """IF(place = 0, array_repeat(0D, width),
-                           concat(array_repeat(0D, place - 1), array(1D), array_repeat(0D, width - place)))"""
-        return f"flatten(zip_with({self._places(columns)}, {widths}, (place, width) -> {indicators}))"
+    def _state(self, column: Number | Category, attribute: str, kind: str) -> str:
+        """SQL for one thing that was learned about a column, in the row's trial."""
+        by_trial = [getattr(state, attribute) for state in self.learned[column]]
+        if len(set(by_trial)) == 1:
+            return f"{sql.constant(by_trial[:1], f'ARRAY<{kind}>')}[0]"
+        return f"{sql.constant(by_trial, f'ARRAY<{kind}>')}[trial]"
+
+    def _place(self, column: Category) -> str:
+        """The filled value's one-based place among the column's categories, or 0 if it has none."""
+        filled = f"coalesce({sql.present(column.text)}, {self._state(column, 'fill', 'STRING')})"
+        place = f"int(array_position({self._state(column, 'categories', 'ARRAY<STRING>')}, {filled}))"
+        complaint = f"raise_error({sql.literal(f'unknown category in {column.name}')})"
+        return f"IF({place} = 0, {complaint}, {place})" if column.strict else place
+
+    def _code(self, column: Ordinal) -> str:
+        codes = [None, *range(max(state.width for state in self.learned[column]))]
+        return f"{sql.constant(codes, 'ARRAY<DOUBLE>')}[{self._place(column)}]"
+
+    def _indicators(self, column: Category) -> str:
+        """A window onto a constant run of zeros with a single 1, shifted so that the 1 falls on the value's place."""
+        zeros = [0] * max(state.width for state in self.learned[column])
+        run = sql.constant([*zeros, 1, *zeros], "ARRAY<DOUBLE>")
+        return f"slice({run}, {len(zeros) + 2} - {self._place(column)}, {self._state(column, 'width', 'INT')})"
 
 
 def _cells(rows: DataFrame, key: str, columns: Sequence, values: Sequence[str]) -> DataFrame:

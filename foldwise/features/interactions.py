@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from itertools import combinations, islice, product
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from foldwise.features.scaling import Scaling, Standardizer
 from foldwise.features.stages import Learning, Stage
@@ -76,5 +75,5 @@ class InteractionFeatures(Stage):
 
 
 def _multiplied(rows: DataFrame, base: Sequence[tuple], factors: Sequence[tuple], output: str) -> DataFrame:
-    values = (sql.quoted(name) + ("" if value is None else f" <=> {sql.literal(value)}") for name, value in base)
-    return rows.withColumn(output, products(F.expr(sql.array(f"double({value})" for value in values)), factors))
+    values = [sql.quoted(name) + ("" if value is None else f" <=> {sql.literal(value)}") for name, value in base]
+    return rows.withColumn(output, products(values, factors))

@@ -9,7 +9,7 @@ from foldwise.features.stages import Learning, Stage
 from foldwise.functions import sql
 from foldwise.runtime import collect_at_most
 
-MAX_WIDTH = 100_000
+MAX_WIDTH = 20_000
 
 
 @dataclass(eq=False)
@@ -40,18 +40,16 @@ class Scaling(Stage):
     deviations: tuple[float, ...]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        scaled = f"IF(s.deviation = 0, 0D, ({sql.quoted(self.column)}[s.position] - s.mean) / s.deviation)"
-        return rows.withColumn(self.column, F.expr(f"transform({self.statistics}, s -> {scaled})"))
+        scaled = (
+            f"({sql.quoted(self.column)}[{at}] - {sql.literal(mean)}) / {sql.literal(deviation)}" if deviation else "0D"
+            for at, mean, deviation in zip(self.positions, self.means, self.deviations)
+        )
+        return rows.withColumn(self.column, F.expr(sql.wide_array(scaled)))
 
     def restored(self, column: str) -> Column:
         """A standardised array in its original units."""
-        return F.expr(f"zip_with({sql.quoted(column)}, {self.statistics}, (z, s) -> z * s.deviation + s.mean)")
-
-    @property
-    def statistics(self) -> str:
-        """SQL for an array with the `position`, `mean` and `deviation` behind each standardised value."""
-        learned = zip(self.positions, self.means, self.deviations)
-        return sql.constant(
-            [{"position": position, "mean": mean, "deviation": deviation} for position, mean, deviation in learned],
-            "ARRAY<STRUCT<position: INT, mean: DOUBLE, deviation: DOUBLE>>",
+        originals = (
+            f"{sql.quoted(column)}[{at}] * {sql.literal(deviation)} + {sql.literal(mean)}"
+            for at, (mean, deviation) in enumerate(zip(self.means, self.deviations))
         )
+        return F.expr(sql.wide_array(originals))

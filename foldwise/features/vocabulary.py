@@ -30,7 +30,9 @@ def token_frequencies(rows: DataFrame, column: str, *extra: Column) -> DataFrame
     ordered = rows.withColumn(column, F.sort_array(column))
     tokens = ordered.selectExpr("*", f"posexplode_outer({sql.quoted(column)}) AS (_at, token)")
     first_in_row = F.expr(f"count_if(NOT token <=> get({sql.quoted(column)}, _at - 1)) AS n_rows")
-    return tokens.where("token IS NOT NULL").groupBy("token").agg(first_in_row, F.expr("count(*) AS n_occurrences"), *extra)
+    return tokens.where("token IS NOT NULL").groupBy("token").agg(
+        first_in_row, F.expr("count(*) AS n_occurrences"), *extra
+    )
 
 
 @dataclass(eq=False)
@@ -99,12 +101,16 @@ class TokenCounter(Stage):
 
     def counts(self, rows: DataFrame) -> DataFrame:
         """One row for each row and known token, with its `token_index` and `count`."""
-        return self._matched(rows).where("token_index IS NOT NULL").groupBy(*self._keys(rows), "token", "token_index").count()
+        return self._matched(rows).where("token_index IS NOT NULL").groupBy(
+            *self._keys(rows), "token", "token_index"
+        ).count()
 
     def entries(self, rows: DataFrame, *extra: Column) -> DataFrame:
         """The rows with `_entries`, their known positions and counts in order, in place of the tokens."""
         keys = self._keys(rows)
-        counts = self._matched(rows).groupBy(*keys, self.position.alias("_position")).agg(F.expr("double(count(*)) AS _count"), *extra)
+        counts = self._matched(rows).groupBy(*keys, self.position.alias("_position")).agg(
+            F.expr("double(count(*)) AS _count"), *extra
+        )
         entry = F.when(F.col("_position").isNotNull(), F.struct(*counts.columns[len(keys) :]))
         return counts.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
 

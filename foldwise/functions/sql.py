@@ -46,6 +46,15 @@ def array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
 
 
+def wide_array(elements: Iterable[str], tails: Iterable[str] = ()) -> str:
+    """An array of many computed doubles, followed by the elements of the arrays in `tails`.
+
+    Whole-stage code generation would put all of it into one method, too large for the JVM to compile, and
+    run about six times slower. The empty lambda makes Spark generate this projection as many small methods.
+    """
+    return f"concat({', '.join([array(elements), *tails, 'filter(array(0D), x -> false)'])})"
+
+
 def doubles(columns: Iterable[str]) -> str:
     """The named columns as one array of doubles."""
     return array(f"double({quoted(name)})" for name in columns)

@@ -23,9 +23,8 @@ def is_complete(column: str, width: int) -> Column:
 
 
 def pick(column: str, positions: Iterable[int]) -> Column:
-    """The elements at the given zero-based positions, in that order."""
-    wanted = sql.constant([int(position) for position in positions], "ARRAY<INT>")
-    return F.expr(f"transform({wanted}, position -> {sql.quoted(column)}[position])")
+    """The elements at the given zero-based positions, in that order, as doubles."""
+    return F.expr(sql.wide_array(f"{sql.quoted(column)}[{position}]" for position in positions))
 
 
 def weighted_sum(column: str, weights: Iterable[float], intercept: float = 0.0) -> Column:
@@ -40,21 +39,15 @@ def with_bias(column: str) -> Column:
     return F.array_prepend(column, 1.0)
 
 
-def products(values: Column | str, factors: Sequence[Sequence[int]]) -> Column:
-    """One product of elements for each list of positions; an empty list gives the constant 1."""
-    wanted = F.expr(sql.constant(factors, "ARRAY<ARRAY<INT>>"))
+def products(values: Sequence[str], factors: Iterable[Sequence[int]]) -> Column:
+    """One product of the SQL values for each list of positions; an empty list gives the constant 1."""
+    return F.expr(sql.wide_array(" * ".join(f"double({values[at]})" for at in own) or "1D" for own in factors))
 
-    def multiply(row: Column) -> Column:
-        return F.transform(wanted, lambda positions: F.aggregate(positions, F.lit(1.0), lambda p, at: p * row[at]))
 
-    # Binding the array to a lambda variable evaluates it once per row instead of once per factor.
-    return F.transform(F.array(values), multiply)[0]
-
-
-def monomials(values: Column | str, width: int, degree: int) -> Column:
+def monomials(columns: Sequence[str], degree: int) -> Column:
     """All monomials up to a degree: the constant 1, then by rising degree and the order of the factors."""
-    factors = [f for size in range(degree + 1) for f in combinations_with_replacement(range(width), size)]
-    return products(values, factors)
+    factors = (f for size in range(degree + 1) for f in combinations_with_replacement(range(len(columns)), size))
+    return products([sql.quoted(name) for name in columns], factors)
 
 
 def sigmoid(margin: Column) -> Column:

@@ -55,7 +55,7 @@ class QuasiNewton:
         self.solution = self.proposal = np.zeros(penalties.shape)
         self.history = deque(maxlen=memory)
         self.loss = self.gradient = self.expected = None
-        self.reach = np.ones(penalties.shape[1])
+        self.reach, self.moving = np.ones(penalties.shape[1]), np.ones(penalties.shape[1], bool)
         self.done = False
 
     def update(self, loss: np.ndarray, gradient: np.ndarray) -> None:
@@ -70,9 +70,14 @@ class QuasiNewton:
             self.solution = np.where(better, self.proposal, self.solution)
             self.loss, self.gradient = np.where(better, loss, self.loss), np.where(better, gradient, self.gradient)
             self.reach = np.where(better, np.minimum(4 * self.reach, 1), self.reach / 3)
-        step = -self.reach * self._inverse_hessian_times(self.gradient)
-        self.proposal, self.expected = self.solution + step, -_dots(step, self.gradient)
-        self.done = len(self.history) > 1 and bool((self.expected <= self.tolerance * self.loss * self.reach).all())
+        direction = -self._inverse_hessian_times(self.gradient) * self.moving
+        promised = -_dots(direction, self.gradient)
+        # No loss is negative, so a step that promises more than all of it has run out of curvature.
+        length = self.reach * np.minimum(_ratio(1.5 * self.loss, promised), 1)
+        self.proposal, self.expected = self.solution + length * direction, length * promised
+        if len(self.history) > 1:
+            self.moving &= promised > self.tolerance * self.loss / 10
+            self.done = promised.sum() <= self.tolerance * self.loss.sum()
 
     def _inverse_hessian_times(self, gradient: np.ndarray) -> np.ndarray:
         direction, amounts = gradient.copy(), []
@@ -93,7 +98,7 @@ def _dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->j", a, b)
 
 
-def _ratio(top: float, bottom: np.ndarray) -> np.ndarray:
+def _ratio(top: float | np.ndarray, bottom: np.ndarray) -> np.ndarray:
     return np.divide(top, bottom, out=np.zeros_like(bottom), where=bottom > 1e-100)
 
 

@@ -1,8 +1,7 @@
 """Running many MLlib fits side by side, and MLlib's logistic regression for wide or sparse features."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from foldwise.features.stages import ToVector
 from foldwise.models.linear import BinaryClassifier, SoftmaxClassifier
 from foldwise.operators.blocks import with_trial
-from foldwise.runtime import cached, concurrently, cores, shared_folder
+from foldwise.runtime import cached, checkpoint, concurrently, cores
 
 # MLlib merges model-sized statistics from every partition in every step, so small partitions cost dearly.
 ROWS_PER_PARTITION = 20_000
@@ -22,36 +21,37 @@ MIN_PARTITIONS = 2
 
 @dataclass(frozen=True)
 class VectorSet:
-    """One trial's cached rows with `features` as MLlib vectors."""
+    """One trial's rows with `features` as MLlib vectors."""
 
     rows: DataFrame
     size: int
     partitions: int
 
 
-@contextmanager
-def vector_sets(rows: DataFrame, key: str = "id") -> Iterator[dict[int, VectorSet]]:
-    """Each trial's rows, partitioned by size and in a repeatable order, for the length of a `with` block."""
+def vector_sets(rows: DataFrame, key: str = "id") -> dict[int, VectorSet]:
+    """Each trial's rows, partitioned by size and in a repeatable order.
+
+    They are checkpointed because MLlib sends the lineage of its input along with every task of every step.
+    """
     spark = rows.sparkSession
-    shared_folder(spark)
-    rows = with_trial(rows)
-    sizes = dict(sorted(rows.groupBy("trial").count().collect()))
-    if not sizes:
-        raise ValueError("there are no rows to learn from")
-    with ExitStack() as stack:
-        sets = {}
-        for trial, size in sizes.items():
+    with cached(with_trial(rows).select("trial", key, "label", "features")) as encoded:
+
+        def vector_set(trial: int, size: int) -> VectorSet:
             wanted = math.ceil(size / ROWS_PER_PARTITION)
             # Beyond one partition per core, partitions grow tenfold before more are added.
             partitions = max(MIN_PARTITIONS, min(wanted, cores(spark)), wanted // 10)
-            own = rows.where(f"trial = {trial}").select(key, "label", "features")
-            ordered = own.repartition(partitions, key).sortWithinPartitions(key).drop(key)
-            sets[trial] = VectorSet(stack.enter_context(cached(ToVector().transform(ordered))), size, partitions)
-        concurrently(spark, [vectors.rows.count for vectors in sets.values()])
-        yield sets
+            ordered = encoded.where(f"trial = {trial}").repartition(partitions, key).sortWithinPartitions(key)
+            return VectorSet(checkpoint(ToVector().transform(ordered.select("label", "features"))), size, partitions)
+
+        sizes = dict(sorted(encoded.groupBy("trial").count().collect()))
+        if not sizes:
+            raise ValueError("there are no rows to learn from")
+        return dict(zip(sizes, concurrently(spark, [partial(vector_set, *entry) for entry in sizes.items()])))
 
 
-def fit_all(sets: dict[int, VectorSet], settings: Sequence, fit: Callable[[VectorSet, object], object]) -> dict[int, list]:
+def fit_all(
+    sets: dict[int, VectorSet], settings: Sequence, fit: Callable[[VectorSet, object], object]
+) -> dict[int, list]:
     """`fit(vectors, setting)` for every trial and setting, with enough at a time to keep all cores busy."""
     some = next(iter(sets.values()))
     spark = some.rows.sparkSession
@@ -62,8 +62,7 @@ def fit_all(sets: dict[int, VectorSet], settings: Sequence, fit: Callable[[Vecto
 
 def fit_wide_logistic(rows: DataFrame, costs: Sequence[float], tolerance: float = 1e-10) -> dict[int, BinaryClassifier]:
     """Minimise `C * summed log loss + |weights|^2 / 2` of a 0/1 label for each C; the intercept is free."""
-    with vector_sets(rows) as sets:
-        fitted = fit_all(sets, costs, partial(_logistic, family="binomial", maxIter=1000, tol=tolerance))
+    fitted = fit_all(vector_sets(rows), costs, partial(_logistic, family="binomial", maxIter=1000, tol=tolerance))
     return {
         trial: BinaryClassifier(
             np.column_stack([model.coefficients.toArray() for model in models]),
@@ -75,8 +74,7 @@ def fit_wide_logistic(rows: DataFrame, costs: Sequence[float], tolerance: float
 
 def fit_wide_softmax(rows: DataFrame, costs: Sequence[float], max_passes: int = 100) -> dict[int, SoftmaxClassifier]:
     """The multinomial form of `fit_wide_logistic`, for labels from 0."""
-    with vector_sets(rows) as sets:
-        fitted = fit_all(sets, costs, partial(_logistic, family="multinomial", maxIter=max_passes))
+    fitted = fit_all(vector_sets(rows), costs, partial(_logistic, family="multinomial", maxIter=max_passes))
     return {
         trial: SoftmaxClassifier(
             np.stack([model.coefficientMatrix.toArray().T for model in models]),

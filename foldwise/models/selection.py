@@ -123,7 +123,11 @@ def with_output(
 
 
 def sweep(
-    make_estimator: Callable[[float], Estimator], values: Sequence[float], train: DataFrame, validation: DataFrame, loss: Column
+    make_estimator: Callable[[float], Estimator],
+    values: Sequence[float],
+    train: DataFrame,
+    validation: DataFrame,
+    loss: Column,
 ) -> DataFrame:
     """The training and validation loss for each value of a parameter.
 

@@ -35,13 +35,16 @@ class Trees:
 
     def levels(self, x: np.ndarray) -> Iterator[np.ndarray]:
         """The node of every tree (axis 0) and row (axis 1) at depth 0, 1 and so on, until all are leaves."""
-        nodes, rows = np.repeat(self.roots[:, None], len(x), axis=1), np.arange(len(x))
+        nodes = np.repeat(self.roots[:, None], len(x), axis=1)
+        cells, row_starts = x.ravel(), np.arange(len(x)) * x.shape[1]
+        children = np.column_stack([self.left, self.right]).ravel()
         while True:
             yield nodes
-            left = self.left[nodes]
-            if (left == nodes).all():
+            goes_right = cells.take(row_starts + self.feature.take(nodes)) > self.threshold.take(nodes)
+            deeper = children.take(2 * nodes + goes_right)
+            if np.array_equal(deeper, nodes):
                 return
-            nodes = np.where(x[rows, self.feature[nodes]] <= self.threshold[nodes], left, self.right[nodes])
+            nodes = deeper
 
     def leaves(self, x: np.ndarray) -> np.ndarray:
         for nodes in self.levels(x):
@@ -50,7 +53,7 @@ class Trees:
 
     def mean_values(self, x: np.ndarray) -> np.ndarray:
         """Each row's leaf values averaged over the trees: class probabilities, or a regression estimate."""
-        return self.values[self.leaves(x)].mean(axis=0)
+        return self.values.take(self.leaves(x), axis=0).mean(axis=0)
 
     def best_splits(self, max_leaves: int, max_depth: int) -> list[int]:
         """The nodes of the first tree that growth within these limits would split."""

@@ -172,15 +172,18 @@ def training_set(rows: DataFrame, views: Views | None = None) -> Iterator[Traini
         yield TrainingSet(kept, max(partition_count(kept), 1), views)
 
 
-def _trials(batch: pa.RecordBatch, views: Views | None) -> Iterator[tuple]:
-    """Each trial of the batch, with its rows and its view."""
-    if views or "trial" not in batch.schema.names:
-        for trial, view in enumerate(views or [None]):
-            yield trial, batch, view
-        return
+def by_trial(batch: pa.RecordBatch) -> dict[int, pa.RecordBatch]:
+    if "trial" not in batch.schema.names:
+        return {0: batch}
     trials = sorted(pc.unique(batch["trial"]).to_pylist())
-    for trial in trials:
-        yield trial, batch if len(trials) == 1 else batch.filter(pc.equal(batch["trial"], trial)), None
+    return {trial: batch if len(trials) == 1 else batch.filter(pc.equal(batch["trial"], trial)) for trial in trials}
+
+
+def _trials(batch: pa.RecordBatch, views: Views | None) -> list[tuple]:
+    """Each trial of the batch, with its rows and its view."""
+    if views:
+        return [(trial, batch, view) for trial, view in enumerate(views)]
+    return [(trial, own, None) for trial, own in by_trial(batch).items()]
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], views: Views | None = None) -> Iterator[Block]:

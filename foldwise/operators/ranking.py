@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwise.operators.lookup import lookup
 from foldwise.runtime import checkpoint, small_table
 
 
@@ -49,17 +50,16 @@ def with_place_in_group(rows: DataFrame, group: str, order: Sequence[Column | st
     ranged = checkpoint(
         rows.repartitionByRange(group, *order)
         .sortWithinPartitions(group, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+        .withColumn("_piece", F.struct(group, F.spark_partition_id().alias("_range")))
+        .withColumn("_serial", F.monotonically_increasing_id())
     )
-    pieces = ranged.groupBy(F.col(group).alias("_group"), F.col("_range").alias("_piece")).agg(
-        F.count("*").alias("_rows"), F.max("_serial").alias("_last")
+    pieces = ranged.groupBy("_piece").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+    whole = Window.partitionBy(F.col("_piece")[group])
+    offsets = pieces.withColumns(
+        {
+            "_shift": F.sum("_rows").over(whole.orderBy("_piece._range")) - F.expr("_last + 1"),
+            "group_size": F.sum("_rows").over(whole),
+        }
     )
-    whole = Window.partitionBy("_group")
-    offsets = pieces.select(
-        "_group",
-        "_piece",
-        (F.sum("_rows").over(whole.orderBy("_piece")) - F.expr("_last + 1")).alias("_shift"),
-        F.sum("_rows").over(whole).alias("group_size"),
-    )
-    same_piece = F.col(group).eqNullSafe(F.col("_group")) & F.expr("_range = _piece")
-    return ranged.join(offsets, same_piece).select(*rows.columns, F.expr("_serial + _shift AS place"), "group_size")
+    shifted = lookup(ranged, checkpoint(offsets), "_piece", uses="_rows", entry_bytes="length(string(_piece))")
+    return shifted.select(*rows.columns, F.expr("_serial + _shift AS place"), "group_size")

@@ -28,14 +28,25 @@ def trace_boundary(spark: SparkSession, source: str, output: str | None = None)
     100 petal lengths, with the weights and intercept of the standardised model.
     """
     outputs, petals = Outputs.at(spark, output, "flower-boundary"), _petals(table.read_valid(spark, source))
-    outputs.table("petals", petals.selectExpr("id", "label = 1 AS is_positive", *(f"features[{at}] AS {name}" for at, name in enumerate(PETAL))))
+    outputs.table(
+        "petals",
+        petals.selectExpr(
+            "id", "label = 1 AS is_positive", *(f"features[{at}] AS {name}" for at, name in enumerate(PETAL))
+        ),
+    )
     scaling, model = _fit(petals)
     line = _in_original_units(scaling, model)
     (by_length, by_width), offset = line.weights[:, 0], line.intercepts[0]
     boundary = small_table(
         spark,
         [
-            (step, length, -(by_length * length + offset) / by_width if by_width else None, *model.weights[:, 0], *model.intercepts)
+            (
+                step,
+                length,
+                -(by_length * length + offset) / by_width if by_width else None,
+                *model.weights[:, 0],
+                *model.intercepts,
+            )
             for step, length in enumerate(TRACED_LENGTHS)
         ],
         "step int, x0 double, x1 double, w0 double, w1 double, b double",

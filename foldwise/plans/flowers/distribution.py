@@ -17,8 +17,10 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     flowers = load_valid(spark, data_dir)
     scaling = Standardizer().fit(flowers)
     scaled = scaling.transform(flowers).withColumn("original", scaling.restored("features"))
-    return scaled.selectExpr("id", "original", "posexplode_outer(features) AS (pos, scaled)").selectExpr(
-        "id", "pos", f"{scaling.statistics}[pos].mean AS mean", f"{scaling.statistics}[pos].deviation AS std", "scaled", "original[pos] AS restored"
+    cells = scaled.selectExpr("id", "original", "posexplode_outer(features) AS (pos, scaled)")
+    means, deviations = (sql.constant(learned, "ARRAY<DOUBLE>") for learned in (scaling.means, scaling.deviations))
+    return cells.selectExpr(
+        "id", "pos", f"{means}[pos] AS mean", f"{deviations}[pos] AS std", "scaled", "original[pos] AS restored"
     )
 
 
@@ -29,7 +31,10 @@ def gaussian_mixture(spark: SparkSession, data_dir: str, output: str | None = No
         mixture = fit_mixture(training, COMPONENTS)
     components = small_table(
         spark,
-        [(at, mixture.weights[at], own.mean.tolist(), own.covariance.tolist()) for at, own in enumerate(mixture.components)],
+        [
+            (at, mixture.weights[at], own.mean.tolist(), own.covariance.tolist())
+            for at, own in enumerate(mixture.components)
+        ],
         "component int, weight double, mean array<double>, covariance array<array<double>>",
     )
     Outputs.at(spark, output, "flower-mixture").report("components", components)

@@ -89,7 +89,9 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each ordered category among its declared levels; null for an undeclared value."""
     houses = HOUSES.load(spark, data_dir)
-    return ColumnEncoder(table.ORDINALS).fit(houses).category_cells(houses).selectExpr("id", "column_name", "slot AS code")
+    return ColumnEncoder(table.ORDINALS).fit(houses).category_cells(houses).selectExpr(
+        "id", "column_name", "slot AS code"
+    )
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

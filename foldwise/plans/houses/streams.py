@@ -11,7 +11,9 @@ from foldwise.sources.outputs import Outputs
 from foldwise.streaming.upserts import KeyedTable, append_stream, await_all, read_stream
 
 
-def track_monthly_error(spark: SparkSession, model: str, arriving: str, output: str, keep_running: bool = False) -> DataFrame:
+def track_monthly_error(
+    spark: SparkSession, model: str, arriving: str, output: str, keep_running: bool = False
+) -> DataFrame:
     """Keep a saved model's error per month of sale up to date as Parquet files of sales arrive.
 
     There is no watermark: the state is one row per month, so a sale counts however late it comes. Invalid
@@ -19,9 +21,18 @@ def track_monthly_error(spark: SparkSession, model: str, arriving: str, output:
     """
     sales = read_stream(spark, arriving, HOUSES.schema)
     scored = load_price_model(spark, model).transform(table.valid(sales))
-    monthly = scored.groupBy("yr_sold", "mo_sold").agg(F.count("*").alias("n"), metrics.rmse("sale_price").alias("rmse"))
-    stored = KeyedTable(spark, f"{output}/monthly_error", "yr_sold int, mo_sold int, n bigint, rmse double", ["yr_sold", "mo_sold"])
-    await_all([stored.follow(monthly, keep_running), append_stream(table.rejected(sales), f"{output}/quarantine", keep_running)])
+    monthly = scored.groupBy("yr_sold", "mo_sold").agg(
+        F.count("*").alias("n"), metrics.rmse("sale_price").alias("rmse")
+    )
+    stored = KeyedTable(
+        spark, f"{output}/monthly_error", "yr_sold int, mo_sold int, n bigint, rmse double", ["yr_sold", "mo_sold"]
+    )
+    await_all(
+        [
+            stored.follow(monthly, keep_running),
+            append_stream(table.rejected(sales), f"{output}/quarantine", keep_running),
+        ]
+    )
     return stored.read()
 
 

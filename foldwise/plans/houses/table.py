@@ -116,7 +116,8 @@ def valid(houses: DataFrame) -> DataFrame:
 def rejected(houses: DataFrame) -> DataFrame:
     """The other houses, with their `problems`: each failing column and whether it is missing or unknown."""
     checks = (
-        f"struct('{name}' AS column_name, CASE WHEN {holds} THEN NULL WHEN {missing} THEN 'missing' ELSE 'unknown' END AS reason)"
+        f"struct('{name}' AS column_name, "
+        f"CASE WHEN {holds} THEN NULL WHEN {missing} THEN 'missing' ELSE 'unknown' END AS reason)"
         for name, (holds, missing) in _rules(houses).items()
     )
     invalid = houses.where(f"({_is_valid(houses)}) IS NOT TRUE")

@@ -47,4 +47,6 @@ def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
         features = table.interactions().fit(passengers)
     encoded = features.transform(table.valid(NEW_PASSENGERS.load(spark, data_dir)))
     cells = encoded.select(KEY, F.posexplode_outer(with_bias("features")).alias("position", "value"))
-    return cells.selectExpr(KEY, f"{sql.constant(['bias', *features.names], 'ARRAY<STRING>')}[position] AS feature", "value")
+    return cells.selectExpr(
+        KEY, f"{sql.constant(['bias', *features.names], 'ARRAY<STRING>')}[position] AS feature", "value"
+    )

@@ -21,7 +21,9 @@ from foldwise.sources.tables import both_tables
 # The penalty of the final model, the one under which degrees are compared, and those of the penalty curve.
 STRENGTH = 1
 DEGREE_CURVE_STRENGTH = 3
-CURVE_STRENGTHS = (0, 0.01, 0.02, 0.04, 0.08, 0.16, 0.32, 0.64, 1.28, 2.56, 5.12, 8, 10.24, 13, 16, 18, *range(20, 101, 10))
+CURVE_STRENGTHS = (
+    0, 0.01, 0.02, 0.04, 0.08, 0.16, 0.32, 0.64, 1.28, 2.56, 5.12, 8, 10.24, 13, 16, 18, *range(20, 101, 10)
+)
 
 # Settings are pairs of penalty strength and interaction degree.
 FINAL = (STRENGTH, DEGREE)
@@ -34,7 +36,9 @@ class Study:
 
     def __init__(self, passengers: DataFrame, settings: Sequence[tuple[float, int]]):
         self.spark, self.settings = passengers.sparkSession, list(settings)
-        self.features = table.interactions(max(degree for _, degree in settings)).fit(passengers.where("split = 'train'"))
+        self.features = table.interactions(max(degree for _, degree in settings)).fit(
+            passengers.where("split = 'train'")
+        )
         encoded = self.features.transform(passengers.where("split != 'test'"))
         encoded = encoded.selectExpr("int(split = 'validation') AS trial", "survived AS label", "features")
         penalties = [Penalty(strength, self.features.width(degree)) for strength, degree in settings]
@@ -54,8 +58,12 @@ class Study:
     def degree_curve(self) -> DataFrame:
         return small_table(
             self.spark,
-            [(degree, *self.sizes, self.features.width(degree), *self.losses[strength, degree]) for strength, degree in DEGREE_CURVE],
-            "degree int, n_train bigint, n_validation bigint, n_features int, train_loss double, validation_loss double",
+            [
+                (degree, *self.sizes, self.features.width(degree), *self.losses[strength, degree])
+                for strength, degree in DEGREE_CURVE
+            ],
+            "degree int, n_train bigint, n_validation bigint, n_features int, "
+            "train_loss double, validation_loss double",
         )
 
     def model(self, setting: tuple[float, int]) -> tuple[InteractionFeatures, LinearModel]:
@@ -78,7 +86,9 @@ def predict_survival(spark: SparkSession, labelled: str, new: str, output: str |
         split = table.with_split(passengers)
         study = Study(split, [FINAL, *PENALTY_CURVE, *DEGREE_CURVE])
         everyone = both_tables(split, table.valid(new_records).withColumn("split", F.lit("new")))
-        scored = _scored(everyone, *study.model(FINAL)).select("is_new", KEY, "split", "survived", "probability", "prediction")
+        scored = _scored(everyone, *study.model(FINAL)).select(
+            "is_new", KEY, "split", "survived", "probability", "prediction"
+        )
         predictions = outputs.table("predictions", scored)
 
     outputs.report("degree_curve", study.degree_curve())
@@ -98,8 +108,12 @@ def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid new passenger's chance of survival, from a model of all labelled passengers."""
     with cached(table.load_valid(spark, data_dir)) as passengers:
         features = table.interactions().fit(passengers)
-        model = fit_logistic(features.transform(passengers).withColumnRenamed("survived", "label"), [Penalty(STRENGTH)])[0]
-    return _scored(table.valid(NEW_PASSENGERS.load(spark, data_dir)), features, model).select(KEY, "probability", "prediction")
+        model = fit_logistic(
+            features.transform(passengers).withColumnRenamed("survived", "label"), [Penalty(STRENGTH)]
+        )[0]
+    return _scored(
+        table.valid(NEW_PASSENGERS.load(spark, data_dir)), features, model
+    ).select(KEY, "probability", "prediction")
 
 
 def penalty_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,11 @@ def checked(records: DataFrame) -> DataFrame:
 
 def parsed(checked_records: DataFrame) -> DataFrame:
     """The typed values of checked records; all null for a record with a `bad_column`."""
-    values = (f"IF(bad_column IS NULL, {value}, NULL) AS {name}" for name, value in VALUES.items() if name in checked_records.columns)
+    values = (
+        f"IF(bad_column IS NULL, {value}, NULL) AS {name}"
+        for name, value in VALUES.items()
+        if name in checked_records.columns
+    )
     return checked_records.selectExpr(KEY, *values, "bad_column")
 
 

@@ -45,7 +45,12 @@ def vote_trees(spark: SparkSession, source: str, output: str | None = None) -> D
         copies = fit_sample_trees(train, CANDIDATES[best], 2, SAMPLES, SAMPLE_SIZE, SEED)
 
         tuned = split.withColumns({name: F.lit(limit) for name, limit in CANDIDATES[best]._asdict().items()})
-        test = map_blocks(tuned.where("split = 'test'"), _tree_and_votes, (trees[FOLDS], best, copies), "tree_prediction int, votes int")
+        test = map_blocks(
+            tuned.where("split = 'test'"),
+            _tree_and_votes,
+            (trees[FOLDS], best, copies),
+            "tree_prediction int, votes int",
+        )
         test = test.withColumn("vote_prediction", F.expr(f"int(2 * votes > {SAMPLES})"))
         everyone = test.unionByName(tuned.where("split = 'train'").drop("features"), allowMissingColumns=True)
         predictions = outputs.table("predictions", everyone)
@@ -69,11 +74,14 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     tree = fit_pruned_trees(points, [READABLE])[0].grown
     leaves = list(_boxes(tree, set(tree.best_splits(*READABLE)), tree.roots[0], (None,) * 4))
     leaf = " ".join(f"WHEN {_inside(bounds)} THEN {at}" for at, (bounds, _) in enumerate(leaves))
-    counts = points.groupBy(F.expr(f"CASE {leaf} END")).agg(F.expr("count_if(label = 0)"), F.expr("count_if(label = 1)"))
+    counts = points.groupBy(F.expr(f"CASE {leaf} END")).agg(
+        F.expr("count_if(label = 0)"), F.expr("count_if(label = 1)")
+    )
     return small_table(
         spark,
         [(at, *leaves[at][0], leaves[at][1], n0, n1, int(n1 > n0)) for at, n0, n1 in sorted(counts.collect())],
-        "leaf int, x0_low double, x0_high double, x1_low double, x1_high double, depth int, n0 bigint, n1 bigint, prediction int",
+        "leaf int, x0_low double, x0_high double, x1_low double, x1_high double, "
+        "depth int, n0 bigint, n1 bigint, prediction int",
     )
 
 
@@ -81,7 +89,9 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's class by the equal and the distance-weighted vote of its five nearest other points."""
     with cached(spread(table.load_valid(spark, data_dir))) as points:
         voted = votes(exact_neighbors(points, NEIGHBORS), [NEIGHBORS])
-    return points.select("id", "label").join(voted.select("id", "radius", "uniform_vote", "weighted_vote"), "id", "left")
+    return points.select("id", "label").join(
+        voted.select("id", "radius", "uniform_vote", "weighted_vote"), "id", "left"
+    )
 
 
 def _tree_and_votes(block: Block, models: tuple) -> list[np.ndarray]:
@@ -100,5 +110,9 @@ def _boxes(tree: Trees, split: set[int], node: int, bounds: tuple, depth: int =
 
 
 def _inside(bounds: tuple) -> str:
-    tests = (f"features[{at // 2}] {'<=' if at % 2 else '>'} {sql.literal(bound)}" for at, bound in enumerate(bounds) if bound is not None)
+    tests = (
+        f"features[{at // 2}] {'<=' if at % 2 else '>'} {sql.literal(bound)}"
+        for at, bound in enumerate(bounds)
+        if bound is not None
+    )
     return " AND ".join(tests) or "true"

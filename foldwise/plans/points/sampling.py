@@ -9,9 +9,13 @@ from foldwise.plans.points import table
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each point is held out, and the size of its split."""
     split = table.with_holdout(table.load_valid(spark, data_dir)).selectExpr("*", "4 * stratum_rows DIV 5 AS n_train")
-    return split.selectExpr("id", "label", "split", "IF(split = 'train', n_train, stratum_rows - n_train) AS split_rows")
+    return split.selectExpr(
+        "id", "label", "split", "IF(split = 'train', n_train, stratum_rows - n_train) AS split_rows"
+    )
 
 
 def repeated_subsamples(spark: SparkSession, data_dir: str) -> DataFrame:
     """1,000 independent samples of 100 different points each."""
-    return subsamples(table.load_valid(spark, data_dir).select("id", "label"), table.SAMPLES, table.SAMPLE_SIZE, table.SEED)
+    return subsamples(
+        table.load_valid(spark, data_dir).select("id", "label"), table.SAMPLES, table.SAMPLE_SIZE, table.SEED
+    )

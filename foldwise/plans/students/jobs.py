@@ -63,12 +63,16 @@ def predict_ratings(spark: SparkSession, source: str, output: str | None = None)
         }
         best = winners[final]
         on_train = trial_scores(encoded.where(f"trial = {final} AND NOT held_out"), models, ACCURACY)[final][best]
-        rated = with_output(encoded.where(f"held_out AND trial <= {final}"), models, "prediction int", candidate=winners)
+        rated = with_output(
+            encoded.where(f"held_out AND trial <= {final}"), models, "prediction int", candidate=winners
+        )
         rated = rated.selectExpr("id", "label AS walc", f"IF(fold = {TEST}, 'test', 'train') AS split", "prediction")
         choice = {"best_c": F.lit(float(CANDIDATES[best].c)), "best_kernel": F.lit(CANDIDATES[best].kernel)}
         predictions = outputs.table("predictions", rated.withColumns(choice))
 
-    accuracy = [("train", on_train), *((f"fold {at}", scores[at][best]) for at in range(final)), ("test", scores[final][best])]
+    accuracy = [
+        ("train", on_train), *((f"fold {at}", scores[at][best]) for at in range(final)), ("test", scores[final][best])
+    ]
     outputs.report("accuracy", small_table(spark, accuracy, "measured_on string, accuracy double"))
     outputs.report("confusion", metrics.confusion_matrix(predictions.where("split = 'train'"), label="walc"))
     return predictions

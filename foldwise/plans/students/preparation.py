@@ -1,7 +1,6 @@
 """Looking at students' answers and getting them ready for a model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foldwise.features.columns import ColumnEncoder, Number
 from foldwise.features.flags import YesNoDetector
@@ -10,7 +9,7 @@ from foldwise.functions.vectors import monomials
 from foldwise.operators import profile
 from foldwise.plans.students import table
 from foldwise.plans.students.table import STUDENTS
-from foldwise.runtime import cached, spread
+from foldwise.runtime import cached
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,5 +36,5 @@ def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     students = STUDENTS.load(spark, data_dir)
     names = profile.numeric_columns(students, without=["id", "walc"])
     medians = ColumnEncoder([Number(name) for name in names]).fit(students).fills()
-    filled = sql.array(f"coalesce({name}, {sql.literal(medians[name] or 0.0)})" for name in names)
-    return spread(students).select("id", monomials(F.expr(filled), len(names), degree=2).alias("features"))
+    filled = (f"coalesce({name}, {sql.literal(medians[name] or 0.0)}) AS {name}" for name in names)
+    return students.selectExpr("id", *filled).select("id", monomials(names, degree=2).alias("features"))

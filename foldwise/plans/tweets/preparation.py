@@ -50,7 +50,9 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validation fold of every labelled post: three blocks in id order within each class."""
-    with cached(TWEETS.load(spark, data_dir).where(table.IS_LABELLED).selectExpr("id", "target AS label").distinct()) as ids:
+    with cached(
+        TWEETS.load(spark, data_dir).where(table.IS_LABELLED).selectExpr("id", "target AS label").distinct()
+    ) as ids:
         return table.with_folds(ids).withColumnRenamed("label", "target")
 
 
@@ -64,7 +66,11 @@ def custom_transform_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     own = [
         Derive("n_words", lambda: F.regexp_count("text", F.lit(r"(?U)\S+"))),
         Derive("names_keyword", lambda: F.expr("int(contains(lower(text), lower(replace(keyword, '%20', ' '))))")),
-        Derive("relative_length", lambda usual: F.try_divide(F.length("text"), F.lit(usual)), learn={"usual": F.avg(F.length("text"))}),
+        Derive(
+            "relative_length",
+            lambda usual: F.try_divide(F.length("text"), F.lit(usual)),
+            learn={"usual": F.avg(F.length("text"))},
+        ),
     ]
     names = [stage.output for stage in own]
     with cached(posts):

@@ -16,7 +16,9 @@ def train_model(spark: SparkSession, labelled: str, output: str) -> None:
     TokenWeights.fit(table.as_examples(TWEETS.read(spark, labelled))).save(f"{output}/model")
 
 
-def score_arrivals(spark: SparkSession, model: str, arriving: str, output: str, keep_running: bool = False) -> DataFrame:
+def score_arrivals(
+    spark: SparkSession, model: str, arriving: str, output: str, keep_running: bool = False
+) -> DataFrame:
     """Keep one prediction per post up to date, from a saved model, as Parquet files of posts arrive.
 
     The stream needs no state: a post that comes again gets the same prediction and replaces its own row.

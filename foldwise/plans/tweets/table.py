@@ -28,7 +28,9 @@ def labelled(tweets: DataFrame) -> DataFrame:
 def with_tokens(posts: DataFrame, *kept: str) -> DataFrame:
     """The `id`, the given SQL expressions and the `tokens`: the stems of the text, and the keyword."""
     keyword = F.expr(f"coalesce(concat('{KEYWORD_MARK}', keyword), '{NO_KEYWORD}')")
-    return posts.select("id", *map(F.expr, kept), F.array_append(terms(F.expr("coalesce(text, '')")), keyword).alias("tokens"))
+    return posts.select(
+        "id", *map(F.expr, kept), F.array_append(terms(F.expr("coalesce(text, '')")), keyword).alias("tokens")
+    )
 
 
 def load_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from foldwise.functions import sql
 from foldwise.runtime import small_table
 
-# Inner quotes are doubled. Naming the line separator keeps carriage returns within fields as they are.
+# Inner quotes are doubled and no other character escapes anything. Naming the line separator keeps
+# carriage returns within fields as they are.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

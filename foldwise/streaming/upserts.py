@@ -59,7 +59,9 @@ class KeyedTable:
         micro-batch with operations that a stream does not allow.
         """
         writer = _writer(stream, self.folder, keep_running).outputMode("update")
-        return writer.foreachBatch(lambda rows, batch: self.upsert(per_batch(rows) if per_batch else rows, batch)).start()
+        return writer.foreachBatch(
+            lambda rows, batch: self.upsert(per_batch(rows) if per_batch else rows, batch)
+        ).start()
 
 
 def append_stream(stream: DataFrame, folder: str, keep_running: bool = False) -> StreamingQuery:

@@ -1,0 +1,4 @@
+import os
+
+# Idle BLAS threads would otherwise spin on the cores that Spark's local tasks need.
+os.environ.setdefault("OPENBLAS_THREAD_TIMEOUT", "8")

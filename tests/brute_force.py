@@ -37,7 +37,9 @@ class Counts:
     def distances_to(self, other: "Counts"):
         """For each row in turn, its distances to all rows of the other matrix."""
         norms = np.bincount(other.rows, other.values**2, other.shape[0])
-        holders, cells = pd.Series(other.rows).groupby(other.columns).indices, pd.Series(self.rows).groupby(self.rows).indices
+        holders, cells = pd.Series(other.rows).groupby(other.columns).indices, pd.Series(self.rows).groupby(
+            self.rows
+        ).indices
         for row in range(self.shape[0]):
             squared = norms.copy()
             for cell in cells.get(row, ()):
@@ -160,7 +162,9 @@ def softmax(x: np.ndarray, y: np.ndarray, strength: float):
 
         def times(v):
             change = p * (ones @ v.reshape(-1, len(classes)))
-            return (ones.T @ (change - p * change.sum(axis=1, keepdims=True)) + penalty * v.reshape(-1, len(classes))).ravel()
+            return (
+                ones.T @ (change - p * change.sum(axis=1, keepdims=True)) + penalty * v.reshape(-1, len(classes))
+            ).ravel()
 
         return times
 

@@ -45,3 +45,16 @@ def data_dir(request, tmp_path_factory):
     folder = tmp_path_factory.mktemp("tables")
     made_up_tables.write_all(folder)
     return str(folder)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps Spark from merging small shuffle partitions and Arrow batches, as it would not with large data."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "97"
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

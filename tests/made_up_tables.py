@@ -74,15 +74,21 @@ def _finished(random, rows: list[dict], oddities: list[dict], key: str = "id", r
 
 
 def tweets(random, n: int, keywords=("fire", "gas%20leak", "party", " Fire", "", "é", None)) -> list[dict]:
-    telling = ["dancing loved songs lunches movie happily".split(), "flooding burned crashes rescuers killed storm".split()]
+    telling = [
+        "dancing loved songs lunches movie happily".split(), "flooding burned crashes rescuers killed storm".split()
+    ]
     neutral = ["the", "a", "to", *("".join(random.choice(list("bdgklmaeiou"), 6)) for _ in range(250))]
     rows = []
     for target in random.integers(2, size=n).tolist():
         words = [*random.choice(telling[target], 3), *random.choice(telling[1 - target], 1), *random.choice(neutral, 3)]
         text = " ".join(random.permutation(words)[: random.integers(4, 8)])
-        rows.append({"keyword": random.choice(np.array(keywords)), "location": 'Town, "X"', "text": text, "target": target})
+        rows.append(
+            {"keyword": random.choice(np.array(keywords)), "location": 'Town, "X"', "text": text, "target": target}
+        )
     copies = [{"text": "rescuers in the storm", "keyword": "fire", "target": int(at > 1)} for at in range(30)]
-    return _finished(random, rows, [*({"text": text} for text in ODD_TEXTS), {"target": None}, {"target": 2}, *copies], repeats=16)
+    return _finished(
+        random, rows, [*({"text": text} for text in ODD_TEXTS), {"target": None}, {"target": 2}, *copies], repeats=16
+    )
 
 
 def houses(random, n: int, *extra: dict) -> list[dict]:
@@ -126,7 +132,13 @@ def passengers(random, n: int, *extra: dict) -> list[dict]:
         survived = 2.5 * (sex == "female") - 0.6 * pclass - age / 60 + random.logistic() > 0
         numbers = {"survived": int(survived), "pclass": pclass, "age": age, "fare": random.integers(40, 800) / 8}
         numbers |= {"sib_sp": random.integers(3), "parch": random.integers(3)}
-        texts = {"name": 'Doe, Mx. "Q"\nJr', "sex": sex, "ticket": "GROUP", "cabin": "", "embarked": random.choice(list("CQS"))}
+        texts = {
+            "name": 'Doe, Mx. "Q"\nJr',
+            "sex": sex,
+            "ticket": "GROUP",
+            "cabin": "",
+            "embarked": random.choice(list("CQS")),
+        }
         rows.append({name: str(value) for name, value in numbers.items()} | texts)
     spoiled = {
         "survived": [None, "", "yes", "2", "-0", "1\n"],
@@ -150,8 +162,12 @@ def students(random, n: int) -> list[dict]:
         row |= {name: random.integers(1, 6) for name in student.NUMBERS}
         row |= {name: int(4 * walc + random.normal()) for name in ("g1", "g2", "g3")}
         row |= {name: random.choice(levels) for name, levels in student.CATEGORIES.items()}
-        rows.append(row | {"walc": walc, "dalc": walc - random.integers(2), "failures": 0, "absences": None, "guardian": "yes"})
-    spoiled = {"walc": [None, 6], "sex": [None, "f"], "address": ["U "], "nursery": ["Yes"], "paid": [""], "famsup": [None]}
+        rows.append(
+            row | {"walc": walc, "dalc": walc - random.integers(2), "failures": 0, "absences": None, "guardian": "yes"}
+        )
+    spoiled = {
+        "walc": [None, 6], "sex": [None, "f"], "address": ["U "], "nursery": ["Yes"], "paid": [""], "famsup": [None]
+    }
     spoiled |= {"dalc": [None, None], "age": [None], "goout": [None]}
     return _finished(random, rows + rows[-5:], [{name: value} for name, values in spoiled.items() for value in values])
 
@@ -171,19 +187,26 @@ def digits(random, n: int) -> list[dict]:
     labels = random.permutation(n) % 10
     images = np.pad(255 * _around_prototypes(random, labels, 144, 0.06, 0.02).clip(0, 1), [(0, 0), (320, 320)])
     rows = [{"pixels": image.astype(int).tolist(), "label": str(label)} for image, label in zip(images, labels)]
-    oddities = [*_broken("pixels", rows[0]["pixels"], [None]), *({"label": text} for text in ("", "?", "10", "3\n", "٣"))]
+    oddities = [
+        *_broken("pixels", rows[0]["pixels"], [None]), *({"label": text} for text in ("", "?", "10", "3\n", "٣"))
+    ]
     return _finished(random, rows + [rows[-1]] * 8, oddities)
 
 
 def faces(random, n: int) -> list[dict]:
     labels = np.maximum(random.permutation(n) % 6 - 1, 0)
-    rows = [{"pixels": image.tolist(), "label": label} for image, label in zip(_around_prototypes(random, labels, 256, 0.04, 0.002), labels)]
+    rows = [
+        {"pixels": image.tolist(), "label": label}
+        for image, label in zip(_around_prototypes(random, labels, 256, 0.04, 0.002), labels)
+    ]
     return _finished(random, rows + [rows[-1]] * 4, _broken("pixels", rows[0]["pixels"]))
 
 
 def flowers(random, n: int) -> list[dict]:
     means = np.array([[5.0, 3.4, 1.5, 0.3], [5.9, 2.8, 4.3, 1.3], [6.6, 3.0, 5.5, 2.0]])
-    rows = [{"features": (means[at % 3] + random.normal(0, 0.3, 4)).round(1).tolist(), "label": at % 3} for at in range(n)]
+    rows = [
+        {"features": (means[at % 3] + random.normal(0, 0.3, 4)).round(1).tolist(), "label": at % 3} for at in range(n)
+    ]
     return _finished(random, rows, _broken("features", rows[0]["features"]))
 
 

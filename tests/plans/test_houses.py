@@ -169,7 +169,9 @@ def test_price_job_refits_on_all_sales_and_exports_only_new_houses(spark, data_d
     export = exported(tmp_path)
     assert list(export.columns) == ["Id", "SalePrice"]
     assert_allclose(export, result[result.is_new][["id", "prediction"]])
-    assert len(result) + len(stored(tmp_path, "quarantine")) == sum(len(source(data_dir, t)) for t in ("houses", "houses_new"))
+    assert len(result) + len(stored(tmp_path, "quarantine")) == sum(
+        len(source(data_dir, t)) for t in ("houses", "houses_new")
+    )
 
 
 def test_saved_model_prices_valid_houses_and_leaves_the_others_null(spark, data_dir, sales, prices, tmp_path):
@@ -211,7 +213,9 @@ def test_neighbor_search_is_close_to_the_exact_one(spark, data_dir, prices, tria
 
 
 @pytest.mark.parametrize("search, n_candidates", [(nonlinear.svr_search, 18), (nonlinear.forest_search, 25)])
-def test_search_returns_the_best_candidates_out_of_fold_prices(spark, data_dir, prices, folds, tmp_path, search, n_candidates):
+def test_search_returns_the_best_candidates_out_of_fold_prices(
+    spark, data_dir, prices, folds, tmp_path, search, n_candidates
+):
     result = frame(search(spark, data_dir, str(tmp_path)), "id")
     assert_array_equal(result.fold, folds)
     assert rmse(prices, result.prediction) <= 0.55 * prices.std()

@@ -37,7 +37,9 @@ def exact_margins(rows: pd.DataFrame, learn: pd.Series, degree: int, strength: f
 
 def exact_losses(rows: pd.DataFrame, degree: int, strength: float) -> list[float]:
     margins, _ = exact_margins(rows, rows.split == "train", degree, strength)
-    return [brute_force.log_loss(rows.survived[rows.split == s], margins[rows.split == s]) for s in ("train", "validation")]
+    return [
+        brute_force.log_loss(rows.survived[rows.split == s], margins[rows.split == s]) for s in ("train", "validation")
+    ]
 
 
 def test_split_cuts_at_sixty_and_eighty_percent(everyone):

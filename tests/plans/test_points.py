@@ -50,7 +50,9 @@ def test_tuned_tree_and_vote_classify_test_points(spark, data_dir, points, tmp_p
     assert len(test) == np.ceil(len(result) / 5) == result.votes.count() == result.tree_prediction.count()
     assert_array_equal(test.vote_prediction, test.votes > 500)
     report = stored(tmp_path, "accuracy").iloc[0]
-    assert_allclose([report.single_tree, report.vote], test[["tree_prediction", "vote_prediction"]].eq(test.label, axis=0).mean())
+    assert_allclose(
+        [report.single_tree, report.vote], test[["tree_prediction", "vote_prediction"]].eq(test.label, axis=0).mean()
+    )
     assert min(report.single_tree, report.vote) >= 0.82 and report.vote > report.mean_copy
 
 

@@ -25,7 +25,7 @@ def stored(folder: Path | str, name: str) -> pd.DataFrame:
 def exported(folder: Path | str) -> pd.DataFrame:
     """The rows of a job's complete CSV export."""
     assert Path(folder, "export", "_SUCCESS").exists()
-    rows = pd.concat(map(pd.read_csv, Path(folder, "export").glob("*.csv")))
+    rows = pd.concat(part for part in map(pd.read_csv, Path(folder, "export").glob("*.csv")) if len(part))
     return rows.sort_values(rows.columns[0], ignore_index=True)
 
 
