@@ -44,7 +44,7 @@ class Vocabulary(Learning):
     """
 
     column: str = "tokens"
-    max_width: int = 2**24
+    max_width: int = 2**22
     output: str = "features"
 
     def _fit(self, rows: DataFrame) -> "TokenCounter":

@@ -49,7 +49,7 @@ class QuasiNewton:
     diagonal of the loss's Hessian. The losses are convex, so even a rejected step teaches curvature.
     """
 
-    def __init__(self, penalties: np.ndarray, curvature: np.ndarray, tolerance: float, memory: int = 12):
+    def __init__(self, penalties: np.ndarray, curvature: np.ndarray | float, tolerance: float, memory: int = 12):
         self.penalties, self.tolerance = penalties, tolerance
         self.guess = 1 / (curvature + penalties)
         self.solution = self.proposal = np.zeros(penalties.shape)
@@ -58,7 +58,9 @@ class QuasiNewton:
         self.reach, self.moving = np.ones(penalties.shape[1]), np.ones(penalties.shape[1], bool)
         self.done = False
 
-    def update(self, loss: np.ndarray, gradient: np.ndarray) -> None:
+    def update(self, loss: np.ndarray, gradient: np.ndarray, curvature: np.ndarray | None = None) -> None:
+        if curvature is not None:
+            self.guess = _ratio(1.0, curvature + self.penalties)
         pull = self.penalties * self.proposal
         loss, gradient = loss + _dots(pull, self.proposal) / 2, gradient + pull
         if self.loss is None:
@@ -77,7 +79,7 @@ class QuasiNewton:
         self.proposal, self.expected = self.solution + length * direction, length * promised
         if len(self.history) > 1:
             self.moving &= promised > self.tolerance * self.loss / 10
-            self.done = promised.sum() <= self.tolerance * self.loss.sum()
+            self.done = promised.sum() <= self.tolerance * (1 + self.loss.sum())
 
     def _inverse_hessian_times(self, gradient: np.ndarray) -> np.ndarray:
         direction, amounts = gradient.copy(), []

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from foldwise.models.descent import Newton, minimize
-from foldwise.models.linear import BinaryClassifier, SoftmaxClassifier, log_softmax, sigmoid
+from foldwise.models.linear import BinaryClassifier, SoftmaxClassifier, log_loss, log_softmax
 from foldwise.models.moments import check_width
 from foldwise.operators.blocks import Block, TrainingSet, training_set, with_trial
 from foldwise.operators.metrics import MAX_CLASSES
@@ -33,7 +33,7 @@ class Penalty(NamedTuple):
 
 def fit_logistic(rows: DataFrame, penalties: Sequence[Penalty]) -> dict[int, BinaryClassifier]:
     """Logistic regression of a 0/1 label with an unpenalised intercept."""
-    return _fit_binary(rows, penalties, _log_loss, intercept_share=0.0)
+    return _fit_binary(rows, penalties, log_loss, intercept_share=0.0)
 
 
 def fit_squared_hinge(rows: DataFrame, costs: Sequence[float]) -> dict[int, BinaryClassifier]:
@@ -93,12 +93,6 @@ def _with_intercept(block: Block) -> np.ndarray:
     return np.column_stack([np.ones(len(block)), block["features"]])
 
 
-def _log_loss(margins: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The loss and its first two derivatives at margins that are signed towards the true class."""
-    wrong = sigmoid(-margins)
-    return np.logaddexp(0, -margins), -wrong, wrong * (1 - wrong)
-
-
 def _squared_hinge(margins: np.ndarray) -> tuple[np.ndarray, ...]:
     shortfall = np.maximum(1 - margins, 0)
     return shortfall**2, -2 * shortfall, 2.0 * (shortfall > 0)

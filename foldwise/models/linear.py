@@ -58,3 +58,9 @@ def log_softmax(scores: np.ndarray) -> np.ndarray:
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
+def log_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The loss and its first two derivatives at margins that are signed towards the true class."""
+    wrong = sigmoid(-margins)
+    return np.logaddexp(0, -margins), -wrong, wrong * (1 - wrong)

@@ -1,4 +1,4 @@
-"""Running many MLlib fits side by side, and MLlib's logistic regression for wide or sparse features."""
+"""Running many MLlib fits side by side, and MLlib's logistic regression for wide features."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import DataFrame
 
 from foldwise.features.stages import ToVector
-from foldwise.models.linear import BinaryClassifier, SoftmaxClassifier
+from foldwise.models.linear import SoftmaxClassifier
 from foldwise.operators.blocks import with_trial
 from foldwise.runtime import cached, checkpoint, concurrently, cores
 
@@ -60,31 +60,22 @@ def fit_all(
     return {trial: fitted[at :: len(sets)] for at, trial in enumerate(sets)}
 
 
-def fit_wide_logistic(rows: DataFrame, costs: Sequence[float], tolerance: float = 1e-10) -> dict[int, BinaryClassifier]:
-    """Minimise `C * summed log loss + |weights|^2 / 2` of a 0/1 label for each C; the intercept is free."""
-    fitted = fit_all(vector_sets(rows), costs, partial(_logistic, family="binomial", maxIter=1000, tol=tolerance))
-    return {
-        trial: BinaryClassifier(
-            np.column_stack([model.coefficients.toArray() for model in models]),
-            np.array([model.intercept for model in models]),
-        )
-        for trial, models in fitted.items()
-    }
+def fit_wide_softmax(rows: DataFrame, costs: Sequence[float], max_passes: int = 100) -> dict[int, SoftmaxClassifier]:
+    """Multinomial logistic regression for labels from 0 and features too many for Newton's method.
 
+    Minimises `C * summed log loss + |weights|^2 / 2` for each C; the intercepts are free.
+    """
+
+    def fit(vectors: VectorSet, cost: float) -> LogisticRegressionModel:
+        # MLlib averages the loss, so its penalty has to shrink with the number of rows.
+        learner = LogisticRegression(family="multinomial", standardization=False, maxIter=max_passes)
+        return learner.setRegParam(1 / (cost * vectors.size)).fit(vectors.rows)
 
-def fit_wide_softmax(rows: DataFrame, costs: Sequence[float], max_passes: int = 100) -> dict[int, SoftmaxClassifier]:
-    """The multinomial form of `fit_wide_logistic`, for labels from 0."""
-    fitted = fit_all(vector_sets(rows), costs, partial(_logistic, family="multinomial", maxIter=max_passes))
     return {
         trial: SoftmaxClassifier(
             np.stack([model.coefficientMatrix.toArray().T for model in models]),
             np.stack([model.interceptVector.toArray() for model in models]),
             np.arange(models[0].numClasses),
         )
-        for trial, models in fitted.items()
+        for trial, models in fit_all(vector_sets(rows), costs, fit).items()
     }
-
-
-def _logistic(vectors: VectorSet, cost: float, **settings) -> LogisticRegressionModel:
-    # MLlib averages the loss, so the penalty shrinks with the number of rows.
-    return LogisticRegression(regParam=1 / (cost * vectors.size), standardization=False, **settings).fit(vectors.rows)

@@ -111,10 +111,8 @@ def sum_partitions(
         yield _partial(TaskContext.get().partitionId(), summarize(_blocks(batches, views), shared.value))
 
     partials = rows.mapInArrow(partial_sum, _PARTIALS)
-    remaining = partitions or FAN_IN**2
-    while remaining > FAN_IN:
-        remaining = math.ceil(remaining / FAN_IN)
-        grouped = partials.withColumn("group", F.col("part") % remaining).repartition("group")
+    for groups in _merge_levels(partitions):
+        grouped = partials.withColumn("group", F.col("part") % groups).repartition("group")
         partials = grouped.sortWithinPartitions("group", "part").mapInArrow(_merge_groups, _PARTIALS)
     try:
         collected = partials.toArrow()
@@ -203,6 +201,16 @@ def _add(left, right):
     return left + right
 
 
+def _merge_levels(partitions: int | None) -> list[int]:
+    """How many partial sums are left after each merge on the executors."""
+    if partitions is None:
+        return [FAN_IN]
+    levels = [partitions]
+    while partitions > FAN_IN and levels[-1] > 1:
+        levels.append(math.ceil(levels[-1] / FAN_IN))
+    return levels[1:]
+
+
 def _partial(part: int, summary: dict) -> pa.RecordBatch:
     content = pickle.dumps(summary, pickle.HIGHEST_PROTOCOL)
     return pa.record_batch({"part": pa.array([part], pa.int32()), "content": pa.array([content], pa.binary())})

@@ -13,15 +13,13 @@ _NARROW = 8
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Compressed sparse rows that multiply with dense matrices through `@`."""
+    """Compressed sparse rows that multiply with a dense matrix through `@`."""
 
     offsets: np.ndarray
     indices: np.ndarray
     values: np.ndarray
     width: int
 
-    __array_ufunc__ = None
-
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -34,20 +32,19 @@ class SparseRows:
         """The row of every stored value."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))
 
+    @cached_property
+    def columns(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted columns that hold any value, and the place among them of every stored value."""
+        return np.unique(self.indices, return_inverse=True)
+
     def __getitem__(self, chosen: slice | np.ndarray) -> "SparseRows":
         starts, ends = self.offsets[:-1][chosen], self.offsets[1:][chosen]
         kept = ranges(starts, ends - starts)
         return SparseRows(np.append(0, np.cumsum(ends - starts)), self.indices[kept], self.values[kept], self.width)
 
-    def __pow__(self, exponent: int) -> "SparseRows":
-        return SparseRows(self.offsets, self.indices, self.values**exponent, self.width)
-
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         return _sums(self.rows, self.values * dense[self.indices].T, len(self)).T
 
-    def __rmatmul__(self, dense: np.ndarray) -> np.ndarray:
-        return _sums(self.indices, self.values * dense[:, self.rows], self.width)
-
     def dense(self, columns: np.ndarray) -> np.ndarray:
         """The given sorted columns as a single-precision matrix."""
         matrix = np.zeros((len(self), len(columns)), np.float32)
@@ -60,6 +57,35 @@ class SparseRows:
 Matrix = np.ndarray | SparseRows
 
 
+@dataclass
+class ColumnSums:
+    """Sums for some columns of a wide matrix. Adding a block to a running total costs only what the block holds."""
+
+    columns: np.ndarray | slice
+    amounts: np.ndarray
+    width: int
+
+    def __array__(self, dtype=None, copy=None) -> np.ndarray:
+        if len(self.amounts) < self.width:
+            dense = np.zeros((self.width, self.amounts.shape[1]), self.amounts.dtype)
+            dense[self.columns] = self.amounts
+            self.columns, self.amounts = slice(None), dense
+        return self.amounts
+
+    def __add__(self, other: "ColumnSums") -> "ColumnSums":
+        """Accumulates in place, so the left side must be a running total that nothing else uses."""
+        np.asarray(self)[other.columns] += other.amounts
+        return self
+
+
+def column_sums(x: Matrix, weights: np.ndarray, squared: bool = False) -> np.ndarray | ColumnSums:
+    """`x.T @ weights`, or the same for the squares of x. Sparse sums have the precision of the weights."""
+    if isinstance(x, np.ndarray):
+        return (x * x if squared else x).T @ weights
+    (present, places), values = x.columns, x.values**2 if squared else x.values
+    return ColumnSums(present, _sums(places, values * weights[x.rows].T, len(present)).T.astype(weights.dtype), x.width)
+
+
 def from_arrow(column: pa.Array) -> Matrix:
     """Lists become a matrix of doubles, `(size, indices, values)` structs sparse rows, others a vector."""
     if pa.types.is_struct(column.type):
@@ -100,9 +126,9 @@ def inner_products(a: Matrix, b: Matrix) -> np.ndarray:
     if not isinstance(a, SparseRows):
         return a @ b.T
     by_column = np.argsort(b.indices, kind="stable")
-    columns, inverse, a_counts = np.unique(a.indices, return_inverse=True, return_counts=True)
+    columns, inverse = a.columns
     starts, ends = np.searchsorted(b.indices[by_column], [columns, columns + 1])
-    common = a_counts * (ends - starts) > _DENSE_PAIR_SHARE * len(a) * len(b)
+    common = np.bincount(inverse) * (ends - starts) > _DENSE_PAIR_SHARE * len(a) * len(b)
     products = a.dense(columns[common]) @ b.dense(columns[common]).T
     matches = np.where(common, 0, ends - starts)[inverse]
     if matches.any():

@@ -13,6 +13,8 @@ NEW_TWEETS = TWEETS.unlabelled("target")
 
 IS_LABELLED = "target IN (0, 1)"
 FOLDS = 3
+# A search holds the weights of all its candidates and folds at once, so its vectors are kept narrower.
+SEARCH_WIDTH = 2**20
 
 # A post's keyword is counted as one more token. These marks sort after the letters a to z, so a vocabulary
 # lists the terms first, then the keywords, and last the absence of a keyword.
