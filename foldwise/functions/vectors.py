@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 from foldwise.functions import sql
 
 
-def is_complete(column: str, width: int) -> Column:
+def is_complete(column: str, width: int, whole_numbers: bool = False) -> Column:
     """Whether the array holds exactly `width` finite numbers; never null."""
     values = sql.quoted(column)
-    # A search that finds nothing gives null if the array holds a null, so one search rules out both gaps.
-    return F.expr(
-        f"""coalesce(
-            size({values}) = {width}
-            AND NOT array_contains(CAST({values} AS ARRAY<DOUBLE>), double('nan'))
-            AND array_min({values}) > double('-inf') AND array_max({values}) < double('inf'),
-            false)"""
-    )
+    # A search that finds nothing gives null if the array holds a null, and NaN counts as the largest number.
+    if whole_numbers:
+        no_gaps = f"NOT array_contains(array_remove({values}, 0), 0)"
+    else:
+        no_gaps = f"NOT array_contains({values}, float('-inf')) AND array_max({values}) < float('inf')"
+    return F.expr(f"coalesce(size({values}) = {width} AND {no_gaps}, false)")
 
 
 def pick(column: str, positions: Iterable[int]) -> Column:

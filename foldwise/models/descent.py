@@ -32,7 +32,9 @@ class Newton:
         loss += pull @ self.proposal / 2
         if loss <= self.loss - _SUFFICIENT * self.expected:
             self.solution, self.loss = self.proposal, loss
-            step = -np.linalg.pinv(hessian + np.diag(self.penalties), 1e-13, hermitian=True) @ (gradient + pull)
+            # A trace of damping keeps collinear features solvable; it changes the path but not the minimum.
+            damping = 1e-10 * hessian.diagonal().mean() + 1e-100
+            step = -np.linalg.solve(hessian + np.diag(self.penalties + damping), gradient + pull)
             self.expected = -step @ (gradient + pull)
         else:
             step = (self.proposal - self.solution) / 3
