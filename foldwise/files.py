@@ -15,6 +15,11 @@ def glob_escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.isFile(location)

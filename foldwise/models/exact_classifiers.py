@@ -16,7 +16,7 @@ from foldwise.models.linear import BinaryClassifier, SoftmaxClassifier, log_loss
 from foldwise.models.moments import check_width
 from foldwise.operators.blocks import Block, TrainingSet, training_set, with_trial
 from foldwise.operators.metrics import MAX_CLASSES
-from foldwise.runtime import collect_at_most
+from foldwise.runtime import NoRows, collect_at_most
 
 MAX_PASSES = 100
 
@@ -85,7 +85,7 @@ def _shapes(training: TrainingSet) -> dict[int, tuple[int, np.ndarray]]:
         check_width(width)
         shapes.setdefault(trial, (width, []))[1].append(label)
     if not shapes:
-        raise ValueError("there are no rows to learn from")
+        raise NoRows
     return {trial: (width, np.array(classes)) for trial, (width, classes) in shapes.items()}
 
 

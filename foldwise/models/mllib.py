@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from foldwise.features.stages import ToVector
 from foldwise.models.linear import SoftmaxClassifier
 from foldwise.operators.blocks import with_trial
-from foldwise.runtime import cached, checkpoint, concurrently, cores
+from foldwise.runtime import NoRows, cached, checkpoint, concurrently, cores
 
 # MLlib merges model-sized statistics from every partition in every step, so small partitions cost dearly.
 ROWS_PER_PARTITION = 20_000
@@ -45,7 +45,7 @@ def vector_sets(rows: DataFrame, key: str = "id") -> dict[int, VectorSet]:
 
         sizes = dict(sorted(encoded.groupBy("trial").count().collect()))
         if not sizes:
-            raise ValueError("there are no rows to learn from")
+            raise NoRows
         return dict(zip(sizes, concurrently(spark, [partial(vector_set, *entry) for entry in sizes.items()])))
 
 

@@ -48,12 +48,12 @@ class Moments:
     @property
     def covariance(self) -> np.ndarray:
         """The population covariance."""
-        return self.scatter / self.count
+        return self.scatter / (self.count or 1)
 
 
-def moments_of(rows: DataFrame) -> Moments | None:
-    """The moments of `features`, or None without rows."""
-    return sum_blocks(rows.select("features"), _block_moments).get(0)
+def moments_of(rows: DataFrame) -> Moments:
+    """The moments of `features`; without rows, their count is 0."""
+    return sum_blocks(rows.select("features"), _block_moments).get(0, Moments(0, np.zeros(1), np.zeros((1, 1))))
 
 
 def _block_moments(block: Block, _) -> Moments:

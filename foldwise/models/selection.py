@@ -84,7 +84,10 @@ def fit_trials(
     """Fit all candidates in every trial. Returns the models and the encoded rows of all trials."""
     encoded = encoder.encode_trials(rows, trials) if encoder else per_trial(rows, trials)
     encoded = encoded.select("id", "fold", "label", "trial", "held_out", "features")
-    return learner(encoded.where("NOT held_out"), candidates), encoded
+    models = learner(encoded.where("NOT held_out"), candidates)
+    if len(models) < len(trials):
+        raise ValueError("too few rows to cross-validate: without one of the folds, nothing is left to learn from")
+    return models, encoded
 
 
 def grid_search(

@@ -23,7 +23,7 @@ from pyspark.taskcontext import TaskContext
 from foldwise.functions import sql
 from foldwise.operators.matrices import Matrix, from_arrow, to_arrow
 from foldwise.operators.splits import random_order
-from foldwise.runtime import broadcast_model, cached, partition_count
+from foldwise.runtime import NoRows, broadcast_model, cached, partition_count
 
 BLOCK_ROWS = 2048
 # No more than this many partial sums are collected; more are first merged on the executors.
@@ -131,7 +131,7 @@ def sample_distinct(rows: DataFrame, size: int, seed: int, views: Views | None =
     drawn = with_trial(rows).withColumn("_draw", F.expr(f"{random_order('features', seed, 'sample')} / {2**64}D"))
     distinct = drawn.groupBy("trial").agg(F.approx_count_distinct("_draw")).collect()
     if not distinct:
-        raise ValueError("there are no rows to learn from")
+        raise NoRows
     # The margin covers the error of the estimated counts and the luck of the draw.
     limits = {trial: (1.25 * size + 6 * math.sqrt(size)) / count - 0.5 for trial, count in distinct}
     chosen = drawn.where(f"_draw < {sql.literal(limits)}[trial]").dropDuplicates(["trial", "_draw"])

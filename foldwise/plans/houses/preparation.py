@@ -17,8 +17,7 @@ from foldwise.sources.tables import both_tables
 
 def csv_schema_inference(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the sales as headed CSV, then infer each column's kind and gaps from those files alone."""
-    folder = Outputs.at(spark, output, "house-csv").path("houses")
-    csv.write_csv(spread(HOUSES.load(spark, data_dir)), folder, missing="NA", mode="overwrite")
+    folder = Outputs.at(spark, output, "house-csv").export(spread(HOUSES.load(spark, data_dir)), missing="NA")
     return csv.infer_kinds(csv.read_fields(spark, folder))
 
 

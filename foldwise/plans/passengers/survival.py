@@ -95,7 +95,7 @@ def predict_survival(spark: SparkSession, labelled: str, new: str, output: str |
     outputs.report("penalty_curve", study.penalty_curve())
     outputs.report("loss", small_table(spark, [study.losses[FINAL]], "train_loss double, validation_loss double"))
     outputs.model(study.model(FINAL))
-    outputs.export("export", predictions.where("is_new").selectExpr(f"{KEY} AS PassengerId", "prediction AS Survived"))
+    outputs.export(predictions.where("is_new").selectExpr(f"{KEY} AS PassengerId", "prediction AS Survived"))
     return metrics.with_group_score(predictions, "split", "accuracy", metrics.accuracy("survived"))
 
 

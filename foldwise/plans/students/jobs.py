@@ -26,7 +26,7 @@ TEST = 9
 
 
 def _three_fold(ninths: Collection[int]) -> list[Trial]:
-    return leave_one_out(np.reshape(sorted(ninths), (3, -1)).tolist())
+    return leave_one_out([sorted(ninths)[first::3] for first in range(3)])
 
 
 OUTER = _three_fold(NINTHS)
@@ -57,10 +57,7 @@ def predict_ratings(spark: SparkSession, source: str, output: str | None = None)
         models, encoded = fit_trials(folded, table.encoder(examples), TRIALS, learner, CANDIDATES)
 
         scores = trial_scores(encoded.where("held_out"), models, ACCURACY)
-        winners = {
-            at: ACCURACY.best(np.mean([scores[TRIALS.index(inner)] for inner in _three_fold(trial.learn)], axis=0))
-            for at, trial in enumerate(PREDICTING)
-        }
+        winners = {at: _winner_within(trial, scores) for at, trial in enumerate(PREDICTING)}
         best = winners[final]
         on_train = trial_scores(encoded.where(f"trial = {final} AND NOT held_out"), models, ACCURACY)[final][best]
         rated = with_output(
@@ -81,3 +78,8 @@ def predict_ratings(spark: SparkSession, source: str, output: str | None = None)
 def rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """`predict_ratings` on the students of a data folder."""
     return predict_ratings(spark, STUDENTS.path(data_dir))
+
+
+def _winner_within(trial: Trial, scores: dict[int, np.ndarray]) -> int:
+    searched = map(TRIALS.index, _three_fold(trial.learn))
+    return ACCURACY.best(np.mean([scores[inner] for inner in searched if inner in scores], axis=0))

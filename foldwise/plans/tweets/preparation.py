@@ -16,9 +16,8 @@ from foldwise.sources.outputs import Outputs
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export all posts as headed CSV and read them back. Only empty text and `NA` change, to null."""
-    outputs = Outputs.at(spark, output, "tweet-csv")
-    outputs.export("tweets", spread(TWEETS.load(spark, data_dir)))
-    return TWEETS.read(spark, outputs.path("tweets"))
+    folder = Outputs.at(spark, output, "tweet-csv").export(spread(TWEETS.load(spark, data_dir)))
+    return TWEETS.read(spark, folder)
 
 
 def text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,13 @@ class TooLarge(ValueError):
     """Something that has to fit on one machine, such as a model or a list of classes, does not."""
 
 
+class NoRows(ValueError):
+    """A model was to be fitted on nothing."""
+
+    def __init__(self):
+        super().__init__("there are no valid rows to learn from")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, named by `spark.checkpoint.dir`.
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise import files
 from foldwise.runtime import scratch_folder
 from foldwise.sources.csv import write_csv
 from foldwise.sources.models import save_model
@@ -17,7 +18,8 @@ class Outputs:
     """Writes each result of a job to a subfolder named after it.
 
     Spark's commit protocol publishes a result's files and its `_SUCCESS` mark only when all of it is
-    written, and a rerun overwrites that one result. The folder itself and its other contents stay.
+    written. A rerun replaces a result only if a receipt shows that a job wrote it, so an ill-chosen output
+    folder can never cost the caller any other data.
     """
 
     spark: SparkSession
@@ -33,18 +35,28 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path of a result that is about to be written, once it is certain that nothing foreign lies there."""
+        receipt = self.path(f"_{name}.foldwise")
+        if not files.exists(self.spark, receipt):
+            if files.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} exists and is not the result of an earlier run")
+            files.write_new(self.spark, receipt, b"")
+        return self.path(name)
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        rows.write.mode("overwrite").parquet(self.claim(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Write a table whose size does not grow with the data, such as scores, as a single Parquet file."""
-        rows.coalesce(1).write.mode("overwrite").parquet(self.path(name))
+        rows.coalesce(1).write.mode("overwrite").parquet(self.claim(name))
 
-    def export(self, name: str, rows: DataFrame) -> None:
-        """Write headed CSV files for other tools."""
-        write_csv(rows, self.path(name), mode="overwrite")
+    def export(self, rows: DataFrame, missing: str = "") -> str:
+        """Write `export`, headed CSV files for other tools, and return its path."""
+        write_csv(rows, self.claim("export"), missing, mode="overwrite")
+        return self.path("export")
 
     def model(self, model: object, name: str = "model") -> None:
-        save_model(self.spark, model, self.path(name), mode="overwrite")
+        save_model(self.spark, model, self.claim(name), mode="overwrite")
