@@ -101,9 +101,8 @@ class TokenCounter(Stage):
 
     def counts(self, rows: DataFrame) -> DataFrame:
         """One row for each row and known token, with its `token_index` and `count`."""
-        return self._matched(rows).where("token_index IS NOT NULL").groupBy(
-            *self._keys(rows), "token", "token_index"
-        ).count()
+        known = self._matched(rows).where("token_index IS NOT NULL")
+        return known.groupBy(*self._keys(rows), "token", "token_index").count()
 
     def entries(self, rows: DataFrame, *extra: Column) -> DataFrame:
         """The rows with `_entries`, their known positions and counts in order, in place of the tokens."""

@@ -23,9 +23,10 @@ from pyspark.taskcontext import TaskContext
 from foldwise.functions import sql
 from foldwise.operators.matrices import Matrix, from_arrow, to_arrow
 from foldwise.operators.splits import random_order
-from foldwise.runtime import NoRows, broadcast_model, cached, partition_count
+from foldwise.runtime import NoRows, broadcast_model, cached, cores, partition_count
 
 BLOCK_ROWS = 2048
+ROWS_PER_TASK = 100_000
 # No more than this many partial sums are collected; more are first merged on the executors.
 FAN_IN = 32
 _PARTIALS = "part int, content binary"
@@ -167,7 +168,11 @@ def training_set(rows: DataFrame, views: Views | None = None) -> Iterator[Traini
     """Cache the `id`, `trial`, `label` and `features` columns for the length of a `with` block."""
     needed = [name for name in ("id", "trial", "label", "features") if name in rows.columns]
     with cached(rows.select(*needed)) as kept:
-        yield TrainingSet(kept, max(partition_count(kept), 1), views)
+        partitions = tasks = max(partition_count(kept), 1)
+        if partitions > 2 * cores(rows.sparkSession):
+            # Every task returns a model-sized sum in every pass, so a task should have enough rows to earn it.
+            tasks = min(partitions, max(cores(rows.sparkSession), kept.count() // ROWS_PER_TASK))
+        yield TrainingSet(kept if tasks == partitions else kept.coalesce(tasks), tasks, views)
 
 
 def by_trial(batch: pa.RecordBatch) -> dict[int, pa.RecordBatch]:

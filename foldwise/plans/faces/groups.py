@@ -42,6 +42,5 @@ def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     with training_set(table.load_valid(spark, data_dir)) as training:
         labels, found = label_silhouettes(training)
     groups = [(label, size, total / size, found.overall) for label, size, total in zip(labels, *found)]
-    return small_table(
-        spark, groups, "label int, n bigint, silhouette double, overall double"
-    ).replace(math.nan, None, ["silhouette", "overall"])
+    report = small_table(spark, groups, "label int, n bigint, silhouette double, overall double")
+    return report.replace(math.nan, None, ["silhouette", "overall"])

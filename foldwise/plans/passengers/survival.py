@@ -22,7 +22,8 @@ from foldwise.sources.tables import both_tables
 STRENGTH = 1
 DEGREE_CURVE_STRENGTH = 3
 CURVE_STRENGTHS = (
-    0, 0.01, 0.02, 0.04, 0.08, 0.16, 0.32, 0.64, 1.28, 2.56, 5.12, 8, 10.24, 13, 16, 18, *range(20, 101, 10)
+    0, 0.01, 0.02, 0.04, 0.08, 0.16, 0.32, 0.64, 1.28, 2.56, 5.12, 8, 10.24, 13, 16, 18,
+    20, 30, 40, 50, 60, 70, 80, 90, 100,
 )
 
 # Settings are pairs of penalty strength and interaction degree.
@@ -108,12 +109,10 @@ def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid new passenger's chance of survival, from a model of all labelled passengers."""
     with cached(table.load_valid(spark, data_dir)) as passengers:
         features = table.interactions().fit(passengers)
-        model = fit_logistic(
-            features.transform(passengers).withColumnRenamed("survived", "label"), [Penalty(STRENGTH)]
-        )[0]
-    return _scored(
-        table.valid(NEW_PASSENGERS.load(spark, data_dir)), features, model
-    ).select(KEY, "probability", "prediction")
+        examples = features.transform(passengers).withColumnRenamed("survived", "label")
+        model = fit_logistic(examples, [Penalty(STRENGTH)])[0]
+    new = table.valid(NEW_PASSENGERS.load(spark, data_dir))
+    return _scored(new, features, model).select(KEY, "probability", "prediction")
 
 
 def penalty_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 from foldwise import files
 from foldwise.runtime import small_table
 
+# A backlog is worked off in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 5000
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+
+def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file, or the Parquet files that arrive in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
     if files.is_file(spark, path):
         # A file source takes folders and patterns only, so a single file is named by a pattern.
         folder, slash, name = files.glob_escape(path).rpartition("/")
@@ -58,10 +59,11 @@ class KeyedTable:
         The query ends once it has caught up, unless it is to `keep_running`. `per_batch` may finish each
         micro-batch with operations that a stream does not allow.
         """
-        writer = _writer(stream, self.folder, keep_running).outputMode("update")
-        return writer.foreachBatch(
-            lambda rows, batch: self.upsert(per_batch(rows) if per_batch else rows, batch)
-        ).start()
+
+        def store(rows: DataFrame, batch: int) -> None:
+            self.upsert(per_batch(rows) if per_batch else rows, batch)
+
+        return _writer(stream, self.folder, keep_running).outputMode("update").foreachBatch(store).start()
 
 
 def append_stream(stream: DataFrame, folder: str, keep_running: bool = False) -> StreamingQuery:
