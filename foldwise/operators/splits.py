@@ -50,7 +50,8 @@ def random_split(
     else:
         sizes = {stratum: span.size for stratum, span in spans.items()}
         parts = _parts_by_cuts(ordered, spans, _apportion(sizes, list(shares.values())))
-    split = F.expr(f"{sql.literal(list(shares))}[_part] AS split")
+    # Spark may test a later filter on rows that an earlier one drops, and those have no part: hence `get`.
+    split = F.expr(f"get({sql.literal(list(shares))}, _part) AS split")
     return parts.select(*rows.columns, split, *([F.col("_size").alias("stratum_rows")] if with_sizes else []))
 
 

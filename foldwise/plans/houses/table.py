@@ -89,9 +89,14 @@ class Rule(NamedTuple):
     missing: str
 
 
+def _one_of(name: str, values: tuple) -> str:
+    """False rather than null for a missing value, so that Spark evaluates nothing further for such a row."""
+    return f"{name} IS NOT NULL AND {name} IN {values}"
+
+
 def _rules(houses: DataFrame) -> dict[str, Rule]:
     rules = {
-        "ms_sub_class": Rule(f"ms_sub_class IN {DWELLING_CODES}", "ms_sub_class IS NULL"),
+        "ms_sub_class": Rule(_one_of("ms_sub_class", DWELLING_CODES), "ms_sub_class IS NULL"),
         "mo_sold": Rule("mo_sold BETWEEN 1 AND 12", "mo_sold IS NULL"),
         "yr_sold": Rule("yr_sold IS NOT NULL", "yr_sold IS NULL"),
     }
@@ -99,7 +104,7 @@ def _rules(houses: DataFrame) -> dict[str, Rule]:
         rules["sale_price"] = Rule("abs(sale_price) < double('inf')", "sale_price IS NULL OR isnan(sale_price)")
     for name, levels in LEVELS.items():
         real = tuple(level for level in levels if level != "NA")
-        holds = f"{name} IN {real}" if name in REQUIRED else f"{name} IS NULL OR {name} IN {('', 'NA', *real)}"
+        holds = _one_of(name, real) if name in REQUIRED else f"{name} IS NULL OR {name} IN {('', 'NA', *real)}"
         rules[name] = Rule(holds, f"{sql.present(name)} IS NULL")
     return rules
 

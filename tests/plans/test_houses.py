@@ -184,6 +184,10 @@ def test_saved_model_prices_valid_houses_and_leaves_the_others_null(spark, data_
     assert_allclose(result.dropna().prediction, ridge_prices(x, prices, learn[learn])[~learn], rtol=1e-8)
     assert_allclose(exported(tmp_path), result.dropna())
     assert stored(tmp_path, "quarantine").problems.map(len).all()
+    priced = jobs.load_price_model(spark, f"{tmp_path}/model").transform(
+        table.valid(table.HOUSES.load(spark, data_dir))
+    )
+    assert priced.where("abs(prediction) >= 0").count() == len(sales)
 
 
 def test_streamed_monthly_error_equals_the_batch_error(spark, data_dir, sales, prices):

@@ -43,6 +43,11 @@ def test_a_split_depends_on_the_seed_but_not_on_row_order_or_ids(skewed):
         assert abs(np.corrcoef(unrelated, split.split == "train")[0, 1]) < 0.06
 
 
+def test_filtering_by_split_tolerates_rows_that_an_earlier_filter_drops(spark):
+    rows = spark.range(20).selectExpr("id", "nullif(id % 4, 0) AS stratum").where("stratum IN (1, 2)")
+    assert splits.random_split(rows, THREE_WAY, 0, stratify=["stratum"]).where("split = 'train'").count() == 6
+
+
 def test_a_split_shuffles_nothing(skewed):
     assert "Exchange" not in physical_plan(splits.random_split(skewed, THREE_WAY, 1, stratify=["stratum"]))
 
