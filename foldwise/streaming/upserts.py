@@ -3,13 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from foldwise import files
 from foldwise.runtime import small_table
+from foldwise.sources.outputs import Outputs
 
 # A backlog is worked off in batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH = 5000
@@ -31,25 +31,36 @@ class KeyedTable:
 
     A batch costs what it changes, however large the table has grown. One that is replayed after a stop
     overwrites its own earlier attempt, and an unfinished one is not read, so every row counts exactly once.
+    Now and then the whole table is stored as a snapshot, after which older batches are no longer read.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: Sequence[str]
+    batches_per_snapshot: int = 100
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
-        columns = StructType.fromDDL(self.schema).names
-        changed.select(*columns).write.mode("overwrite").parquet(f"{self.folder}/rows/batch={batch}")
+        Outputs(self.spark, f"{self.folder}/changes").table(str(batch), changed.withColumn("_batch", _number(batch)))
+        if batch and batch % self.batches_per_snapshot == 0 and batch not in self._stored("snapshots"):
+            whole = self.read().withColumn("_batch", _number(batch))
+            Outputs(self.spark, f"{self.folder}/snapshots").table(str(batch), whole)
 
     def read(self) -> DataFrame:
-        batches = files.completed(self.spark, self.folder, "rows/batch=*")
-        if not batches:
+        snapshots = self._stored("snapshots")
+        newest = max(snapshots, default=-1)
+        paths = [path for batch, path in self._stored("changes").items() if batch > newest]
+        paths += [snapshots[newest]] if snapshots else []
+        if not paths:
             return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", f"{self.folder}/rows")
-        columns = StructType.fromDDL(self.schema).names
-        latest = [F.max_by(name, "batch").alias(name) for name in columns if name not in self.keys]
-        return reader.parquet(*batches).groupBy(*self.keys).agg(*latest).select(*columns)
+        versions = self.spark.read.schema(f"{self.schema}, _batch bigint").parquet(*paths)
+        columns = versions.columns[:-1]
+        latest = [F.max_by(name, "_batch").alias(name) for name in columns if name not in self.keys]
+        return versions.groupBy(*self.keys).agg(*latest).select(*columns)
+
+    def _stored(self, kind: str) -> dict[int, str]:
+        """The complete folders of changes or snapshots, by batch number."""
+        return {int(path.rpartition("/")[2]): path for path in files.completed(self.spark, self.folder, f"{kind}/*")}
 
     def follow(
         self, stream: DataFrame, keep_running: bool = False, per_batch: Callable[[DataFrame], DataFrame] | None = None
@@ -71,6 +82,10 @@ def append_stream(stream: DataFrame, folder: str, keep_running: bool = False) ->
     return _writer(stream, folder, keep_running).start(f"{folder}/rows", format="parquet")
 
 
+def _number(batch: int) -> Column:
+    return F.lit(batch).cast("bigint")
+
+
 def _writer(stream: DataFrame, folder: str, keep_running: bool) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
     return writer if keep_running else writer.trigger(availableNow=True)

@@ -36,10 +36,20 @@ def test_reading_gives_the_latest_complete_row_of_every_key(spark, tmp_path):
     assert table.read().count() == 0
     for batch, rows in {2: [("a", 1), ("b", 1)], 10: [("a", 2)], 11: [("b", 9)]}.items():
         table.upsert(spark.createDataFrame(rows, table.schema), batch)
-    (tmp_path / "rows" / "batch=11" / "_SUCCESS").unlink()
+    (tmp_path / "changes" / "11" / "_SUCCESS").unlink()
     assert sorted(table.read().collect()) == [("a", 2), ("b", 1)]
 
 
+def test_a_snapshot_stands_in_for_older_batches_even_when_replayed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], batches_per_snapshot=2)
+    for batch, key in [(0, "a"), (1, "b"), (2, "b"), (2, "b"), (3, "c")]:
+        table.upsert(spark.createDataFrame([(key, batch)], table.schema), batch)
+    assert sorted(table.read().collect()) == [("a", 0), ("b", 2), ("c", 3)]
+    assert {
+        tuple(path.split("/")[-3:-1]) for path in table.read().inputFiles()
+    } == {("snapshots", "2"), ("changes", "3")}
+
+
 def test_vocabulary_counts_every_post_once_across_redeliveries_and_a_crash(spark, tmp_path, monkeypatch):
     def deliver(name, *posts):
         made_up_tables.write(
