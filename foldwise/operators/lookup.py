@@ -7,19 +7,22 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _ENTRY_OVERHEAD = 64
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, uses: str, entry_bytes: str) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, uses: str, entry_bytes: str, limit: int | None = None
+) -> DataFrame:
     """Left-join the rows to a stored table that has one entry per key.
 
     `uses` is a SQL expression for how many rows use an entry and `entry_bytes` one for its size. A table
-    within the broadcast limit is broadcast. Of a larger one, only those entries are broadcast whose share
+    within the broadcast `limit` is broadcast. Of a larger one, only those entries are broadcast whose share
     of all uses is at least their share of the limit, which together cannot exceed it. The other keys are
     all rare, so the shuffle join that serves them has no hot partition.
     """
+    limit = limit or MAX_BROADCAST_BYTES
     size = F.expr(f"{entry_bytes} + {_ENTRY_OVERHEAD}")
     total_bytes, total_uses = table.agg(F.sum(size), F.sum(F.expr(uses))).first()
-    if (total_bytes or 0) <= MAX_BROADCAST_BYTES:
+    if (total_bytes or 0) <= limit:
         return rows.join(F.broadcast(table), key, "left")
-    hot = table.where(F.expr(uses) / total_uses >= size / MAX_BROADCAST_BYTES)
+    hot = table.where(F.expr(uses) / total_uses >= size / limit)
     rare_rows = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
     # A null key finds nothing, so those rows skip the shuffle rather than meet in one partition.
     return (
