@@ -91,6 +91,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         "confidence",
         F.round(F.col("support") * n_baskets).cast("bigint").alias("support"),
     ).where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("support") >= least))
+    found = _improving(checkpoint(found))
     rarest = F.min(F.struct("uses", F.col("token").alias("anchor"))).alias("rarest")
     anchored = _with_uses(found.withColumn("token", F.explode("tokens")), frequent).groupBy(found.columns).agg(rarest)
     rules = checkpoint(anchored.select(*found.columns, "rarest.anchor", "rarest.uses"))
@@ -148,6 +149,14 @@ def _baskets(held: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
     return lists.select(F.explode(baskets).alias("items"))
 
 
+def _improving(rules: DataFrame) -> DataFrame:
+    """The rules that are more confident than every rule with one of their tokens left out."""
+    shortened = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+    parents = rules.selectExpr("tokens AS parent", "confidence AS parent_confidence")
+    beaten = rules.withColumn("parent", shortened).join(parents, "parent").where("parent_confidence >= confidence")
+    return rules.join(beaten.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
+
+
 def _best_rules(sets: DataFrame, rules: DataFrame) -> DataFrame:
     """For the `(key, tokens)` rows that some rule fits: the key, the `best` such rule and the number of `hits`."""
 
