@@ -28,10 +28,11 @@ def connected_components(links: DataFrame, task_links: int = 2**20) -> DataFrame
         edges = checkpoint(edges.repartition(tasks, "node").mapInArrow(_contract, _EDGES))
         ends = edges.selectExpr("stack(2, node, parent, parent, bigint(NULL)) AS (parent, above)")
         nodes = ends.groupBy("parent").agg(F.min("above").alias("above"), F.count("*").alias("links"))
+        junctions = checkpoint(nodes.where("links > 1").coalesce(tasks))
         # In a star, a node that has a parent has no other link.
-        if not nodes.where("above IS NOT NULL AND links > 1").count():
+        if not junctions.where("above IS NOT NULL").count():
             return edges
-        lifted = attach(edges, checkpoint(nodes.where("links > 1")), "parent", uses="links")
+        lifted = attach(edges, junctions, "parent", uses="links")
         edges = lifted.select("node", F.coalesce("above", "parent").alias("parent"))
 
 

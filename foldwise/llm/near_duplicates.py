@@ -1,21 +1,27 @@
 """Groups of near-duplicate documents: fast similarity sketches, banding and exact verification.
 
-Documents that share a band of their sketches fall into a bucket, and no bucket is ever expanded into all its pairs:
+Documents that share a band of their sketches fall into a bucket, and no bucket is ever expanded into pairs:
 
 1. Documents with equal shingle sets are linked to the first of them, which alone goes on.
-2. Every member of a bucket is verified against the bucket's first document. That settles most buckets.
-3. Where the other members still lie in different groups, as when they share only a stock passage, the prefix filter
-   (Chaudhuri, Ganti and Kaushik, 2006; Xiao and others, 2008) names the pairs that might yet join two groups. It is
-   exact, so buckets need no size limit.
+2. The buckets with the same first document form a circle. A circle is cut into cells of bounded size, each of
+   which also gets that first document. A task verifies a cell on the words of the full sets and reports one link
+   per merge. That settles every circle of one cell, and nearly all of a large group of copies.
+3. A circle of several cells may still span several groups, as when its members share only a stock passage. There
+   the prefix filter (Chaudhuri, Ganti and Kaushik, 2006; Xiao and others, 2008) dismisses the documents that cannot
+   join another group, and the rest meet cell by cell. It is exact, so no bucket is ever cut short.
 """
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
+from itertools import count, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.components import connected_components
@@ -24,6 +30,10 @@ from foldwise.llm.sketches import band_keys, fast_sketches, shingle_hashes, shin
 from foldwise.llm.texts import id_and_text, map_texts
 from foldwise.runtime import checkpoint
 
+# A piece of a circle holds about this many shingles, but within these numbers of documents.
+PIECE_SHINGLES, FEWEST_DOCUMENTS, MOST_DOCUMENTS = 2**15, 16, 256
+_LINKS_AT_ONCE = 10_000
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -72,21 +82,24 @@ def _one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    schema = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
+    schema = "doc_id bigint, size bigint, digest binary, buckets array<bigint>"
     sketched = checkpoint(map_texts(docs, partial(_sketch, likeness=likeness), schema))
-    copies, originals = _split_off_copies(sketched.where("doc_id IS NOT NULL AND n_shingles > 0"))
-    stars = _bucket_stars(originals)
-    texts = checkpoint(_texts_of(docs, stars.select(F.explode(F.array("doc_id", "partner")))))
-    groups = connected_components(checkpoint(copies.union(_verified(stars, texts, likeness))))
-
-    prefixes = _prefixes(_texts_of(texts, _unsettled(stars, groups)), likeness)
-    # The cheap pairing goes first: every group that it merges spares the complete one all pairs within that group.
-    for pairing in (_pairs_with_hubs, _pairs_across_groups):
-        pairs = checkpoint(pairing(_contested(prefixes, groups), likeness).distinct())
-        if pairs.count():
-            groups = connected_components(checkpoint(groups.union(_verified(pairs, texts, likeness))))
-
-    placed = _with_component(sketched.select("doc_id", "n_shingles"), groups)
+    marked = _with_first(sketched.where("doc_id IS NOT NULL AND size > 0"), "digest")
+    copies = marked.where("doc_id != first").select("doc_id", "first")
+    banded = marked.where("first IS NULL OR doc_id = first").selectExpr("doc_id", "size", "explode(buckets) AS bucket")
+    circles = _with_first(banded, "bucket").selectExpr("doc_id", "size", "first AS circle").dropna()
+    members = _with_pieces(checkpoint(circles.distinct()))
+    groups = connected_components(checkpoint(copies.union(_verified(_own_cells(members), docs, likeness))))
+
+    unsettled = checkpoint(_unsettled(members.where("pieces > 1"), groups))
+    if unsettled.count():
+        texts = checkpoint(partition_by_keys(docs, F.col("doc_id"), unsettled)[0])
+        contenders = _prefix_circles(_with_component(_prefixes(texts, likeness), groups), likeness)
+        links = checkpoint(_verified(_crossing_cells(contenders), texts, likeness))
+        if links.count():
+            groups = connected_components(groups.union(links))
+
+    placed = _with_component(sketched.selectExpr("doc_id", "size AS n_shingles"), groups)
     return placed.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -94,65 +107,108 @@ def _sketch(chunk: pa.RecordBatch, likeness: Likeness) -> dict:
     sets = shingle_hashes(chunk["text"], likeness.words)
     return {
         "doc_id": chunk["doc_id"],
-        "n_shingles": [len(members) for members in sets],
+        "size": [len(members) for members in sets],
         "digest": [xxhash.xxh3_128_digest(members) for members in sets],
         "buckets": list(band_keys(fast_sketches(sets, likeness.bands * likeness.rows), likeness.bands)),
     }
 
 
 def _with_first(rows: DataFrame, key: str) -> DataFrame:
-    """Add as `partner` the smallest `doc_id` with the row's key, unless that is its own."""
-    shared = rows.groupBy(key).agg(F.min("doc_id").alias("partner"), F.count("*").alias("rows")).where("rows > 1")
-    return attach(rows, checkpoint(shared), key, uses="rows").withColumn("partner", F.nullif("partner", "doc_id"))
+    """Add the `first` id among the rows with the same key, or null where the row has its key to itself."""
+    shared = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    return attach(rows, checkpoint(shared), key, uses="rows")
 
 
-def _split_off_copies(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links from documents to the first with an equal set, and the sketches of those first ones."""
-    marked = _with_first(sketched, "digest")
-    return marked.where("partner IS NOT NULL").select("doc_id", "partner"), marked.where("partner IS NULL")
+def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    joined = rows.join(groups.toDF("doc_id", "component_id"), "doc_id", "left")
+    return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
-def _bucket_stars(sketched: DataFrame) -> DataFrame:
-    """The distinct pairs of a document and the first member of one of its buckets."""
-    members = _with_first(sketched.select("doc_id", F.explode("buckets").alias("bucket")), "bucket")
-    return checkpoint(members.where("partner IS NOT NULL").select("doc_id", "partner").distinct())
+def _load() -> Column:
+    """The share of a piece that a document of this `size` takes up."""
+    return F.greatest(F.least(F.col("size") / PIECE_SHINGLES, F.lit(1 / FEWEST_DOCUMENTS)), F.lit(1 / MOST_DOCUMENTS))
 
 
-def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return partition_by_keys(docs, F.col("doc_id"), checkpoint(ids.distinct()))[0]
+def _one_of(pieces: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "circle"), F.col(pieces))
 
 
-def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = rows.join(groups.toDF("doc_id", "component_id"), "doc_id", "left")
-    return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+def _is_mixed() -> Column:
+    return F.min("component_id") != F.max("component_id")
+
+
+def _with_pieces(members: DataFrame) -> DataFrame:
+    """Add the number of `pieces` that each member's circle is cut into."""
+    sizes = members.groupBy("circle").agg(F.ceil(F.sum(_load())).alias("pieces"))
+    return attach(members, checkpoint(sizes.where("pieces > 1")), "circle", uses="pieces").fillna(1, "pieces")
+
+
+def _own_cells(members: DataFrame) -> DataFrame:
+    """A cell for each piece of a circle, with the circle's first document in all of them."""
+    is_first = F.col("doc_id") == F.col("circle")
+    pieces = F.when(is_first, F.sequence(F.lit(0), F.col("pieces") - 1)).otherwise(F.array(_one_of("pieces")))
+    placed = members.withColumn("piece", F.explode(pieces))
+    return placed.selectExpr("doc_id", "doc_id AS component_id", "xxhash64(circle, piece) AS cell")
+
+
+def _crossing_cells(members: DataFrame) -> DataFrame:
+    """A cell for every two pieces of a circle, unless both belong to its `main` group, which holds the most."""
+    parts = members.groupBy("circle", "component_id").agg(F.sum(_load()).alias("load"))
+    layouts = parts.groupBy("circle").agg(
+        F.expr("max_by(component_id, (load, component_id)) AS main"),
+        F.expr("ceil(max(load)) AS inside"),
+        F.expr("ceil(sum(load) - max(load)) AS outside"),
+    )
+    sided = attach(members, checkpoint(layouts), "circle", uses="inside + outside", entry_bytes="32")
+    is_inside, inside, outside = F.col("component_id") == F.col("main"), F.col("inside"), F.col("outside")
+    piece = F.when(is_inside, outside + _one_of("inside")).otherwise(_one_of("outside"))
+    met = F.explode(F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(outside + inside) - 1))
+    placed = sided.where(outside > 0).select("*", piece.alias("piece"), met.alias("met")).where("piece != met")
+    return placed.selectExpr("doc_id", "component_id", "xxhash64(circle, sort_array(array(piece, met))) AS cell")
+
 
+def _verified(placed: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """The links between components that their members' texts prove, cell by cell."""
 
-def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The stored `(doc_id, partner)` pairs that are linked, judged on the words of their full shingle sets."""
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        links = (link for _, cell in groupby(rows, itemgetter(0)) for link in _merges(cell, likeness))
+        while some := list(islice(links, _LINKS_AT_ONCE)):
+            yield pa.record_batch(list(np.array(some).T), ["component_id", "other_id"])
 
-    def verify(batches):
-        set_of = lru_cache(maxsize=4)(partial(shingles, width=likeness.words))
+    cells = checkpoint(placed.groupBy("doc_id", "component_id").agg(F.collect_list("cell").alias("cells")))
+    marked = attach(docs, cells, "doc_id", uses="1", entry_bytes="16 + 8 * size(cells)").where("cells IS NOT NULL")
+    dealt = marked.select(F.explode("cells").alias("cell"), "component_id", F.col("text").cast("binary"))
+    in_cells = dealt.repartition("cell").sortWithinPartitions("cell", "component_id")
+    return in_cells.mapInArrow(verify, "component_id bigint, other_id bigint")
 
-        def is_link(text: pa.Scalar, other_text: pa.Scalar) -> bool:
-            ours, theirs = set_of(text.as_py()), set_of(other_text.as_py())
-            return likeness.reached(len(ours & theirs), len(ours), len(theirs))
 
-        for batch in batches:
-            links = pa.array(map(is_link, batch["text"], batch["other_text"]), pa.bool_())
-            yield batch.select(["doc_id", "partner"]).filter(links)
+def _merges(cell: Iterable[tuple], likeness: Likeness) -> Iterator[tuple[int, int]]:
+    """Link each component of a cell to the smallest that it can reach there. The rows come sorted by component.
+
+    A set is held as one bit per distinct shingle of the cell. Two groups are compared only until a link is found.
+    """
+    numbers, groups = defaultdict(count().__next__), {}
 
-    content = texts.select("doc_id", F.col("text").cast("binary"))
-    partners = checkpoint(pairs.groupBy("partner").count().join(content.toDF("partner", "other_text"), "partner"))
-    both = attach(pairs.join(content, "doc_id"), partners, "partner", uses="count", entry_bytes="length(other_text)")
-    return both.mapInArrow(verify, "doc_id bigint, partner bigint")
+    def as_bits(text: bytes) -> tuple[int, int]:
+        own = [numbers[shingle] for shingle in shingles(text, likeness.words)]
+        return int.from_bytes(np.packbits(np.bincount(own), bitorder="little"), "little"), len(own)
 
+    def are_linked(ours: list, theirs: list) -> bool:
+        return any(likeness.reached((a & b).bit_count(), m, n) for a, m, _ in ours for b, n, _ in theirs)
 
-def _unsettled(stars: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ids of documents that may share a bucket with a member of another group, other than its first."""
-    members = _with_component(stars, groups)
-    is_mixed = F.min("component_id") != F.max("component_id")
-    firsts = checkpoint(members.groupBy("partner").agg(is_mixed.alias("is_mixed"), F.count("*").alias("rows")))
-    return attach(stars, firsts, "partner", uses="rows").where("is_mixed").select("doc_id")
+    for component, rows in groupby(cell, itemgetter(1)):
+        arriving = [(*as_bits(text), component) for *_, text in rows]
+        first, *others = [key for key, members in groups.items() if are_linked(arriving, members)] or [component]
+        groups.setdefault(first, []).extend(arriving + [member for key in others for member in groups.pop(key)])
+    for first, members in groups.items():
+        yield from ((component, first) for component in {member[2] for member in members} - {first})
+
+
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ids in those circles that span several groups."""
+    spans = _with_component(members, groups).groupBy("circle").agg(_is_mixed().alias("mixed"), F.count("*").alias("n"))
+    return attach(members, checkpoint(spans), "circle", uses="n").where("mixed").select("doc_id").distinct()
 
 
 def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -178,37 +234,15 @@ def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return checkpoint(ranked.where(likeness.reached(F.col("rest"), F.col("size"), F.col("rest"))))
 
 
-def _contested(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The prefix entries whose shingle occurs in several groups, each with the shingle's `hub`.
+def _prefix_circles(entries: DataFrame, likeness: Likeness) -> DataFrame:
+    """New circles in which any two linked documents of different groups meet: by the first holder of a shingle.
 
-    The hub is the entry with the largest share of its set still to come: among near copies, the least altered.
-    """
-    entries = _with_component(prefixes, groups)
-    hub = F.max(F.struct(F.col("rest") / F.col("size"), "doc_id", "component_id", "size", "rest"))
-    is_mixed = F.min("component_id") != F.max("component_id")
-    hubs = entries.groupBy("shingle").agg(F.when(is_mixed, hub).alias("hub"), F.count("*").alias("rows"))
-    marked = attach(entries, checkpoint(hubs.where("rows > 1")), "shingle", uses="rows", entry_bytes="64")
-    return marked.where("hub IS NOT NULL")
-
-
-def _pairs_with_hubs(entries: DataFrame, likeness: Likeness) -> DataFrame:
-    possible = likeness.reached(F.least("rest", "hub.rest"), F.col("size"), F.col("hub.size"))
-    apart = entries.where(possible & (F.col("component_id") != F.col("hub.component_id")))
-    return apart.select("doc_id", F.col("hub.doc_id").alias("partner"))
-
-
-def _pairs_across_groups(entries: DataFrame, likeness: Likeness) -> DataFrame:
-    """Every pair from two groups that the prefix filter cannot rule out; `partner` has the smaller set.
-
-    An entry first meets the other groups that hold its shingle, and only then their members.
+    In a link, the rarest common shingle leaves the smaller set enough `rest` to match a set of its own size, and
+    the larger one enough to match the smaller.
     """
     rest, size = F.col("rest"), F.col("size")
-    entries = checkpoint(entries.select("shingle", "doc_id", "component_id", "size", "rest"))
-    smaller = entries.where(likeness.reached(rest, size, size))
-    smaller = smaller.toDF("shingle", "partner", "other", "its_size", "its_rest")
-    holders = smaller.groupBy("shingle", "other").agg(F.min("its_size").alias("least_size"))
-    visits = entries.join(holders, "shingle").where(
-        (F.col("component_id") != F.col("other")) & likeness.reached(rest, size, F.col("least_size"))
-    )
-    met = visits.join(smaller, ["shingle", "other"]).where("its_size < size OR its_size = size AND partner < doc_id")
-    return met.where(likeness.reached(F.least(rest, "its_rest"), size, F.col("its_size"))).select("doc_id", "partner")
+    smallest = F.when(_is_mixed(), F.min(F.when(likeness.reached(rest, size, size), size))).alias("smallest")
+    holders = entries.groupBy("shingle").agg(smallest, F.min("doc_id").alias("circle"), F.count("*").alias("rows"))
+    marked = attach(entries, checkpoint(holders.where("rows > 1")), "shingle", uses="rows", entry_bytes="32")
+    possible = marked.where(likeness.reached(rest, size, F.col("smallest")))
+    return checkpoint(possible.select("doc_id", "size", "component_id", "circle").distinct())
