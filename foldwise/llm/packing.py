@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from foldwise.llm.encoding import Encoder
 from foldwise.llm.frames import partition_by_repetition
 from foldwise.llm.texts import Words, bounds_of, bytes_of, from_bytes, id_and_text, map_texts, owners_of, positions_of
 from foldwise.runtime import broadcast_model
@@ -27,8 +27,6 @@ _SEQUENCES = (
     "sequence_id bigint, n_tokens bigint, cost double, ids binary, pieces array<struct<"
     "doc_id: bigint, copy: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
 )
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 2**19, 64
-_WORDS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -49,44 +47,6 @@ class Layout:
         return length + length * length / self.break_even
 
 
-class Encoder:
-    """Turns texts into ids with a `tokenizers` file, without added special tokens.
-
-    Set `by_word` only for a tokenizer that drops white space and never looks across it. Each distinct word is then
-    encoded once and remembered, which gives the same ids several times faster.
-    """
-
-    def __init__(self, path: str, by_word: bool = False):
-        self.tokenizer, self.by_word = Tokenizer.from_file(path), by_word
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.id_type = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts laid end to end, and their bounds."""
-        if not self.by_word:
-            each = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-            return np.concatenate(each).astype(self.id_type), bounds_of([len(ids) for ids in each])
-        words = Words.of(texts)
-        content, bounds = bytes_of(pa.array(self._encode_words(words.spellings()), pa.large_binary()).take(words.codes))
-        return content.view(self.id_type), bounds[words.bounds] // self.id_type.itemsize
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[first : first + _WORDS_AT_ONCE]
-            found = self.tokenizer.encode([words[at] for at in places], is_pretokenized=True, add_special_tokens=False)
-            content = np.array(found.ids, self.id_type).tobytes()
-            bounds = (np.searchsorted(found.word_ids, np.arange(len(places) + 1)) * self.id_type.itemsize).tolist()
-            for at, start, stop in zip(places, bounds, bounds[1:]):
-                encoded[at] = content[start:stop]
-                if len(self._known) < _REMEMBERED_WORDS and stop - start <= _REMEMBERED_BYTES:
-                    self._known[words[at]] = encoded[at]
-        return encoded
-
-
 def pack_sequences(docs: DataFrame, encoder: Encoder, layout: Layout = Layout()) -> DataFrame:
     """One row per sequence: `(sequence_id, n_tokens, cost, ids, pieces)`.
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from foldwise.files import total_bytes
 from foldwise.llm.code_search import nearest_codes, sign_code
+from foldwise.llm.encoding import WordEncoder
 from foldwise.llm.languages import fit_languages, identify_languages
 from foldwise.llm.mixing import draw_mixture
 from foldwise.llm.near_duplicates import group_near_duplicates
-from foldwise.llm.packing import Encoder, pack_sequences
+from foldwise.llm.packing import pack_sequences
 from foldwise.llm.quality import judge_quality
 from foldwise.llm.repeated_lines import clean_lines
 from foldwise.llm.token_counts import UnigramModel, count_tokens
@@ -45,8 +46,8 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
-def word_encoder(tokenizer_dir: str | None = None) -> Encoder:
-    return Encoder(_tokenizer_file(tokenizer_dir, "word_bpe_49k.json"), by_word=True)
+def word_encoder(tokenizer_dir: str | None = None) -> WordEncoder:
+    return WordEncoder(_tokenizer_file(tokenizer_dir, "word_bpe_49k.json"))
 
 
 def piece_digests(sequences: DataFrame) -> DataFrame:
