@@ -3,7 +3,6 @@
 The vocabulary is a table and is applied by a join, so it needs no stop list, frequency cut or size limit.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,8 +17,6 @@ from foldwise.operators.trials import Trial, per_trial
 from foldwise.runtime import checkpoint
 from foldwise.sources.models import load_model, save_model
 
-log = logging.getLogger(__name__)
-
 
 def token_frequencies(rows: DataFrame, column: str, *extra: Column) -> DataFrame:
     """Each `token` of an array column, with `n_rows` that hold it and its `n_occurrences`.
@@ -37,37 +34,32 @@ def token_frequencies(rows: DataFrame, column: str, *extra: Column) -> DataFrame
 
 @dataclass(eq=False)
 class Vocabulary(Learning):
-    """Learns the distinct tokens of an array column and numbers them in code point order.
-
-    `max_width` bounds the vectors, and so the models, that are built on the vocabulary. Beyond it, tokens
-    share positions as in feature hashing; none is dropped. The vocabulary table itself is always whole.
-    """
+    """Learns the distinct tokens of an array column and gives each a position of its own, in code point order."""
 
     column: str = "tokens"
-    max_width: int = 2**22
     output: str = "features"
 
     def _fit(self, rows: DataFrame) -> "TokenCounter":
-        return self._numbered(token_frequencies(rows, self.column))
+        counted, total = running_totals(token_frequencies(rows, self.column), ["token"], {"token_index": F.lit(1)})
+        table = checkpoint(counted.withColumn("token_index", F.expr("token_index - 1")))
+        return TokenCounter(table, max(total["token_index"], 1), self.column, self.output)
 
     def encode_trials(self, rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
-        """Every row once per trial that uses it, counting only tokens that the trial's training rows hold.
+        """Every row once per trial that uses it, exactly as a vocabulary of the trial's training rows would count it.
 
-        One vocabulary records the folds in which each token occurs, so the tokens are joined only once.
+        One table holds each token's position in every trial that learns it, so the tokens are joined only once.
         """
-        counter = self._numbered(token_frequencies(rows, self.column, F.expr("bit_or(shiftleft(1L, fold)) AS folds")))
-        entries = checkpoint(counter.entries(rows, F.bit_or("folds").alias("folds")))
-        learned = sql.literal([sum(1 << fold for fold in trial.learn) for trial in trials])
-        known = F.expr(f"filter(_entries, entry -> entry.folds & {learned}[trial] != 0)")
-        return counter.as_vectors(per_trial(entries, trials).withColumn("_entries", known))
-
-    def _numbered(self, frequencies: DataFrame) -> "TokenCounter":
-        counted, total = running_totals(frequencies, ["token"], {"token_index": F.lit(1)})
-        size = total["token_index"]
-        if size > self.max_width:
-            log.warning("%d tokens share the %d positions of their vectors", size, self.max_width)
-        table = checkpoint(counted.withColumn("token_index", F.expr("token_index - 1")))
-        return TokenCounter(table, min(max(size, 1), self.max_width), self.column, self.output)
+        frequencies = token_frequencies(rows, self.column, F.expr("bit_or(shiftleft(1L, fold)) AS folds"))
+        learned = [f"folds & {sum(1 << fold for fold in trial.learn)} != 0" for trial in trials]
+        tallies = {f"_trial_{at}": F.expr(f"int({test})") for at, test in enumerate(learned)}
+        counted, widths = running_totals(frequencies, ["token"], tallies)
+        positions = sql.array(f"IF({test}, int({name} - 1), NULL)" for test, name in zip(learned, tallies))
+        table = checkpoint(counted.selectExpr("token", "n_occurrences", f"{positions} AS positions"))
+        entries = checkpoint(_entries(rows, self.column, table, F.col("positions")))
+        own = "transform(_entries, entry -> struct(entry.position[trial] AS position, entry.count AS count))"
+        known = F.expr(f"sort_array(filter({own}, entry -> entry.position IS NOT NULL))")
+        width = f"int({sql.literal([max(width, 1) for width in widths.values()])}[trial])"
+        return _as_vectors(per_trial(entries, trials).withColumn("_entries", known), width, self.output)
 
 
 @dataclass(eq=False)
@@ -84,7 +76,7 @@ class TokenCounter(Stage):
     output: str = "features"
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return self.as_vectors(self.entries(rows))
+        return _as_vectors(_entries(rows, self.column, self.table, F.expr("int(token_index)")), self.width, self.output)
 
     def save(self, folder: str, mode: str = "errorifexists") -> None:
         self.table.write.mode(mode).parquet(f"{folder}/tokens")
@@ -94,37 +86,26 @@ class TokenCounter(Stage):
     def load(cls, spark: SparkSession, folder: str) -> "TokenCounter":
         return cls(spark.read.parquet(f"{folder}/tokens"), *load_model(spark, f"{folder}/settings"))
 
-    @property
-    def position(self) -> Column:
-        """Where a token of the table is counted in a vector."""
-        return F.expr(f"int(token_index % {self.width})")
-
     def counts(self, rows: DataFrame) -> DataFrame:
         """One row for each row and known token, with its `token_index` and `count`."""
-        known = self._matched(rows).where("token_index IS NOT NULL")
-        return known.groupBy(*self._keys(rows), "token", "token_index").count()
-
-    def entries(self, rows: DataFrame, *extra: Column) -> DataFrame:
-        """The rows with `_entries`, their known positions and counts in order, in place of the tokens."""
-        keys = self._keys(rows)
-        counts = self._matched(rows).groupBy(*keys, self.position.alias("_position")).agg(
-            F.expr("double(count(*)) AS _count"), *extra
-        )
-        entry = F.when(F.col("_position").isNotNull(), F.struct(*counts.columns[len(keys) :]))
-        return counts.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
-
-    def as_vectors(self, entries: DataFrame) -> DataFrame:
-        vector = f"struct({self.width} AS size, _entries._position AS indices, _entries._count AS `values`)"
-        return entries.withColumn(self.output, F.expr(vector)).drop("_entries")
-
-    def _keys(self, rows: DataFrame) -> list[str]:
-        return [name for name in rows.columns if name != self.column]
-
-    def _matched(self, rows: DataFrame) -> DataFrame:
-        return match_tokens(rows, self.column, self.table)
+        known = match_tokens(rows, self.column, self.table).where("token_index IS NOT NULL")
+        return known.groupBy(*rows.drop(self.column).columns, "token", "token_index").count()
 
 
 def match_tokens(rows: DataFrame, column: str, table: DataFrame) -> DataFrame:
     """One row per token, joined to its entry in a vocabulary table; a row without tokens stays, with nulls."""
     tokens = rows.withColumn("token", F.explode_outer(column)).drop(column)
     return lookup(tokens, table, "token", uses="n_occurrences", entry_bytes="octet_length(token)")
+
+
+def _entries(rows: DataFrame, column: str, table: DataFrame, position: Column) -> DataFrame:
+    """The rows with `_entries`, the sorted `position` and `count` of their known tokens, in place of the tokens."""
+    keys = rows.drop(column).columns
+    counts = match_tokens(rows, column, table).groupBy(*keys, position.alias("_position")).agg(F.count("*").alias("_n"))
+    entry = F.expr("IF(_position IS NULL, NULL, struct(_position AS position, double(_n) AS count))")
+    return counts.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+
+
+def _as_vectors(entries: DataFrame, width: int | str, output: str) -> DataFrame:
+    vector = f"struct({width} AS size, _entries.position AS indices, _entries.count AS `values`)"
+    return entries.withColumn(output, F.expr(vector)).drop("_entries")

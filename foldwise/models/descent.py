@@ -1,17 +1,18 @@
 """Minimising many losses at once, one Spark pass per step.
 
 A solver proposes weights, a pass sums the loss and its derivatives there, and the solver moves on. The
-solvers of all trials and candidates share the passes, and each drops out as soon as it is done.
+solvers of all trials and candidates share the passes, as many at a time as their size allows, and each
+drops out as soon as it is done.
 """
 
 import logging
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Hashable, Mapping
 
 import numpy as np
 
 from foldwise.operators.blocks import Block, TrainingSet
-from foldwise.runtime import broadcast_model
+from foldwise.runtime import broadcast_model, in_batches
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +83,9 @@ class QuasiNewton:
         if len(self.history) > 1:
             self.moving &= promised > self.tolerance * self.loss / 10
             self.done = promised.sum() <= self.tolerance * (1 + self.loss.sum())
+        if self.done:
+            self.history.clear()
+            self.gradient = self.guess = self.proposal = None
 
     def _inverse_hessian_times(self, gradient: np.ndarray) -> np.ndarray:
         direction, amounts = gradient.copy(), []
@@ -113,7 +117,7 @@ def minimize(
     context: object,
     max_passes: int,
 ) -> None:
-    """Advance the solvers, which are keyed by `(trial, name)`, until all are done or the passes are used up.
+    """Advance the solvers, which are keyed by `(trial, name)`, until each is `done` or has used up its passes.
 
     `derivatives(block, proposals, context)` gets the open proposals of the block's trial by name, and
     returns the arguments of each one's `update`. The context is broadcast once.
@@ -123,15 +127,18 @@ def minimize(
     def of_block(block: Block, proposals: dict) -> dict | None:
         return derivatives(block, proposals[block.trial], shared.value) if block.trial in proposals else None
 
-    for number in range(max_passes + 1):
-        unfinished = defaultdict(dict)
-        for (trial, name), solver in solvers.items():
-            if not solver.done:
-                unfinished[trial][name] = solver.proposal
-        if not unfinished or number == max_passes:
-            break
-        for trial, sums in training.sum_blocks(of_block, unfinished).items():
-            for name, totals in sums.items():
-                solvers[trial, name].update(*totals)
+    passes = Counter()
+    for batch in in_batches({key: solver.proposal for key, solver in solvers.items()}):
+        while running := [key for key in batch if not solvers[key].done and passes[key] < max_passes]:
+            passes.update(running)
+            proposals = defaultdict(dict)
+            for trial, name in running:
+                proposals[trial][name] = solvers[trial, name].proposal
+            for trial, sums in training.sum_blocks(of_block, proposals).items():
+                for name, totals in sums.items():
+                    solvers[trial, name].update(*totals)
     shared.destroy()
-    log.info("%d of %d fits converged in %d passes", sum(s.done for s in solvers.values()), len(solvers), number)
+    if short := sum(not solver.done for solver in solvers.values()):
+        log.warning("%d of %d fits had not converged after %d passes", short, len(solvers), max_passes)
+    else:
+        log.info("%d fits converged within %d passes", len(solvers), max(passes.values(), default=0))

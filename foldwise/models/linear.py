@@ -39,6 +39,7 @@ class SoftmaxClassifier:
     weights: np.ndarray
     intercepts: np.ndarray
     classes: np.ndarray
+    converged: bool = True
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self.classes[(x @ self.weights + self.intercepts[:, None]).argmax(axis=2).T]

@@ -3,19 +3,22 @@
 Features are always learned per trial, so a held-out fold influences neither the model nor its inputs.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 from typing import Protocol
 
 import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from foldwise.features.stages import Stage
 from foldwise.operators.blocks import Block, Views, map_blocks, sum_blocks
 from foldwise.operators.matrices import Matrix
 from foldwise.operators.trials import Trial, cross_validation, per_trial
-from foldwise.runtime import checkpoint, concurrently, small_table
+from foldwise.runtime import checkpoint, concurrently, in_batches, small_table
 
 
 class Model(Protocol):
@@ -55,13 +58,15 @@ RMSE = Metric(_squared_errors, higher_is_better=False, finish=np.sqrt)
 
 @dataclass(frozen=True)
 class Search:
-    """The outcome of a grid search: scores by fold and candidate, and the models behind them."""
+    """The outcome of a grid search: scores by fold and candidate, and the `models` whose `column` is the winner."""
 
     candidates: Sequence
     fold_scores: np.ndarray
     best: int
     held_out: DataFrame
     models: Mapping[int, Model]
+    column: int
+    train_scores: np.ndarray | None = None
 
     @property
     def winner(self):
@@ -75,37 +80,56 @@ class Search:
 
     def out_of_fold(self, column: str = "prediction double", method: str = "predict") -> DataFrame:
         """Every row with the winner's output from the one model that never saw it."""
-        return checkpoint(with_output(self.held_out, self.models, column, method, self.best).drop("trial", "held_out"))
+        scored = with_output(self.held_out, self.models, column, method, self.column)
+        return checkpoint(scored.drop("trial", "held_out"))
 
 
 def fit_trials(
     rows: DataFrame, encoder: Encoder | None, trials: Sequence[Trial], learner: Learner, candidates: Sequence
 ) -> tuple[dict[int, Model], DataFrame]:
     """Fit all candidates in every trial. Returns the models and the encoded rows of all trials."""
-    encoded = encoder.encode_trials(rows, trials) if encoder else per_trial(rows, trials)
-    encoded = encoded.select("id", "fold", "label", "trial", "held_out", "features")
-    models = learner(encoded.where("NOT held_out"), candidates)
-    if len(models) < len(trials):
-        raise ValueError("too few rows to cross-validate: without one of the folds, nothing is left to learn from")
-    return models, encoded
+    encoded = _encoded(rows, encoder, trials)
+    return _fitted(encoded, trials, learner, candidates), encoded
 
 
 def grid_search(
-    rows: DataFrame, encoder: Encoder | None, folds: int, learner: Learner, candidates: Sequence, metric: Metric
+    rows: DataFrame,
+    encoder: Encoder | None,
+    folds: int,
+    learner: Learner,
+    candidates: Sequence,
+    metric: Metric,
+    together: Callable[[object], Hashable] = lambda _: None,
+    score_train: bool = False,
 ) -> Search:
-    """Cross-validate the candidates on rows with `id`, `fold` and `label`. The first best mean score wins."""
-    models, encoded = fit_trials(rows, encoder, cross_validation(folds), learner, candidates)
-    held_out = encoded.where("held_out")
-    scores = np.array(list(trial_scores(held_out, models, metric).values()))
-    return Search(candidates, scores, metric.best(scores.mean(axis=0)), held_out, models)
+    """Cross-validate the candidates on rows with `id`, `fold` and `label`. The first best mean score wins.
+
+    Consecutive candidates with the same `together` value are fitted at once, and only the models of the leading
+    such run are kept. With `score_train`, every fit is also scored on the rows that it learned from.
+    """
+    trials = cross_validation(folds)
+    encoded = _encoded(rows, encoder, trials)
+    held_out, learning = encoded.where("held_out"), encoded.where("NOT held_out")
+    tested, trained, first = [], [], 0
+    for run in (list(run) for _, run in groupby(candidates, together)):
+        models = _fitted(encoded, trials, learner, run)
+        tested.append(list(trial_scores(held_out, models, metric).values()))
+        if score_train:
+            trained.append(list(trial_scores(learning, models, metric).values()))
+        best = metric.best(np.hstack(tested).mean(axis=0))
+        if best >= first:
+            leading = models, best - first
+        first += len(run)
+    return Search(candidates, np.hstack(tested), best, held_out, *leading, np.hstack(trained) if trained else None)
 
 
 def trial_scores(
     rows: DataFrame, models: Mapping[int, Model], metric: Metric, views: Views | None = None
 ) -> dict[int, np.ndarray]:
-    """Every candidate's score on each trial's rows, in one pass."""
-    narrow = rows.select(*(name for name in ("trial", "label", "features") if name in rows.columns))
-    sums = sum_blocks(narrow, partial(_block_scores, of_rows=metric.of_rows), models, views)
+    """Every candidate's score on each trial's rows, in one pass unless the models are large."""
+    narrow, sums = rows.select(*(name for name in ("trial", "label", "features") if name in rows.columns)), {}
+    for own, batch in _by_batch(narrow, models):
+        sums |= sum_blocks(own, partial(_block_scores, of_rows=metric.of_rows), batch, views)
     return {trial: metric.finish(total / count) for trial, (count, total) in sums.items()}
 
 
@@ -122,7 +146,18 @@ def with_output(
     """
     chosen = candidate if isinstance(candidate, Mapping) else dict.fromkeys(models, candidate)
     needed = {trial: (models[trial], at) for trial, at in chosen.items()}
-    return map_blocks(rows, partial(_block_output, method=method), needed, column)
+    output = partial(_block_output, method=method)
+    return reduce(DataFrame.union, (map_blocks(own, output, batch, column) for own, batch in _by_batch(rows, needed)))
+
+
+@dataclass(eq=False)
+class Predictions(Stage):
+    """Replaces `features` by the numeric `prediction` of a model's first candidate."""
+
+    model: Model
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return with_output(rows, {0: self.model}, "prediction double")
 
 
 def sweep(
@@ -146,6 +181,26 @@ def sweep(
     return small_table(train.sparkSession, found, "value double, train_loss double, validation_loss double")
 
 
+def _encoded(rows: DataFrame, encoder: Encoder | None, trials: Sequence[Trial]) -> DataFrame:
+    encoded = encoder.encode_trials(rows, trials) if encoder else per_trial(rows, trials)
+    return encoded.select("id", "fold", "label", "trial", "held_out", "features")
+
+
+def _fitted(encoded: DataFrame, trials: Sequence[Trial], learner: Learner, candidates: Sequence) -> dict[int, Model]:
+    models = learner(encoded.where("NOT held_out"), candidates)
+    if len(models) < len(trials):
+        raise ValueError("too few rows to cross-validate: without one of the folds, nothing is left to learn from")
+    return models
+
+
+def _by_batch(rows: DataFrame, models: Mapping[int, object]) -> list[tuple[DataFrame, Mapping]]:
+    """The trials' models in batches of a size to broadcast, each with the rows of its trials."""
+    batches = in_batches(models)
+    if len(batches) == 1 or "trial" not in rows.columns:
+        return [(rows, models)]
+    return [(rows.where(F.col("trial").isin(*batch)), batch) for batch in batches]
+
+
 def _block_scores(block: Block, models: Mapping[int, Model], of_rows: Callable) -> tuple:
     predictions = models[block.trial].predict(block["features"])
     return len(block), of_rows(block["label"][:, None], predictions).sum(axis=0)

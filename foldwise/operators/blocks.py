@@ -8,7 +8,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -23,12 +23,13 @@ from pyspark.taskcontext import TaskContext
 from foldwise.functions import sql
 from foldwise.operators.matrices import Matrix, from_arrow, to_arrow
 from foldwise.operators.splits import random_order
-from foldwise.runtime import NoRows, broadcast_model, cached, cores, partition_count
+from foldwise.runtime import MAX_MODEL_BYTES, NoRows, broadcast_model, cached, check_model_bytes, cores, partition_count
 
 BLOCK_ROWS = 2048
 ROWS_PER_TASK = 100_000
-# No more than this many partial sums are collected; more are first merged on the executors.
+# Partial sums are collected only up to this number and these bytes; otherwise the executors merge them into one.
 FAN_IN = 32
+MAX_PARTIAL_BYTES = 128 * 2**20
 _PARTIALS = "part int, content binary"
 
 
@@ -63,15 +64,15 @@ def map_blocks(
 ) -> DataFrame:
     """Append the arrays that `compute(block, model)` returns, as the columns that `added` declares."""
     shared = broadcast_model(rows.sparkSession, model)
-    kept = StructType([field for field in rows.schema if field.name not in drop])
+    kept = StructType([column for column in rows.schema if column.name not in drop])
     new = StructType.fromDDL(added)
     fields = to_arrow_schema(new)
 
     def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             batch = block.batch.select(kept.names)
-            for field, values in zip(fields, compute(block, shared.value), strict=True):
-                batch = batch.append_column(field, to_arrow(values, field.type))
+            for column, values in zip(fields, compute(block, shared.value), strict=True):
+                batch = batch.append_column(column, to_arrow(values, column.type))
             yield batch
 
     return rows.mapInArrow(append, StructType(kept.fields + new.fields))
@@ -88,40 +89,7 @@ def sum_blocks(
 
     Summaries are numbers, arrays, objects with `+`, or tuples and dictionaries of those; None adds nothing.
     """
-
-    def of_partition(blocks: Iterator[Block], state: object) -> dict:
-        return reduce(_add, ({block.trial: summarize(block, state)} for block in blocks), {})
-
-    return sum_partitions(rows, of_partition, model, views, partitions)
-
-
-def sum_partitions(
-    rows: DataFrame,
-    summarize: Callable[[Iterator[Block], object], dict],
-    model: object = None,
-    views: Views | None = None,
-    partitions: int | None = None,
-) -> dict:
-    """The sum of `summarize(blocks, model)` over the partitions, merged in a fixed order so that it repeats.
-
-    Given the number of `partitions`, the merge tree is just as deep as needed; otherwise it has one level.
-    """
-    shared = broadcast_model(rows.sparkSession, model)
-
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _partial(TaskContext.get().partitionId(), summarize(_blocks(batches, views), shared.value))
-
-    partials = rows.mapInArrow(partial_sum, _PARTIALS)
-    for groups in _merge_levels(partitions):
-        grouped = partials.withColumn("group", F.col("part") % groups).repartition("group")
-        partials = grouped.sortWithinPartitions("group", "part").mapInArrow(_merge_groups, _PARTIALS)
-    try:
-        collected = partials.toArrow()
-    finally:
-        shared.destroy()
-    in_order = np.argsort(collected["part"].to_numpy())
-    total = reduce(_add, (pickle.loads(collected["content"][at].as_buffer()) for at in in_order), {})
-    return {key: total[key] for key in sorted(total) if total[key] is not None}
+    return TrainingSet(rows, partitions, views).sum_blocks(summarize, model)
 
 
 def sample_distinct(rows: DataFrame, size: int, seed: int, views: Views | None = None) -> dict[int, Block]:
@@ -145,19 +113,53 @@ def with_trial(rows: DataFrame) -> DataFrame:
     return rows if "trial" in rows.columns else rows.withColumn("trial", F.lit(0))
 
 
-@dataclass(frozen=True)
+@dataclass
 class TrainingSet:
-    """Cached rows that a fit reads many times."""
+    """Rows that a fit reads many times. Without the number of `partitions`, sums merge as wide as the cluster is."""
 
     rows: DataFrame
-    partitions: int
+    partitions: int | None
     views: Views | None = None
+    has_large_sums: bool = field(default=False, init=False)
 
     def sum_blocks(self, summarize: Callable[[Block, object], object], model: object = None) -> dict:
-        return sum_blocks(self.rows, summarize, model, self.views, self.partitions)
+        def of_partition(blocks: Iterator[Block], state: object) -> dict:
+            return reduce(_add, ({block.trial: summarize(block, state)} for block in blocks), {})
+
+        return self.sum_partitions(of_partition, model)
 
     def sum_partitions(self, summarize: Callable[[Iterator[Block], object], dict], model: object) -> dict:
-        return sum_partitions(self.rows, summarize, model, self.views, self.partitions)
+        """The sum of `summarize(blocks, model)` over the partitions, merged in a fixed order so that it repeats.
+
+        Sums that turn out too large to collect stay behind. That pass is then repeated with a merge down to one
+        sum on the executors, and later passes merge at once.
+        """
+        spark, views = self.rows.sparkSession, self.views
+        shared = broadcast_model(spark, model)
+
+        def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _partial(TaskContext.get().partitionId(), summarize(_blocks(batches, views), shared.value))
+
+        def collect() -> pa.Table:
+            partials, count = self.rows.mapInArrow(partial_sum, _PARTIALS), self.partitions
+            if count is None:
+                partials, count = _merged(partials, cores(spark)), cores(spark)
+            while count > (1 if self.has_large_sums else FAN_IN):
+                count = math.ceil(count / FAN_IN)
+                partials = _merged(partials, count)
+            size, limit = F.length("content"), MAX_MODEL_BYTES if count == 1 else MAX_PARTIAL_BYTES // count
+            return partials.select("part", size, F.when(size <= limit, F.col("content"))).toArrow()
+
+        try:
+            parts, sizes, contents = collect().columns
+            if contents.null_count and not self.has_large_sums:
+                self.has_large_sums = True
+                parts, sizes, contents = collect().columns
+        finally:
+            shared.destroy()
+        check_model_bytes(sum(sizes.to_pylist()), "sums over the rows")
+        total = reduce(_add, (pickle.loads(contents[at].as_buffer()) for at in np.argsort(parts.to_numpy())), {})
+        return {key: total[key] for key in sorted(total) if total[key] is not None}
 
     def sample(self, size: int, seed: int) -> dict[int, Block]:
         return sample_distinct(self.rows, size, seed, self.views)
@@ -206,14 +208,9 @@ def _add(left, right):
     return left + right
 
 
-def _merge_levels(partitions: int | None) -> list[int]:
-    """How many partial sums are left after each merge on the executors."""
-    if partitions is None:
-        return [FAN_IN]
-    levels = [partitions]
-    while partitions > FAN_IN and levels[-1] > 1:
-        levels.append(math.ceil(levels[-1] / FAN_IN))
-    return levels[1:]
+def _merged(partials: DataFrame, groups: int) -> DataFrame:
+    grouped = partials.withColumn("group", F.col("part") % groups).repartitionById(groups, "group")
+    return grouped.sortWithinPartitions("group", "part").mapInArrow(_merge_groups, _PARTIALS)
 
 
 def _partial(part: int, summary: dict) -> pa.RecordBatch:

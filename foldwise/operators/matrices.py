@@ -59,22 +59,25 @@ Matrix = np.ndarray | SparseRows
 
 @dataclass
 class ColumnSums:
-    """Sums for some columns of a wide matrix. Adding a block to a running total costs only what the block holds."""
+    """Sums for the sorted `columns` of a wide matrix that hold a value. They stay sparse until they are read."""
 
-    columns: np.ndarray | slice
+    columns: np.ndarray
     amounts: np.ndarray
     width: int
 
     def __array__(self, dtype=None, copy=None) -> np.ndarray:
-        if len(self.amounts) < self.width:
-            dense = np.zeros((self.width, self.amounts.shape[1]), self.amounts.dtype)
-            dense[self.columns] = self.amounts
-            self.columns, self.amounts = slice(None), dense
-        return self.amounts
+        dense = np.zeros((self.width, self.amounts.shape[1]), self.amounts.dtype)
+        dense[self.columns] = self.amounts
+        return dense
 
     def __add__(self, other: "ColumnSums") -> "ColumnSums":
         """Accumulates in place, so the left side must be a running total that nothing else uses."""
-        np.asarray(self)[other.columns] += other.amounts
+        places = np.searchsorted(self.columns, other.columns)
+        is_new = np.searchsorted(self.columns, other.columns, "right") == places
+        self.amounts[places[~is_new]] += other.amounts[~is_new]
+        if is_new.any():
+            self.columns = np.insert(self.columns, places[is_new], other.columns[is_new])
+            self.amounts = np.insert(self.amounts, places[is_new], other.amounts[is_new], axis=0)
         return self
 
 

@@ -13,8 +13,6 @@ NEW_TWEETS = TWEETS.unlabelled("target")
 
 IS_LABELLED = "target IN (0, 1)"
 FOLDS = 3
-# A search holds the weights of all its candidates and folds at once, so its vectors are kept narrower.
-SEARCH_WIDTH = 2**20
 
 # A post's keyword is counted as one more token. These marks sort after the letters a to z, so a vocabulary
 # lists the terms first, then the keywords, and last the absence of a keyword.
@@ -27,6 +25,11 @@ def labelled(tweets: DataFrame) -> DataFrame:
     return without_copies(tweets.where(IS_LABELLED))
 
 
+def unlabelled(tweets: DataFrame) -> DataFrame:
+    """The other posts, each once."""
+    return tweets.where(f"({IS_LABELLED}) IS NOT TRUE").dropDuplicates(["id"])
+
+
 def with_tokens(posts: DataFrame, *kept: str) -> DataFrame:
     """The `id`, the given SQL expressions and the `tokens`: the stems of the text, and the keyword."""
     keyword = F.expr(f"coalesce(concat('{KEYWORD_MARK}', keyword), '{NO_KEYWORD}')")

@@ -7,7 +7,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 from foldwise import files
 
 MAX_MODEL_BYTES = 512 * 2**20
+# Models share a pass over the rows until their parameters reach this size together.
+BATCH_BYTES = 64 * 2**20
 
 _shipped = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -124,14 +126,33 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def model_bytes(model: object) -> int:
+    """How many bytes it takes to send the model, found without copying its arrays."""
+    arrays = []
+    return len(pickle.dumps(model, protocol=5, buffer_callback=arrays.append)) + sum(a.raw().nbytes for a in arrays)
+
+
+def check_model_bytes(size: int, what: str) -> None:
+    if size > MAX_MODEL_BYTES:
+        raise TooLarge(f"{size:,} bytes of {what}")
+
+
+def in_batches(parts: Mapping) -> list[dict]:
+    """The entries in order, cut into batches that hold at most `BATCH_BYTES` or a single entry."""
+    batches, room = [], 0
+    for key, part in parts.items():
+        size = model_bytes(part)
+        if size > room:
+            batches, room = [*batches, {}], BATCH_BYTES
+        batches[-1][key] = part
+        room -= size
+    return batches
+
+
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast model parameters after checking their size."""
     ship_package(spark)
-    arrays = []
-    size = len(pickle.dumps(model, protocol=5, buffer_callback=arrays.append))
-    size += sum(array.raw().nbytes for array in arrays)
-    if size > MAX_MODEL_BYTES:
-        raise TooLarge(f"model parameters of {size:,} bytes; fit fewer candidates at a time")
+    check_model_bytes(model_bytes(model), "model parameters")
     return spark.sparkContext.broadcast(model)
 
 
