@@ -1,5 +1,6 @@
 """Running many MLlib fits side by side, and MLlib's logistic regression for wide features."""
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,9 +15,11 @@ from foldwise.models.linear import SoftmaxClassifier
 from foldwise.operators.blocks import with_trial
 from foldwise.runtime import NoRows, cached, checkpoint, concurrently, cores
 
+log = logging.getLogger(__name__)
+
 # MLlib merges model-sized statistics from every partition in every step, so small partitions cost dearly.
 ROWS_PER_PARTITION = 20_000
-MIN_PARTITIONS = 2
+MIN_PARTITIONS, SMALL_PARTITIONS = 2, 8
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,7 @@ class VectorSet:
 
 
 def vector_sets(rows: DataFrame, key: str = "id") -> dict[int, VectorSet]:
-    """Each trial's rows, partitioned by size and in a repeatable order.
+    """Each trial's rows, partitioned by their number alone and in a repeatable order.
 
     They are checkpointed because MLlib sends the lineage of its input along with every task of every step.
     """
@@ -38,8 +41,8 @@ def vector_sets(rows: DataFrame, key: str = "id") -> dict[int, VectorSet]:
 
         def vector_set(trial: int, size: int) -> VectorSet:
             wanted = math.ceil(size / ROWS_PER_PARTITION)
-            # Beyond one partition per core, partitions grow tenfold before more are added.
-            partitions = max(MIN_PARTITIONS, min(wanted, cores(spark)), wanted // 10)
+            # Beyond a few partitions, they grow tenfold before more are added.
+            partitions = max(MIN_PARTITIONS, min(wanted, SMALL_PARTITIONS), wanted // 10)
             ordered = encoded.where(f"trial = {trial}").repartition(partitions, key).sortWithinPartitions(key)
             return VectorSet(checkpoint(ToVector().transform(ordered.select("label", "features"))), size, partitions)
 
@@ -69,13 +72,20 @@ def fit_wide_softmax(rows: DataFrame, costs: Sequence[float], max_passes: int =
     def fit(vectors: VectorSet, cost: float) -> LogisticRegressionModel:
         # MLlib averages the loss, so its penalty has to shrink with the number of rows.
         learner = LogisticRegression(family="multinomial", standardization=False, maxIter=max_passes)
-        return learner.setRegParam(1 / (cost * vectors.size)).fit(vectors.rows)
+        model = learner.setRegParam(1 / (cost * vectors.size)).fit(vectors.rows)
+        if not has_converged(model):
+            log.warning("a logistic fit had not converged after %d steps", max_passes)
+        return model
+
+    def has_converged(model: LogisticRegressionModel) -> bool:
+        return model.summary.totalIterations < max_passes
 
     return {
         trial: SoftmaxClassifier(
             np.stack([model.coefficientMatrix.toArray().T for model in models]),
             np.stack([model.interceptVector.toArray() for model in models]),
             np.arange(models[0].numClasses),
+            all(map(has_converged, models)),
         )
         for trial, models in fit_all(vector_sets(rows), costs, fit).items()
     }

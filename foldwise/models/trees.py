@@ -1,7 +1,8 @@
 """Decision trees as arrays of nodes, so that one fitted tree can be read at many sizes."""
 
 import heapq
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -29,27 +30,21 @@ class Trees:
 
         def column(name: str) -> np.ndarray:
             shifts = offsets if name in ("roots", "left", "right") else np.zeros_like(offsets)
-            return np.concatenate([getattr(part, name) + shift for part, shift in zip(parts, shifts)])
+            return np.concatenate([getattr(part, name) + int(shift) for part, shift in zip(parts, shifts)])
 
         return cls(*(column(field.name) for field in fields(cls)))
 
-    def levels(self, x: np.ndarray) -> Iterator[np.ndarray]:
-        """The node of every tree (axis 0) and row (axis 1) at depth 0, 1 and so on, until all are leaves."""
-        nodes = np.repeat(self.roots[:, None], len(x), axis=1)
-        cells, row_starts = x.ravel(), np.arange(len(x)) * x.shape[1]
-        children = np.column_stack([self.left, self.right]).ravel()
-        while True:
-            yield nodes
-            goes_right = cells.take(row_starts + self.feature.take(nodes)) > self.threshold.take(nodes)
-            deeper = children.take(2 * nodes + goes_right)
-            if np.array_equal(deeper, nodes):
-                return
-            nodes = deeper
-
-    def leaves(self, x: np.ndarray) -> np.ndarray:
-        for nodes in self.levels(x):
-            deepest = nodes
-        return deepest
+    def leaves(self, x: np.ndarray, depth: float = math.inf, start: np.ndarray | None = None) -> np.ndarray:
+        """The node of every tree (axis 0) and row (axis 1) at most `depth` steps below the roots, or below `start`."""
+        nodes = np.repeat(self.roots, len(x)) if start is None else start.flatten()
+        cells, moving = x.ravel(), np.arange(len(nodes))
+        row_starts = moving % max(len(x), 1) * x.shape[1]
+        while depth > 0 and len(moving):
+            above = nodes[moving]
+            goes_right = cells[row_starts + self.feature[above]] > self.threshold[above]
+            nodes[moving] = below = np.where(goes_right, self.right[above], self.left[above])
+            moving, row_starts, depth = moving[below != above], row_starts[below != above], depth - 1
+        return nodes.reshape(len(self.roots), len(x))
 
     def mean_values(self, x: np.ndarray) -> np.ndarray:
         """Each row's leaf values averaged over the trees: class probabilities, or a regression estimate."""

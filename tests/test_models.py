@@ -5,21 +5,25 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from foldwise import runtime
 from foldwise.models import least_squares
 from foldwise.models.exact_classifiers import Penalty, fit_logistic
-from foldwise.models.forests import Forest, TreeLimits, fit_extra_tree, fit_forests, fit_pruned_trees
+from foldwise.models.forests import Forest, TreeLimits, fit_extra_tree, fit_forest, fit_forests, fit_pruned_trees
 from foldwise.models.gaussians import Gaussian
+from foldwise.models.growth import Sample, grow_trees
 from foldwise.models.kernels import Effort, Svm, fit_svc, fit_svc_across_folds, fit_svr
 from foldwise.models.kmeans import fit_kmeans, nearest
 from foldwise.models.moments import Moments
 from foldwise.models.networks import Layout, Schedule, fit_networks
 from foldwise.models.pasting import fit_sample_trees
 from foldwise.models.pca import PrincipalAxes
+from foldwise.models.selection import ACCURACY, grid_search
 from foldwise.models.silhouette import cluster_silhouettes, label_silhouettes
+from foldwise.models.sparse_logistic import fit_sparse_logistic
 from foldwise.operators import blocks
 from foldwise.operators.blocks import training_set
 from tests import brute_force
-from tests.support import examples
+from tests.support import examples, frame
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +99,7 @@ def test_networks_learn_a_ring_and_repeat(ring):
     rows, x, labels = ring
     layouts = [Layout((10, 10), "relu"), Layout((10,), "logistic")]
     first, second = (
-        fit_networks(rows, layouts, schedule=Schedule(passes=8, learning_rate=0.05, min_steps=60))[0] for _ in range(2)
+        fit_networks(rows, layouts, schedule=Schedule(max_passes=12, learning_rate=0.05, min_steps=60))[0] for _ in range(2)
     )
     assert ((first.predict(x) == labels[:, None]).mean(axis=0) > 0.93).all()
     assert_array_equal(first.margins(x), second.margins(x))
@@ -103,7 +107,7 @@ def test_networks_learn_a_ring_and_repeat(ring):
 
 def test_a_fit_is_unchanged_when_cached_partitions_are_lost_before_every_pass(spark, ring, monkeypatch):
     rows, x, _ = ring
-    undisturbed = fit_networks(rows, [Layout((4,))], schedule=Schedule(passes=3))[0]
+    undisturbed = fit_networks(rows, [Layout((4,))], schedule=Schedule(max_passes=3))[0]
     storage, broadcast = spark.sparkContext._jsc.sc().env().blockManager().master(), blocks.broadcast_model
 
     def lose_partitions(*arguments):
@@ -112,7 +116,7 @@ def test_a_fit_is_unchanged_when_cached_partitions_are_lost_before_every_pass(sp
         return broadcast(*arguments)
 
     monkeypatch.setattr(blocks, "broadcast_model", lose_partitions)
-    disturbed = fit_networks(rows, [Layout((4,))], schedule=Schedule(passes=3))[0]
+    disturbed = fit_networks(rows, [Layout((4,))], schedule=Schedule(max_passes=3))[0]
     assert_array_equal(disturbed.margins(x), undisturbed.margins(x))
 
 
@@ -126,10 +130,86 @@ def test_machines_across_folds_ignore_the_labels_of_their_own_fold(ring):
 
 def test_smaller_forests_are_read_off_the_largest(ring):
     rows, x, labels = ring
-    model = fit_forests(rows, [Forest(12, 8), Forest(1, 1), Forest(12, 1)])[0]
+    model = fit_forests(rows, [Forest(12), Forest(1, 1), Forest(12, 1)])[0]
     assert_array_equal(model.predict(x)[:, 0], model.grown[None].mean_values(x).argmax(axis=1))
     deep, stump, stumps = (model.predict(x) == labels[:, None]).mean(axis=0)
-    assert len(model.grown[None].roots) == 12 and deep > 0.93 > stumps and stump < 0.75
+    forest = model.grown[None]
+    assert len(forest.roots) == 12 and deep > max(0.93, stumps) and stump < 0.75
+    goes_left = x[:, forest.feature[forest.roots]] <= forest.threshold[forest.roots]
+    shares = forest.values[np.where(goes_left, forest.left[forest.roots], forest.right[forest.roots])]
+    assert_array_equal(model.predict(x)[:, 1:].T, [shares[:, 0].argmax(axis=1), shares.sum(axis=1).argmax(axis=1)])
+
+
+def test_a_forest_isolates_a_pocket_of_three_rows_among_twenty_thousand(spark):
+    rows = spark.range(20_000).selectExpr("id", "int(id BETWEEN 7000 AND 7002) AS label", "array(id / 7) AS features")
+    near = np.arange(6990, 7010)
+    for trees in (fit_forest(rows, trees=40), fit_extra_tree(rows)):
+        assert near[trees.mean_values(near[:, None] / 7).argmax(axis=1) == 1].tolist() == [7000, 7001, 7002]
+
+
+@pytest.mark.parametrize("n_classes", [3, None])
+def test_every_node_takes_the_best_of_all_thresholds_until_it_is_pure(n_classes):
+    random = np.random.default_rng(7)
+    x, labels = random.normal(size=(300, 3)).round(1), random.integers(3, size=300)
+    tree = grow_trees(Sample.of(x, labels, n_classes), 1, 3, np.random.default_rng(0))
+    targets = np.eye(3)[labels] if n_classes else labels[:, None]
+
+    def impurity(rows):
+        return len(rows) * targets[rows].var(axis=0).sum()
+
+    def gain(rows, feature, threshold):
+        goes_left = x[rows, feature] <= threshold
+        return impurity(rows) - impurity(rows[goes_left]) - impurity(rows[~goes_left])
+
+    def depth_below(node, rows):
+        assert_allclose(tree.values[node], targets[rows].mean(axis=0))
+        gains = [gain(rows, feature, value) for feature in range(3) for value in np.unique(x[rows, feature])[:-1]]
+        if tree.left[node] == node:
+            assert not gains or not impurity(rows)
+            return 0
+        assert_allclose([tree.gain[node], gain(rows, tree.feature[node], tree.threshold[node])], max(gains), 1e-6, 1e-9)
+        goes_left = x[rows, tree.feature[node]] <= tree.threshold[node]
+        return 1 + max(depth_below(tree.left[node], rows[goes_left]), depth_below(tree.right[node], rows[~goes_left]))
+
+    assert depth_below(0, np.random.default_rng(0).integers(300, size=300)) > 8
+
+
+def test_groves_of_a_large_table_take_different_bounded_samples(spark):
+    rows = spark.range(4000).selectExpr("id", "double(id) AS label", "array(id) AS features")
+    trees = fit_forests(rows, [Forest(20)], regression=True, grove_rows=200)[0].grown[None]
+    is_leaf = trees.left == np.arange(len(trees.left))
+    assert np.add.reduceat(is_leaf, trees.roots).max() < 200 and len(np.unique(trees.values[is_leaf])) > 2400
+
+
+def test_forests_and_networks_do_not_depend_on_cores_or_partitions(ring, monkeypatch):
+    rows, x, _ = ring
+    outputs = []
+    for cores in (2, 8):
+        monkeypatch.setattr(type(rows.sparkSession.sparkContext), "defaultParallelism", cores)
+        dealt = rows.repartition(cores, "label", "id")
+        network = fit_networks(dealt, [Layout((4,))], schedule=Schedule(max_passes=3))[0]
+        outputs.append(np.hstack([fit_forest(dealt, trees=10).mean_values(x), network.margins(x)]))
+    assert_array_equal(*outputs)
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(ring, caplog):
+    rows, *_ = ring
+    assert fit_svc(rows, [Svm("linear", 1)])[0].converged and not caplog.text
+    assert not fit_svc(rows, [Svm("rbf", 100)], Effort(landmarks=32, max_passes=3))[0].converged
+    assert not fit_networks(rows, [Layout((4,))], schedule=Schedule(max_passes=2))[0].converged
+    assert caplog.text.count("had not converged") == 2
+
+
+def test_a_search_in_small_batches_equals_one_that_shares_all_passes(spark, monkeypatch):
+    vector = "struct(300000 AS size, array(int(id % 7), int(1000 * id + 7)) AS indices, array(1D, 2D) AS `values`)"
+    rows = spark.range(300).selectExpr("id", "int(id % 2) AS fold", "int(id % 7 < 3) AS label", f"{vector} AS features")
+    margins = []
+    for limit in (runtime.BATCH_BYTES, 3_000_000):
+        monkeypatch.setattr(runtime, "BATCH_BYTES", limit)
+        search = grid_search(rows, None, 2, fit_sparse_logistic, [1.0], ACCURACY)
+        margins.append(frame(search.out_of_fold("margin double", "margins"), "id").margin)
+    assert search.fold_scores.min() == 1
+    assert_allclose(*margins)
 
 
 def test_a_ring_needs_five_leaves_or_many_random_ones(ring):
@@ -137,7 +217,7 @@ def test_a_ring_needs_five_leaves_or_many_random_ones(ring):
     model = fit_pruned_trees(rows, [TreeLimits(3, 9), TreeLimits(9, 2), TreeLimits(5, 9)])[0]
     few_leaves, shallow, boxed = (model.predict(x) == labels[:, None]).mean(axis=0)
     assert max(few_leaves, shallow) < 0.8 and boxed > 0.88
-    assert np.mean(fit_extra_tree(rows, pool=256).mean_values(x).argmax(axis=1) == labels) > 0.9
+    assert np.mean(fit_extra_tree(rows).mean_values(x).argmax(axis=1) == labels) > 0.9
 
 
 def test_a_tree_on_a_whole_small_table_is_the_best_first_tree(spark):
