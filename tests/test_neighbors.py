@@ -5,11 +5,11 @@ from numpy.testing import assert_allclose, assert_array_equal
 from foldwise.embeddings.lle import lle
 from foldwise.embeddings.mds import mds
 from foldwise.embeddings.tsne import tsne
-from foldwise.neighbors import cells, exact
-from foldwise.neighbors.approximate import Quality, dense_neighbors, sparse_neighbors
+from foldwise.neighbors import cells, exact, nesting
+from foldwise.neighbors.approximate import Quality, cheapest_postings, dense_neighbors, sparse_neighbors
 from foldwise.neighbors.predictions import votes
 from tests import brute_force
-from tests.support import examples, frame
+from tests.support import examples, frame, physical_plan
 
 EXACTLY = Quality(recall=1, audited_queries=1000)
 
@@ -44,7 +44,9 @@ def test_exact_search_serves_queries_far_from_all_rows(spark):
     )
 
 
-def test_dense_search_widens_until_it_meets_its_recall(spark):
+def test_dense_search_widens_through_nested_cells_until_it_meets_its_recall(spark, monkeypatch):
+    monkeypatch.setattr(nesting, "CELL_ROWS", 30)
+    monkeypatch.setattr(nesting, "FAN_OUT", 4)
     x = np.random.default_rng(2).normal(size=(600, 30))
     x[:200] = x[0]
     found = dense_neighbors(examples(spark, x, np.zeros(600)), 4, quality=EXACTLY, probes=4)
@@ -55,6 +57,25 @@ def test_dense_search_widens_until_it_meets_its_recall(spark):
     )
 
 
+def test_a_query_meets_about_as_many_rows_in_a_tenfold_table(spark, monkeypatch):
+    monkeypatch.setattr(nesting, "CELL_ROWS", 40)
+    monkeypatch.setattr(nesting, "FAN_OUT", 32)
+    met = []
+    for size in (1000, 10_000):
+        points = cells.as_points(examples(spark, np.random.default_rng(7).random((size, 10)), np.zeros(size)))
+        nested = nesting.Nesting.of(points, size, k=5, seed=0)
+        visits = nesting.per_cell(nested.route(points.where("id < 200"), 6))
+        met.append(visits.join(nested.placed, "cell").count() / 200)
+    assert len(nested.deeper) == 1 and met[1] < 1.3 * met[0] < 500
+
+
+def test_a_term_in_half_the_rows_is_ranked_in_parts(spark):
+    postings = spark.range(60_000).selectExpr("id", "0 AS trial", "IF(id % 2 = 0, 0, id) AS cell", "-id AS cost")
+    leading = cheapest_postings(postings, 2048, 60_000)
+    assert frame(leading.where("cell = 0"), "id").id.tolist() == list(range(60_000 - 4096, 60_000, 2))
+    assert "salt" in physical_plan(leading).rpartition("Exchange")[2].splitlines()[0]
+
+
 def test_sparse_search_widens_and_finds_rows_that_share_nothing(spark, many_partitions):
     x = np.random.default_rng(3).poisson(1.5 / np.arange(1, 41), (300, 40)).astype(float)
     x[:3], x[200:] = 0, x[200]
