@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import hashlib
+import posixpath
 import re
 
 from pyspark.sql import SparkSession
@@ -15,6 +17,11 @@ def glob_escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def beside(path: str, name: str) -> str:
+    """The path with this name in the same folder."""
+    return posixpath.join(posixpath.dirname(path.rstrip("/")), name)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -31,6 +38,14 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A name for the present state of a file or folder, from its location, size and time of change."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    state = status.getPath().toString(), status.getModificationTime(), total_bytes(spark, path)
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:32]
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under a folder that match a glob pattern."""
     system, location = _locate(spark, f"{glob_escape(folder)}/{pattern}")

@@ -3,12 +3,34 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from foldwise.plans.houses import jobs, linear, nonlinear, preparation, streams, table
+from foldwise.models.forests import fit_forests
+from foldwise.plans.houses import jobs, linear, nonlinear, preparation, streams, table, winners
 from foldwise.sources.models import load_model
-from tests import brute_force
+from tests import brute_force, made_up_tables
 from tests.brute_force import rmse
 from tests.support import assert_proportional, exported, frame, run_statement, source, stored
 
+# The encoding of a house, stated here a second time.
+CODES = (20, 30, 40, 45, 50, 60, 70, 75, 80, 85, 90, 120, 150, 160, 180, 190)
+GRADED = "bsmt_cond bsmt_qual exter_cond exter_qual fireplace_qu garage_cond garage_qual kitchen_qual pool_qc".split()
+ORDERED = dict.fromkeys(GRADED, "NA Po Fa TA Gd Ex") | {
+    "alley": "NA Grvl Pave",
+    "lot_shape": "IR3 IR2 IR1 Reg",
+    "lot_config": "Inside Corner CulDSac FR2 FR3",
+    "bldg_type": "1Fam 2fmCon Duplex TwnhsE Twnhs",
+    "roof_style": "Flat Gable Gambrel Hip Mansard Shed",
+    "foundation": "BrkTil CBlock PConc Slab Stone Wood",
+}
+REQUIRED = "lot_shape lot_config bldg_type roof_style foundation exter_qual exter_cond".split()
+UNORDERED = """
+    land_contour neighborhood condition1 house_style mas_vnr_type kitchen_qual functional sale_type ms_zoning
+    bsmt_exposure garage_type garage_finish fence sale_condition
+""".split()
+FILLED_BY_MODE = "kitchen_qual functional sale_type ms_zoning bsmt_exposure bsmt_qual bsmt_cond".split()
+NO_FEATURES = """
+    id sale_price ms_sub_class three_ssn_porch bsmt_fin_sf2 bsmt_half_bath misc_val yr_sold mo_sold year_remod_add
+""".split()
+
 
 def valid_rows(data_dir, name):
     faults = run_statement(data_dir, "houses", "validation").to_pandas()
@@ -42,15 +64,16 @@ def train(spark, data_dir):
 
 
 def encode(houses: pd.DataFrame, learn: np.ndarray) -> pd.DataFrame:
-    text = houses[table.TEXTS].mask(houses[table.TEXTS].isin(["", "NA"])).astype("string")
+    text = houses[list({*ORDERED, *UNORDERED})].astype("string").replace(["", "NA"], pd.NA)
     for name in text:
-        text[name] = text[name].fillna(table.FILLS.get(name, "NA") or text[name][learn].mode()[0])
-    numbers = houses[table.NUMBERS].drop(columns=table.UNUSED_NUMBERS)
+        constant = "None" if name == "mas_vnr_type" else "NA"
+        text[name] = text[name].fillna(text[name][learn].mode()[0] if name in FILLED_BY_MODE else constant)
+    numbers = houses.select_dtypes("number").drop(columns=NO_FEATURES)
     numbers["sold_months"] = (houses.yr_sold - 2006) * 12 + houses.mo_sold - 1
     numbers["remodeled_ago"] = houses.year_remod_add[learn].max() - houses.year_remod_add
-    codes = pd.DataFrame({name: text[name].map(levels.index) for name, levels in table.LEVELS.items()})
-    indicators = {f"ms_sub_class={code}": houses.ms_sub_class == code for code in table.DWELLING_CODES}
-    indicators |= {f"{name}={value}": text[name] == value for name in table.NOMINAL for value in set(text[name][learn])}
+    codes = pd.DataFrame({name: text[name].map(levels.split().index) for name, levels in ORDERED.items()})
+    indicators = {f"ms_sub_class={code}": houses.ms_sub_class == code for code in CODES}
+    indicators |= {f"{name}={value}": text[name] == value for name in UNORDERED for value in set(text[name][learn])}
     unscaled = ["exter_qual", "exter_cond"]
     scaled = brute_force.standardized(numbers.join(codes.drop(columns=unscaled)), learn)
     return pd.concat([scaled, codes[unscaled], pd.DataFrame(indicators)], axis=1).astype(float)
@@ -61,6 +84,37 @@ def ridge_prices(x, prices, learn, alpha=1.0, intercept=True):
     return x @ weights + offset
 
 
+def test_each_rule_of_validation_on_a_house_of_its_own(spark, tmp_path):
+    sound = {"ms_sub_class": 190, "mo_sold": 12, "yr_sold": 1900, "sale_price": -1.0}
+    sound |= {name: levels.split()[-1] for name, levels in ORDERED.items()}
+    cases = [
+        *(("ms_sub_class", *case) for case in [(None, "missing"), (25, "unknown"), (20, None)]),
+        *(("mo_sold", *case) for case in [(None, "missing"), (0, "unknown"), (13, "unknown"), (1, None)]),
+        *(("sale_price", *case) for case in [(None, "missing"), (np.nan, "missing"), (-np.inf, "unknown")]),
+        ("yr_sold", None, "missing"),
+        ("neighborhood", "anything", None),
+        *((name, gap, "missing" if name in REQUIRED else None) for name in ORDERED for gap in (None, "", "NA")),
+        *((name, spoil(sound[name]), "unknown") for name in ORDERED for spoil in (str.lower, "{} ".format)),
+    ]
+    houses = [sound | {"id": at, name: value} for at, (name, value, _) in enumerate(cases)]
+    for declared in (table.HOUSES, table.NEW_HOUSES):
+        made_up_tables.write(tmp_path, declared, houses)
+    assert sorted(map(tuple, preparation.validation(spark, str(tmp_path)).collect())) == [
+        (is_new, at, name, reason)
+        for is_new in (False, True)
+        for at, (name, _, reason) in enumerate(cases)
+        if reason and not (is_new and name == "sale_price")
+    ]
+
+
+def test_rows_keep_their_values_through_csv_without_a_schema(spark, data_dir):
+    houses, typed = source(data_dir, "houses"), frame(preparation.csv_typed_rows(spark, data_dir), "id")
+    for name, values in houses.items():
+        present = values.notna() & ~values.isin(["", "NA"])
+        assert_array_equal(typed[name].notna(), present)
+        assert_array_equal(typed[name][present], values[present])
+
+
 def test_approximate_quartiles_keep_their_rank_error(spark, data_dir):
     houses = source(data_dir, "houses").select_dtypes("number").drop(columns="id")
     result = frame(preparation.approx_quartiles(spark, data_dir), "column_name", "p")
@@ -230,3 +284,48 @@ def test_search_returns_the_best_candidates_out_of_fold_prices(
     encoded = load_model(spark, f"{tmp_path}/features").transform(table.load_valid(spark, data_dir))
     x = np.stack(frame(encoded.select("id", "features"), "id").features)
     assert rmse(prices, load_model(spark, f"{tmp_path}/model").predict(x)[:, 0]) <= 0.55 * prices.std()
+
+
+@pytest.fixture
+def small_grids(monkeypatch):
+    """Fewer candidates, for tests of what is built on the searches."""
+    monkeypatch.setattr(nonlinear, "FOREST_CANDIDATES", [nonlinear.FOREST_CANDIDATES[at] for at in (0, 20, 21)])
+    monkeypatch.setattr(nonlinear, "SVR_CANDIDATES", nonlinear.SVR_CANDIDATES[-3:])
+
+
+def test_train_errors_show_which_families_overfit(spark, data_dir, prices, trials, small_grids):
+    result = frame(nonlinear.search_train_scores(spark, data_dir), "family", "candidate").set_index("candidate")
+    errors = []
+    for x, learn in trials:
+        neighbors, _ = brute_force.nearest(brute_force.pairwise(x[learn], x[learn]), 9)
+        errors.append([rmse(prices[learn], prices[learn][neighbors[:, :k]].mean(axis=1)) for k in range(1, 10)])
+    assert_allclose(result.train_rmse[result.family == "knn"], np.mean(errors, axis=0), rtol=0.03, atol=1)
+    ratios = result.train_rmse / result.test_rmse
+    assert 0.25 < ratios["30/27"] < 0.5 and 0.8 < ratios["110/rbf"] < 1.1
+    assert list(result.index[result.is_best]) == list(result.groupby("family").test_rmse.idxmin())
+
+
+def test_every_familys_saved_winner_prices_new_houses(spark, data_dir, sales, prices, tmp_path, small_grids):
+    result = frame(winners.winner_export_job(spark, data_dir, str(tmp_path)), "family", "id")
+    new, settings = valid_rows(data_dir, "houses_new"), result.groupby("family").setting.first()
+    assert_array_equal(result.id, np.tile(source(data_dir, "houses_new").id, 6))
+    assert_array_equal(result.is_valid, result.id.isin(new.id))
+    priced = result[result.is_valid].pivot(index="id", columns="family", values="prediction")
+    learn = np.arange(len(sales) + len(new)) < len(sales)
+    x = encode(pd.concat([sales, new], ignore_index=True), learn).to_numpy()
+    assert_allclose(priced.ridge, ridge_prices(x, prices, learn[learn], settings.ridge)[~learn], rtol=1e-8)
+    neighbors, _ = brute_force.nearest(brute_force.pairwise(x[~learn], x[learn]), int(settings.knn))
+    assert rmse(priced.knn, prices[neighbors].mean(axis=1)) < 0.05 * prices.std() and np.isnan(settings.mlp)
+    for family in winners.FAMILIES:
+        assert rmse(priced[family], priced.ridge) < 0.5 * prices.std()
+        assert_allclose(exported(tmp_path / "prices" / family), priced[family].reset_index())
+
+    unsaved = table.encoder().fit(table.load_valid(spark, data_dir))
+    forest = next(c for c in nonlinear.FOREST_CANDIDATES if str(c) in best_candidates(tmp_path / "models/forest"))
+    model = fit_forests(unsaved.transform(table.load_valid(spark, data_dir)), [forest], regression=True)[0]
+    encoded = frame(unsaved.transform(table.valid(table.NEW_HOUSES.load(spark, data_dir))), "id")
+    assert_allclose(priced.forest, model.predict(np.stack(encoded.features))[:, 0])
+
+
+def best_candidates(folder):
+    return set(stored(folder, "scores").query("is_best").candidate)
