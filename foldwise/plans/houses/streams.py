@@ -37,7 +37,11 @@ def track_monthly_error(
 
 
 def stream_monthly_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit a model on the sales of a data folder, then track its error over those sales as a stream."""
+    """Fit a model on the sales of a data folder, then track its error over those sales as a stream.
+
+    A run that resumes keeps the model of the first, so that all months are measured with the same one.
+    """
     outputs = Outputs.at(spark, output, "house-monthly-error")
-    train_model(spark, HOUSES.path(data_dir), outputs.folder)
+    if not outputs.is_complete("model"):
+        train_model(spark, HOUSES.path(data_dir), outputs.folder)
     return track_monthly_error(spark, outputs.path("model"), HOUSES.path(data_dir), outputs.folder)

@@ -8,7 +8,7 @@ from foldwise.plans.tweets import table
 from foldwise.plans.tweets.logistic import TokenWeights
 from foldwise.plans.tweets.table import NEW_TWEETS, TWEETS
 from foldwise.sources.outputs import Outputs
-from foldwise.streaming.upserts import KeyedTable, await_all, read_stream
+from foldwise.streaming.upserts import KeyedTable, await_all, read_stream, state_on_disk
 
 
 def train_model(spark: SparkSession, labelled: str, output: str) -> None:
@@ -33,20 +33,25 @@ def score_arrivals(
 def count_arrivals(spark: SparkSession, arriving: str, output: str, keep_running: bool = False) -> DataFrame:
     """Keep the term frequencies of labelled posts up to date as Parquet files of posts arrive.
 
-    A post may be delivered again at any time, so the state store remembers every id. Large streams should
-    therefore run on Spark's RocksDB state store, as the command line does.
+    A post may be delivered again at any time, so the state remembers every id and is kept on disk.
     """
     posts = read_stream(spark, arriving, TWEETS.schema).where(table.IS_LABELLED).select("id", "text")
     frequencies = token_frequencies(posts.dropDuplicates(["id"]).select(terms("text").alias("terms")), "terms")
     stored = KeyedTable(spark, f"{output}/vocabulary", "term string, n_tweets bigint, n_occurrences bigint", ["term"])
-    await_all([stored.follow(frequencies.toDF("term", "n_tweets", "n_occurrences"), keep_running)])
+    with state_on_disk(spark):
+        query = stored.follow(frequencies.toDF("term", "n_tweets", "n_occurrences"), keep_running)
+    await_all([query])
     return stored.read()
 
 
 def stream_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """`train_model` on the labelled posts of a data folder, then `score_arrivals` on its new ones."""
+    """`train_model` on the labelled posts of a data folder, then `score_arrivals` on its new ones.
+
+    A run that resumes keeps the model of the first, so that all posts are scored with the same one.
+    """
     outputs = Outputs.at(spark, output, "tweet-scoring")
-    train_model(spark, TWEETS.path(data_dir), outputs.folder)
+    if not outputs.is_complete("model/intercept"):
+        train_model(spark, TWEETS.path(data_dir), outputs.folder)
     return score_arrivals(spark, outputs.path("model"), NEW_TWEETS.path(data_dir), outputs.folder)
 
 

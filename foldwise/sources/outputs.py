@@ -35,6 +35,9 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def is_complete(self, name: str) -> bool:
+        return files.exists(self.spark, self.path(f"{name}/_SUCCESS"))
+
     def claim(self, name: str) -> str:
         """The path of a result that is about to be written, once it is certain that nothing foreign lies there."""
         receipt = self.path(f"_{name}.foldwise")

@@ -1,6 +1,7 @@
 """A stored table that a stream keeps up to date by key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,21 @@ from foldwise.sources.outputs import Outputs
 
 # A backlog is worked off in batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH = 5000
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start in this `with` block keep their state in RocksDB, unless the session names a store."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)
 
 
 def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from foldwise.operators import metrics
 from foldwise.plans.houses import jobs as house_jobs
 from foldwise.plans.houses import table as house_table
-from foldwise.plans.houses.streams import track_monthly_error
+from foldwise.plans.houses.streams import stream_monthly_error, track_monthly_error
 from foldwise.plans.tweets.logistic import TokenWeights
-from foldwise.plans.tweets.streams import count_arrivals, score_arrivals
+from foldwise.plans.tweets.streams import count_arrivals, score_arrivals, stream_scoring
 from foldwise.plans.tweets.table import NEW_TWEETS, TWEETS
-from foldwise.streaming.upserts import KeyedTable
+from foldwise.streaming.upserts import ROCKSDB, KeyedTable
 from tests import made_up_tables
 from tests.support import frame
 
@@ -65,6 +65,7 @@ def test_vocabulary_counts_every_post_once_across_redeliveries_and_a_crash(spark
     with stop_after_the_next_write(monkeypatch):
         counts()
     assert counts() == [("fire", 2, 4), ("storm", 1, 1)]
+    assert ROCKSDB in (tmp_path / "out/vocabulary/progress/offsets/0").read_text()
 
 
 def test_scoring_keeps_one_prediction_per_post(spark, tmp_path):
@@ -91,3 +92,21 @@ def test_late_sales_update_their_own_month(spark, tmp_path):
     expected = scored.groupBy("yr_sold", "mo_sold").agg(F.count("*"), metrics.rmse("sale_price"))
     assert_allclose(frame(monthly, "yr_sold", "mo_sold"), frame(expected, "yr_sold", "mo_sold"))
     assert spark.read.parquet(f"{tmp_path}/out/quarantine/rows").count() == arrived.count() - scored.count()
+
+
+@pytest.mark.parametrize(
+    "query, table, make_rows",
+    [
+        (stream_monthly_error, house_table.HOUSES, made_up_tables.houses),
+        (stream_scoring, TWEETS, made_up_tables.tweets),
+    ],
+)
+def test_a_resumed_stream_keeps_its_first_model(spark, tmp_path, query, table, make_rows):
+    made_up_tables.write(tmp_path, NEW_TWEETS, [{"id": 1, "text": "storm"}])
+    saved = []
+    for delivery in range(2):
+        rows = make_rows(np.random.default_rng(delivery), 60)
+        made_up_tables.write(table.path(tmp_path), table, rows, f"part{delivery}")
+        query(spark, str(tmp_path), f"{tmp_path}/out")
+        saved.append(sorted((tmp_path / "out/model").rglob("*.parquet")))
+    assert saved[0] and saved[0] == saved[1]
