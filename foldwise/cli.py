@@ -9,21 +9,29 @@ from pyspark.sql import SparkSession
 
 from foldwise.plans.digits import jobs as digits
 from foldwise.plans.faces import anomalies, clustering
+from foldwise.plans.faces.table import SIDE
 from foldwise.plans.flowers import boundary
 from foldwise.plans.houses import jobs as houses
 from foldwise.plans.houses import streams as house_streams
+from foldwise.plans.houses import winners as house_winners
 from foldwise.plans.passengers import preparation, survival
 from foldwise.plans.points import classifiers
 from foldwise.plans.students import jobs as students
 from foldwise.plans.tweets import jobs as tweets
+from foldwise.plans.tweets import pairs
 from foldwise.plans.tweets import streams as tweet_streams
+from foldwise.plans.tweets import winners as tweet_winners
 
 JOBS = {
     "house-prices": houses.predict_prices,
     "house-train": houses.train_model,
+    "house-tune": house_winners.train_winners,
     "house-score": houses.score_houses,
     "house-monitor": house_streams.track_monthly_error,
     "tweet-classify": tweets.classify_posts,
+    "tweet-pairs": pairs.classify_by_pairs,
+    "tweet-tune": tweet_winners.train_winners,
+    "tweet-label": tweet_winners.label_posts,
     "tweet-train": tweet_streams.train_model,
     "tweet-score": tweet_streams.score_arrivals,
     "tweet-count": tweet_streams.count_arrivals,
@@ -47,16 +55,13 @@ OPTIONS = {
     "labelled": {"required": True, "help": "the rows to learn from, as Parquet or headed CSV"},
     "new": {"required": True, "help": "the rows to score, as Parquet or headed CSV"},
     "arriving": {"required": True, "help": "the folder in which Parquet files arrive"},
-    "model": {"required": True, "help": "the `model` folder that a training job wrote"},
+    "model": {"required": True, "help": "the `model` folder that a search or a training job wrote"},
     "output": {"required": True, "help": "the folder to write to; a rerun replaces this job's results in it"},
     "store": {"help": "the folder of the typed image copy, to share it between jobs"},
+    "side": {"type": int, "default": SIDE, "help": "how many pixels wide and high a portrait is"},
     "keep_running": {"action": "store_true", "help": "wait for more files instead of stopping once caught up"},
 }
 
-# Streaming state lives on disk, because a vocabulary and the ids seen so far can outgrow the heap.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="foldwise", description="Machine-learning jobs on Spark.")
@@ -78,6 +83,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("foldwise").getOrCreate()
-    if spark.conf.get(STATE_STORE_SETTING, None) is None:
-        spark.conf.set(STATE_STORE_SETTING, STATE_STORE)
     options.pop("job")(spark, **options)

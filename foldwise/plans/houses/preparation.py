@@ -17,8 +17,12 @@ from foldwise.sources.tables import both_tables
 
 def csv_schema_inference(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the sales as headed CSV, then infer each column's kind and gaps from those files alone."""
-    folder = Outputs.at(spark, output, "house-csv").export(spread(HOUSES.load(spark, data_dir)), missing="NA")
-    return csv.infer_kinds(csv.read_fields(spark, folder))
+    return csv.infer_kinds(csv.read_fields(spark, _exported(spark, data_dir, output)))
+
+
+def csv_typed_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the sales as headed CSV and read them back, typed from those files alone, with gaps as null."""
+    return csv.read_inferred(spark, _exported(spark, data_dir, output))
 
 
 def validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +105,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = encoded.selectExpr("id", "posexplode_outer(features) AS (position, value)")
     named = cells.selectExpr("id", f"{sql.constant(fitted.names(), 'ARRAY<STRING>')}[position] AS feature", "value")
     return named.where("value != 0 OR NOT contains(feature, '=')")
+
+
+def _exported(spark: SparkSession, data_dir: str, output: str | None) -> str:
+    return Outputs.at(spark, output, "house-csv").export(spread(HOUSES.load(spark, data_dir)), missing="NA")

@@ -32,6 +32,7 @@ HOUSES = Table(
     | dict.fromkeys(TEXTS, "string")
     | {"sale_price": "double"},
     aliases={"1stFlrSF": "first_flr_sf", "2ndFlrSF": "second_flr_sf", "3SsnPorch": "three_ssn_porch"},
+    multiline=False,
 )
 NEW_HOUSES = HOUSES.unlabelled("sale_price")
 

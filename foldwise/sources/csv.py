@@ -22,7 +22,14 @@ DIALECT = {
 MISSING_FIELDS = ("", "NA", "NaN")
 INTEGER = sql.whole_text("[+-]?[0-9]+")
 NUMBER = sql.whole_text(r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity))")
-KINDS = {"integer": "bigint", "double": "double", "string": "string"}
+# From narrow to wide: a column's kind, the type that holds it, and the test that a field must pass.
+LADDER = (
+    ("integer", "bigint", f"field RLIKE {sql.literal(INTEGER)} AND try_cast(field AS bigint) IS NOT NULL"),
+    ("integer", "decimal(38, 0)", f"field RLIKE {sql.literal(sql.whole_text('[+-]?[0-9]{1,38}'))}"),
+    ("integer", "double", f"field RLIKE {sql.literal(INTEGER)}"),
+    ("double", "double", f"field RLIKE {sql.literal(NUMBER)}"),
+    ("string", "string", "true"),
+)
 
 
 def write_csv(rows: DataFrame, path: str, missing: str = "", mode: str = "errorifexists") -> None:
@@ -30,12 +37,12 @@ def write_csv(rows: DataFrame, path: str, missing: str = "", mode: str = "errori
     rows.write.mode(mode).options(**DIALECT, nullValue=missing).csv(path)
 
 
-def read_fields(spark: SparkSession, path: str) -> DataFrame:
+def read_fields(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The fields of a headed CSV file, or of a folder of them, as text. Empty fields are null.
 
-    Fields may span lines, so a file is read by one task: large inputs should come as many files.
+    With `multiline`, fields may span lines, so each file is read by one task. Without, a large file is split.
     """
-    options = {**DIALECT, "multiLine": True, "enforceSchema": False}
+    options = {**DIALECT, "multiLine": multiline, "enforceSchema": False}
     fields = spark.read.options(**options).csv(path)
     if fields.columns and fields.columns[-1].endswith("\r"):
         del options["lineSep"]
@@ -45,28 +52,30 @@ def read_fields(spark: SparkSession, path: str) -> DataFrame:
 
 def infer_kinds(fields: DataFrame) -> DataFrame:
     """Each text column's narrowest kind, judged on all its fields, and how many are present and missing."""
-    missing = f"field IS NULL OR array_contains({sql.literal(MISSING_FIELDS)}, field)"
-    width = f"""CASE WHEN {missing} THEN NULL WHEN field RLIKE {sql.literal(INTEGER)} THEN 0
-                     WHEN field RLIKE {sql.literal(NUMBER)} THEN 1 ELSE 2 END"""
-    tallies = (
-        fields.selectExpr(f"posexplode({sql.array(map(sql.quoted, fields.columns))}) AS (position, field)")
-        .selectExpr("position", f"{width} AS width")
-        .groupBy("position")
-        .agg(F.expr("coalesce(max(width), 2)"), F.count("width"), F.expr("count_if(width IS NULL)"))
-    )
-    found = {position: (list(KINDS)[widest], *counts) for position, widest, *counts in tallies.collect()}
     return small_table(
         fields.sparkSession,
-        [(name, at + 1, *found.get(at, ("string", 0, 0))) for at, name in enumerate(fields.columns)],
+        [(name, at, LADDER[rung][0], *counts) for at, (name, rung, *counts) in enumerate(_tallies(fields), 1)],
         "column_name string, ordinal int, kind string, n_present bigint, n_missing bigint",
     )
 
 
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed CSV files that come without a schema."""
-    fields = read_fields(spark, path)
-    casts = [
-        f"CAST({sql.quoted(column.column_name)} AS {KINDS[column.kind]}) AS {sql.quoted(column.column_name)}"
-        for column in infer_kinds(fields).collect()
-    ]
+def read_inferred(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Read headed CSV files that come without a schema. Integers beyond 64 bits get a wider type."""
+    fields = read_fields(spark, path, multiline)
+    types = {sql.quoted(name): LADDER[rung][1] for name, rung, *_ in _tallies(fields)}
+    casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
     return fields.replace(list(MISSING_FIELDS), None).selectExpr(*casts)
+
+
+def _tallies(fields: DataFrame) -> list[tuple[str, int, int, int]]:
+    """Each column's name, the highest rung of the ladder that it needs, and its present and missing fields."""
+    missing, top = f"field IS NULL OR array_contains({sql.literal(MISSING_FIELDS)}, field)", len(LADDER) - 1
+    tests = " ".join(f"WHEN {test} THEN {rung}" for rung, (*_, test) in enumerate(LADDER))
+    tallies = (
+        fields.selectExpr(f"posexplode({sql.array(map(sql.quoted, fields.columns))}) AS (position, field)")
+        .selectExpr("position", f"CASE WHEN {missing} THEN NULL {tests} END AS rung")
+        .groupBy("position")
+        .agg(F.expr(f"coalesce(max(rung), {top})"), F.count("rung"), F.expr("count_if(rung IS NULL)"))
+    )
+    found = {position: tally for position, *tally in tallies.collect()}
+    return [(name, *found.get(at, (top, 0, 0))) for at, name in enumerate(fields.columns)]

@@ -17,13 +17,15 @@ class Table:
 
     Stored columns are matched by name, ignoring case and underscores, so a CSV header `SalePrice` serves
     `sale_price`; `aliases` lists headers that differ further. In CSV files `NA` means missing, unless
-    the table is `raw` and wants its fields as they stand.
+    the table is `raw` and wants its fields as they stand. Unless its text may be `multiline`, a large CSV
+    file is read by many tasks.
     """
 
     name: str
     columns: Mapping[str, str]
     aliases: Mapping[str, str] = field(default_factory=dict)
     raw: bool = False
+    multiline: bool = True
 
     @property
     def schema(self) -> str:
@@ -44,7 +46,7 @@ class Table:
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the declared columns from a file or folder. A value that does not fit its type is an error."""
         from_csv = _holds_csv(spark, path)
-        stored = csv.read_fields(spark, path) if from_csv else spark.read.parquet(path)
+        stored = csv.read_fields(spark, path, self.multiline) if from_csv else spark.read.parquet(path)
         if stored.dtypes == list(self.columns.items()) and not from_csv:
             return stored
         found = {_plain(self.aliases.get(name, name)): sql.quoted(name) for name in stored.columns}
