@@ -7,7 +7,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from foldwise.plans.passengers import preparation, survival
 from foldwise.plans.passengers.table import NEW_PASSENGERS, PASSENGERS
-from tests import brute_force
+from tests import brute_force, made_up_tables
 from tests.support import exported, frame, run_statement, stored
 
 
@@ -92,3 +92,33 @@ def test_survival_job_learns_on_train_and_exports_only_new_passengers(spark, dat
     export, new = exported(tmp_path), result[result.is_new]
     assert list(export.columns) == ["PassengerId", "Survived"]
     assert (len(export), export.Survived.sum()) == (len(new), new.prediction.sum())
+
+
+def test_each_parsing_rule_on_a_record_of_its_own(spark, tmp_path):
+    raw = dict(survived="0", pclass="3", sex="male", age="2.5", sib_sp="1", parch="2", fare="7", embarked="S")
+    typed = dict(survived=0, pclass=3, sex=-1, age=2.5, sib_sp=1, parch=2, fare=7.0, embarked=3, bad_column=None)
+    readable = {
+        "survived": {"-0": 0, "2": 1},
+        "pclass": {" +040 ": 40, "-999999999": -999_999_999},
+        "sex": {"Male": 1, None: 1},
+        "age": {"": 40, None: 40, " -1.50": -1.5},
+        "fare": {"": 15, None: 15},
+        "embarked": {"C": 1, "Q": 2, "": 2, None: 2},
+    }
+    unreadable = {
+        "survived": [None, "", "yes"],
+        "pclass": ["3rd", "1.0", "1234567890", "\t3", "3\n", "\u0663"],
+        "age": [" ", "1.", ".5", "1e3", "nan"],
+        "sib_sp": [None],
+        "parch": ["+"],
+        "fare": ["7,25"],
+        "embarked": ["s", "S "],
+    }
+    cases = [({name: text}, typed | {name: value}) for name, own in readable.items() for text, value in own.items()]
+    faults = [({name: text}, name) for name, own in unreadable.items() for text in own]
+    faults.append(({"fare": "x", "age": "x", "embarked": "x"}, "age"))
+    cases += [(change, dict.fromkeys(typed) | {"bad_column": name}) for change, name in faults]
+    keys = [{"passenger_id": f"{at:03}"} for at in range(len(cases))]
+    made_up_tables.write(tmp_path, PASSENGERS, [raw | key | change for key, (change, _) in zip(keys, cases)] * 2)
+    result = preparation.typed_ingest(spark, str(tmp_path)).toArrow().sort_by("passenger_id").to_pylist()
+    assert result == [key | expected for key, (_, expected) in zip(keys, cases)]
