@@ -165,7 +165,7 @@ def _verdicts(docs: DataFrame, labels: DataFrame, guarantee: Guarantee) -> DataF
 
 def _with_failed_rule(measured: DataFrame, cutoffs: DataFrame, guarantee: Guarantee) -> DataFrame:
     """Meet each document with every set of cutoffs of its stratum; `MAX_STRATA` and the ladder bound their number."""
-    sets = F.broadcast(checkpoint(cutoffs.selectExpr("stratum AS applies_to", "price", "cutoffs")))
+    sets = F.broadcast(cutoffs.selectExpr("stratum AS applies_to", "price", "cutoffs"))
     failures = [F.when(F.expr(f"steps[{at}] > cutoffs[{at}]"), name) for at, name in enumerate(guarantee.signals)]
     met = measured.join(sets, F.expr("stratum <=> applies_to"), "left")
     return met.withColumn("failed_rule", F.coalesce(*failures))
@@ -194,31 +194,41 @@ def _calibrate(measured: DataFrame, labels: DataFrame, guarantee: Guarantee) ->
     rungs = Window.partitionBy("stratum")
     passed = F.max("p_value").over(rungs.orderBy(F.desc("price"))) <= guarantee.failure / (len(large) + 1)
     certified = tested.withColumn("passed", passed).where("passed").withColumn("least", F.min("price").over(rungs))
-    return stratum, certified.where("price = least").drop("passed", "least")
+    return stratum, checkpoint(certified.where("price = least").drop("passed", "least"))
 
 
 def _propose(labelled: DataFrame, guarantee: Guarantee) -> DataFrame:
-    """For each stratum and price, the most gainful cutoff of every signal, midway between two observed values.
+    """For each stratum and price, `cutoffs` that are chosen one after another for as long as any gains.
 
-    Every cutoff is charged for one good document more than it was seen to cost, so chance finds earn nothing.
+    A cutoff earns nothing for documents that an earlier one rejects, so no good document is lost to a redundant rule.
     """
+    prices = F.explode(F.lit([float(price) for price in guarantee.prices])).alias("price")
+    none = F.array_repeat(F.lit(None).cast("double"), len(guarantee.signals)).alias("cutoffs")
+    ladder = checkpoint(labelled.select("stratum").distinct().select("stratum", prices, none))
+    for _ in guarantee.signals:
+        ladder = checkpoint(_tighten(_with_failed_rule(labelled, ladder, guarantee).where("failed_rule IS NULL")))
+        if not ladder.where("added IS NOT NULL").count():
+            break
+    return ladder
+
+
+def _tighten(kept: DataFrame) -> DataFrame:
+    """Give each set of cutoffs the most gainful further one, if any, midway between two observed values.
+
+    Every cutoff is charged for one good document more than it was seen to cost, so chance finds earn nothing. Of
+    equally gainful ones, that in the widest gap is the safest.
+    """
+    rung = ("stratum", "price", "cutoffs")
     histogram = (
-        labelled.select("stratum", "is_good", F.posexplode("steps").alias("signal", "step"))
-        .groupBy("stratum", "signal", "step")
-        .agg(F.count_if("is_good").alias("good"), F.count_if(~F.col("is_good")).alias("bad"))
+        kept.select(*rung, "is_good", F.posexplode("steps").alias("signal", "step"))
+        .groupBy(*rung, "signal", "step")
+        .agg(F.sum(F.when(F.col("is_good"), -F.col("price")).otherwise(1)).alias("worth"))
     )
-    downwards = Window.partitionBy("stratum", "signal").orderBy(F.desc("step"))
-    above = downwards.rowsBetween(Window.unboundedPreceding, -1)
-    cuts = histogram.withColumns(
-        {
-            "cutoff": (F.col("step") + F.lag("step").over(downwards)) / 2,
-            "lost": F.sum("good").over(above),
-            "caught": F.sum("bad").over(above),
-        }
-    ).withColumn("price", F.explode(F.lit([float(price) for price in guarantee.prices])))
-    gain = F.col("caught") - F.col("price") * (F.col("lost") + 1)
-    best = cuts.groupBy("stratum", "price", "signal").agg(
-        F.max(F.when(gain > 0, F.struct(gain, "cutoff")))["cutoff"].alias("cutoff")
+    downwards = Window.partitionBy("stratum", "price", "signal").orderBy(F.desc("step"))
+    gain = F.sum("worth").over(downwards.rowsBetween(Window.unboundedPreceding, -1)) - F.col("price")
+    cuts = histogram.withColumns({"gain": gain, "gap": F.lag("step").over(downwards) - F.col("step")})
+    best = cuts.groupBy(*rung).agg(
+        F.expr("max(IF(gain > 0, struct(gain, gap, step + gap / 2 AS cutoff, signal), NULL)) AS added")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("signal", "cutoff")))
-    return best.groupBy("stratum", "price").agg(in_order["cutoff"].alias("cutoffs"))
+    tightened = F.expr("transform(cutoffs, (earlier, at) -> IF(at = added.signal, added.cutoff, earlier))")
+    return best.withColumn("cutoffs", tightened)
