@@ -4,14 +4,16 @@ Every stage takes `(spark, docs, sf_dir)` and works on all that the one before i
 the columns that they were given, whatever their names, and an empty table passes through each as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.mixing import mix_sources
 from foldwise.llm.near_duplicates import drop_near_duplicates
-from foldwise.llm.packing import pack_sequences
+from foldwise.llm.packing import list_pieces, pack_sequences
 from foldwise.llm.quality import drop_low_quality
-from foldwise.llm.queries import piece_digests, read_documents, read_labels, word_encoder
+from foldwise.llm.queries import read_documents, read_labels, word_encoder
 from foldwise.llm.repeated_lines import drop_repeated_lines
 from foldwise.runtime import scratch_folder
 
@@ -37,8 +39,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, copies and empty texts included, into sequences of 4,096 tokens and list the pieces."""
-    return piece_digests(pack_sequences(docs, word_encoder()))
+    """Pack every row, copies and empty texts included, into sequences of 4,096 tokens; list each piece with its ids."""
+    return list_pieces(pack_sequences(docs, word_encoder()))
 
 
 STAGES = [
@@ -63,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         path = f"{folder}/{name}"
         result.write.parquet(path)
     return spark.read.parquet(path)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder, which gets one subfolder per stage")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), options.data_dir, options.output)

@@ -155,7 +155,7 @@ def _has_letter(texts: pa.Array) -> pa.Array:
 
 
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In blocks of bounded size: the bounds of the texts there, and the run of `order` + 1 bytes that each byte ends."""
+    """In bounded blocks: the bounds of the texts there, and the run of `order` + 1 bytes that each byte ends."""
     content, bounds = letters_of(texts)
     stream = np.insert(content, np.repeat(bounds[:-1], order + 1), 0)
     starts = bounds + (order + 1) * np.arange(len(bounds))

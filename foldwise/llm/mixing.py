@@ -54,7 +54,7 @@ def repetition_rates(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """One row per copy, `(row, rate, copy, shuffle_key)`, sorted by the random `shuffle_key`.
+    """One row per copy, `(row, target_weight, rate, copy, shuffle_key)`, sorted by the random `shuffle_key`.
 
     `row` is the input row as a struct and `copy` counts from 0. Shares are met in expectation: a source with n
     expected copies is off by about the root of n. The draw depends on the seed, the id and the text alone, and the
@@ -67,9 +67,9 @@ def draw_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     drawn = rated.withColumn("draw", F.xxhash64(F.lit(mixture.seed), "row.doc_id", "row.text"))
     uniform = F.shiftrightunsigned("draw", 11) / float(2**53)
     copies = F.array_repeat(F.lit(True), F.col("least") + F.size(F.filter("ladder", lambda below: below <= uniform)))
-    numbered = drawn.select("row", "rate", "draw", F.posexplode(copies).alias("copy", "present"))
+    numbered = drawn.select("*", F.posexplode(copies).alias("copy", "present"))
     shuffle_key = F.xxhash64("draw", "copy").alias("shuffle_key")
-    return numbered.select("row", "rate", "copy", shuffle_key).orderBy("shuffle_key")
+    return numbered.select("row", "target_weight", "rate", "copy", shuffle_key).orderBy("shuffle_key")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -85,11 +85,10 @@ def _poisson_ladders(rates: DataFrame) -> DataFrame:
     """
     rate, count, reach = F.col("rate"), F.col("count"), 10 * F.sqrt("rate") + 20
     least, most = F.greatest(rate - reach, F.lit(0)).cast("int"), F.when(rate > 0, rate + reach).otherwise(0)
-    counts = rates.select(F.struct("source").alias("key"), "documents", "rate", least.alias("least")).withColumn(
-        "count", F.explode(F.sequence("least", most.cast("int")))
-    )
+    sources = rates.select(F.struct("source").alias("key"), "documents", "target_weight", "rate", least.alias("least"))
+    counts = sources.withColumn("count", F.explode(F.sequence("least", most.cast("int"))))
     source = Window.partitionBy("key")
     step = F.when(count > F.col("least"), F.ln(rate / count)).otherwise(0.0)
     masses = counts.withColumn("mass", F.exp(F.sum(step).over(source.orderBy(count))))
     rungs = masses.withColumn("below", F.sum("mass").over(source.orderBy(count)) / F.sum("mass").over(source))
-    return rungs.groupBy("key", "documents", "rate", "least").agg(F.sort_array(F.collect_list("below")).alias("ladder"))
+    return rungs.groupBy(sources.columns).agg(F.sort_array(F.collect_list("below")).alias("ladder"))

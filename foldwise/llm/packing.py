@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.encoding import Encoder
 from foldwise.llm.frames import partition_by_repetition
-from foldwise.llm.texts import Words, bounds_of, bytes_of, from_bytes, id_and_text, map_texts, owners_of, positions_of
+from foldwise.llm.texts import bounds_of, bytes_of, from_bytes, id_and_text, map_texts, owners_of, positions_of
 from foldwise.runtime import broadcast_model
 
 _PIECES = "doc_id bigint, copies bigint, start bigint, doc_tokens bigint, ids binary"
@@ -76,6 +76,15 @@ def pack_sequences(docs: DataFrame, encoder: Encoder, layout: Layout = Layout())
     return dealt.groupBy("group").applyInArrow(pack, _SEQUENCES)
 
 
+def list_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, in their order, with the `ids` that lie at its place and their CRC-32."""
+    own_ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces")).withColumn("ids", own_ids)
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "`offset`", "copy", "ids"
+    )
+
+
 def assign_pieces(lengths: Sequence[int], layout: Layout) -> list[tuple[int, int, int, int]]:
     """Place pieces of at most the capacity in the fewest sequences, as `(sequence, piece, skipped, length)`."""
     pending = [(-length, piece, 0) for piece, length in enumerate(lengths)]

@@ -12,7 +12,7 @@ from foldwise.llm.encoding import WordEncoder
 from foldwise.llm.languages import fit_languages, identify_languages
 from foldwise.llm.mixing import draw_mixture
 from foldwise.llm.near_duplicates import group_near_duplicates
-from foldwise.llm.packing import pack_sequences
+from foldwise.llm.packing import list_pieces, pack_sequences
 from foldwise.llm.quality import judge_quality
 from foldwise.llm.repeated_lines import clean_lines
 from foldwise.llm.token_counts import UnigramModel, count_tokens
@@ -50,14 +50,6 @@ def word_encoder(tokenizer_dir: str | None = None) -> WordEncoder:
     return WordEncoder(_tokenizer_file(tokenizer_dir, "word_bpe_49k.json"))
 
 
-def piece_digests(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with the CRC-32 of the ids that lie at its place."""
-    ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
-    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
-        "doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "copy"
-    )
-
-
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten of all embeddings whose signs differ from its own in the fewest places."""
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
@@ -87,7 +79,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its number of documents."""
     docs = _documents(spark, data_dir).select("doc_id", "text", "lang", "source", "n_chars")
-    return draw_mixture(docs).select("row.*", "rate", "copy", "shuffle_key")
+    return draw_mixture(docs).select("row.*", "target_weight", "rate", "copy", "shuffle_key")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +109,7 @@ def token_totals(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every token of every document lies in cost-balanced sequences of 4,096."""
-    return piece_digests(pack_sequences(_documents(spark, data_dir), word_encoder(tokenizer_dir)))
+    return list_pieces(pack_sequences(_documents(spark, data_dir), word_encoder(tokenizer_dir))).drop("ids")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from foldwise.llm.encoding import Encoder, WordEncoder
-from foldwise.llm.packing import Layout, assign_pieces, pack_sequences
-from foldwise.llm.queries import piece_digests, word_encoder
+from foldwise.llm.packing import Layout, assign_pieces, list_pieces, pack_sequences
+from foldwise.llm.queries import word_encoder
 from tests.llm.corpora import ODD_TEXTS, awkward, documents, prose, tuples
 
 SMALL = Layout(capacity=100, break_even=50, group_bytes=8000)
@@ -52,7 +52,7 @@ def test_unpacking_gives_every_document_back(spark, tokenizer_dir, large_corpus,
 
 def test_digests_do_not_depend_on_the_partitioning(spark, encoder):
     docs = documents(spark, [None, *(prose(at % 40, 30) for at in range(120))])
-    first, second = (tuples(piece_digests(pack_sequences(docs.repartition(n), encoder, SMALL))) for n in (1, 4))
+    first, second = (tuples(list_pieces(pack_sequences(docs.repartition(n), encoder, SMALL))) for n in (1, 4))
     assert first == second and first[0][:5] == (0, 0, 1, zlib.crc32(bytes([2, 0, 0, 0])), 1)
 
 

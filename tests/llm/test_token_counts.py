@@ -23,7 +23,8 @@ def segmentations(text, costs, unknown):
     for stop in range(1, len(text) + 1):
         first = (costs[text[:stop]], 1) if text[:stop] in costs else unknown(text[0]) if stop == 1 else None
         if first:
-            yield from ((first[0] + cost, first[1] + count) for cost, count in segmentations(text[stop:], costs, unknown))
+            for cost, count in segmentations(text[stop:], costs, unknown):
+                yield first[0] + cost, first[1] + count
 
 
 @settings(deadline=None)
