@@ -98,9 +98,8 @@ def test_support_vector_regression_ignores_outliers(spark):
 def test_networks_learn_a_ring_and_repeat(ring):
     rows, x, labels = ring
     layouts = [Layout((10, 10), "relu"), Layout((10,), "logistic")]
-    first, second = (
-        fit_networks(rows, layouts, schedule=Schedule(max_passes=12, learning_rate=0.05, min_steps=60))[0] for _ in range(2)
-    )
+    schedule = Schedule(max_passes=12, learning_rate=0.05, min_steps=60)
+    first, second = (fit_networks(rows, layouts, schedule=schedule)[0] for _ in range(2))
     assert ((first.predict(x) == labels[:, None]).mean(axis=0) > 0.93).all()
     assert_array_equal(first.margins(x), second.margins(x))
 
