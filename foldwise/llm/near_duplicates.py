@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 from foldwise.llm.components import connected_components
 from foldwise.llm.frames import attach, partition_by_keys, partition_by_repetition
 from foldwise.llm.sketches import band_keys, fast_sketches, shingle_hashes, shingles
-from foldwise.llm.texts import id_and_text, map_texts
-from foldwise.runtime import checkpoint
+from foldwise.llm.texts import id_and_text, map_texts, owners_of, positions_of, sum_texts
+from foldwise.operators.matrices import ColumnSums
+from foldwise.runtime import broadcast_model, checkpoint
 
 # A piece of a circle holds about this many shingles, but within these numbers of documents.
 PIECE_SHINGLES, FEWEST_DOCUMENTS, MOST_DOCUMENTS = 2**15, 16, 256
+COUNTERS = 2**22
 _LINKS_AT_ONCE = 10_000
 
 
@@ -214,24 +216,30 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """`(doc_id, size, shingle, rest)` for each shingle that could be the rarest that its document shares in a link.
 
-    `rest` counts the document's shingles from this one on in order of frequency, and so bounds the overlap.
+    `rest` counts the document's shingles from this one on, and so bounds the overlap. Any order that all documents
+    agree on is exact. Frequencies therefore come from a fixed number of hashed counters, and no join is needed.
     """
 
+    def tally(chunk: pa.RecordBatch) -> ColumnSums:
+        hashes = np.concatenate(shingle_hashes(chunk["text"], likeness.words))
+        slots, counts = np.unique((hashes % COUNTERS).astype(np.int32), return_counts=True)
+        return ColumnSums(slots, counts[:, None].astype(np.float32), COUNTERS)
+
     def explode(chunk: pa.RecordBatch) -> dict:
         sets = shingle_hashes(chunk["text"], likeness.words)
-        sizes = [len(members) for members in sets]
+        sizes, hashes = np.array([len(members) for members in sets]), np.concatenate(sets)
+        owners, counts = owners_of(sizes), shared.value[hashes % COUNTERS]
+        commonest_first, rest = np.lexsort((-counts, owners)), positions_of(1, sizes)
+        kept = likeness.reached(rest, sizes[owners], rest) & (counts[commonest_first] > 1)
         return {
-            "doc_id": np.repeat(chunk["doc_id"].to_numpy(), sizes),
-            "size": np.repeat(sizes, sizes),
-            "shingle": np.concatenate(sets).view(np.int64),
+            "doc_id": chunk["doc_id"].take(owners[kept]),
+            "size": sizes[owners[kept]],
+            "shingle": hashes[commonest_first[kept]].view(np.int64),
+            "rest": rest[kept],
         }
 
-    held = map_texts(texts, explode, "doc_id bigint, size bigint, shingle bigint")
-    counts = checkpoint(held.groupBy("shingle").count().where("count > 1"))
-    shared = attach(held, counts, "shingle", uses="count").where("count IS NOT NULL")
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
-    ranked = shared.select("doc_id", "size", "shingle", F.row_number().over(commonest_first).cast("long").alias("rest"))
-    return checkpoint(ranked.where(likeness.reached(F.col("rest"), F.col("size"), F.col("rest"))))
+    shared = broadcast_model(texts.sparkSession, np.ravel(sum_texts(texts, tally)))
+    return checkpoint(map_texts(texts, explode, "doc_id bigint, size bigint, shingle bigint, rest bigint"))
 
 
 def _prefix_circles(entries: DataFrame, likeness: Likeness) -> DataFrame:

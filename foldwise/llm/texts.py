@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foldwise.operators.blocks import sum_blocks
 from foldwise.runtime import ship_package
 
 CHUNK_BYTES = 2**21
@@ -27,11 +30,25 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Mapping], schema
 
     def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in runs(pc.binary_length(batch["text"]).to_numpy(), limit):
-                yield pa.RecordBatch.from_pydict(work(batch[chunk]), fields)
+            for chunk in _chunks(batch, limit):
+                yield pa.RecordBatch.from_pydict(work(chunk), fields)
 
-    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-    return rows.withColumn("text", text).mapInArrow(work_through, schema)
+    return _readable(rows).mapInArrow(work_through, schema)
+
+
+def sum_texts(rows: DataFrame, summarize: Callable[[pa.RecordBatch], object]) -> object:
+    """The sum of the bounded summaries of the chunks that `map_texts` would see, or None without rows."""
+    limit = CHUNK_BYTES
+    texts = _readable(rows.select("text"))
+    return sum_blocks(texts, lambda block, _: reduce(add, map(summarize, _chunks(block.batch, limit)))).get(0)
+
+
+def _readable(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
+
+
+def _chunks(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    return (batch[run] for run in runs(pc.binary_length(batch["text"]).to_numpy(), limit))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
