@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from foldwise.llm.texts import Words, bounds_of, bytes_of, from_bytes
 
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 2**19, 64
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 2**18, 64
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b",.!?;:"))
 # The Latin, Greek and Cyrillic blocks end here. No two of their letters compose under normalization.
 _ALPHABETS_END = 0x530
@@ -24,8 +24,8 @@ class Encoder:
         self.tokenizer.no_padding()
         self.id_type = np.dtype("H" if max(self.tokenizer.get_vocab().values()) < 2**16 else "I")
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts laid end to end, and their bounds."""
+    def encode(self, texts: pa.Array, known: dict) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts laid end to end, and their bounds. `known` may carry work over to the next call."""
         each = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return np.concatenate(each).astype(self.id_type), bounds_of([len(ids) for ids in each])
 
@@ -39,7 +39,7 @@ class WordEncoder(Encoder):
 
     def __init__(self, path: str):
         super().__init__(path)
-        self._known, self._spellings = {}, {}
+        self._spellings = {}
         for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
             normalized = self.tokenizer.normalizer.normalize_str(f"a{letter}a")
             parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(normalized)
@@ -47,13 +47,14 @@ class WordEncoder(Encoder):
                 self._spellings[ord(letter)] = parts[0][0][1:-1]
         self._letters = re.compile(f"[{''.join(map(chr, self._spellings))}]+")
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, known: dict) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(_detach_punctuation(texts))
-        content, bounds = bytes_of(pa.array(self._encode_words(words.spellings()), pa.large_binary()).take(words.codes))
+        encoded = pa.array(self._encode_words(words.spellings(), known), pa.large_binary())
+        content, bounds = bytes_of(encoded.take(words.codes))
         return content.view(self.id_type), bounds[words.bounds] // self.id_type.itemsize
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        tokenize, encoded = self.tokenizer.model.tokenize, list(map(self._known.get, words))
+    def _encode_words(self, words: list[str], known: dict[str, bytes]) -> list[bytes]:
+        tokenize, encoded = self.tokenizer.model.tokenize, list(map(known.get, words))
         for at in [at for at, ids in enumerate(encoded) if ids is None]:
             word = words[at]
             if self._letters.fullmatch(word):
@@ -61,8 +62,8 @@ class WordEncoder(Encoder):
             else:
                 ids = self.tokenizer.encode(word, add_special_tokens=False).ids
             encoded[at] = array(self.id_type.char, ids).tobytes()
-            if len(self._known) < _REMEMBERED_WORDS and len(encoded[at]) <= _REMEMBERED_BYTES:
-                self._known[word] = encoded[at]
+            if len(known) < _REMEMBERED_WORDS and len(encoded[at]) <= _REMEMBERED_BYTES:
+                known[word] = encoded[at]
         return encoded
 
 

@@ -62,7 +62,9 @@ def pack_sequences(docs: DataFrame, encoder: Encoder, layout: Layout = Layout())
     repeated, others = partition_by_repetition(texts)
     counted = others.withColumn("count", F.lit(1).cast("bigint")).union(repeated.groupBy("doc_id", "text").count())
     shared = broadcast_model(docs.sparkSession, encoder)
-    pieces = map_texts(counted, lambda chunk: _cut(chunk, shared.value, layout), _PIECES)
+    # Every task gets its own copy of `known`, which goes when the task ends.
+    known = {}
+    pieces = map_texts(counted, lambda chunk: _cut(chunk, *shared.value.encode(chunk["text"], known), layout), _PIECES)
 
     total_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]
     groups, id_type = math.ceil((total_bytes or 1) / layout.group_bytes), encoder.id_type
@@ -108,9 +110,8 @@ def assign_pieces(lengths: Sequence[int], layout: Layout) -> list[tuple[int, int
     return placed
 
 
-def _cut(chunk: pa.RecordBatch, encoder: Encoder, layout: Layout) -> dict:
-    """Tokenize documents and cut those that exceed a sequence."""
-    ids, bounds = encoder.encode(chunk["text"])
+def _cut(chunk: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, layout: Layout) -> dict:
+    """End every document and cut those that exceed a sequence."""
     ids, tokens = np.insert(ids, bounds[1:], layout.end_id), np.diff(bounds) + 1
     n_pieces = -(-tokens // layout.capacity)
     owners, starts = owners_of(n_pieces), positions_of(0, n_pieces) * layout.capacity
