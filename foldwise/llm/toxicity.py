@@ -36,8 +36,8 @@ from foldwise.llm.texts import (
 from foldwise.runtime import broadcast_model, checkpoint
 
 GRAM_BYTES = (4, 6, 8)
-# A word or n-gram gets an embedding if it is this many times as frequent in toxic documents, with this G statistic.
-MIN_RATIO, MIN_SIGNIFICANCE = 4, 16
+# A word or n-gram is telling if it is this many times as frequent in toxic documents, and not by chance.
+MIN_RATIO = 4
 _WINDOWS_AT_ONCE = 256
 
 
@@ -52,7 +52,7 @@ class Training:
 
     sample_documents: int = 2500
     sample_bytes: int = 8 * 2**20
-    context_words: int = 256
+    context_words: int = 64
     telling_features: int = 4096
     window: int = 128
     stride: int = 96
@@ -275,10 +275,11 @@ def _choose_vocabulary(words: Words, toxic: np.ndarray, training: Training) -> t
 
     def telling(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         seen = np.flatnonzero(counts[1] > 1)
-        counts = counts[:, seen]
+        # The largest G statistic among n features without any effect is about 2 ln n.
+        counts, by_chance = counts[:, seen], 2 * np.log1p(len(seen))
         significance = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
         clean_rate, toxic_rate = counts / shares + 1
-        chosen = np.flatnonzero((significance >= MIN_SIGNIFICANCE) & (toxic_rate >= MIN_RATIO * clean_rate))
+        chosen = np.flatnonzero((significance >= by_chance) & (toxic_rate >= MIN_RATIO * clean_rate))
         chosen = chosen[np.argsort(-significance[chosen], kind="stable")[: training.telling_features]]
         return seen[chosen], np.log(toxic_rate / clean_rate)[chosen]
 
