@@ -66,6 +66,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """A `checkpoint` as a Parquet table, for long loops.
+
+    A plain checkpoint keeps its plan's size estimate. Joins multiply estimates, so their digits double with every
+    round until planning stalls; a table starts again from its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a `with` block, unless the caller has cached them already.
