@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.frames import attach
-from foldwise.runtime import checkpoint, ship_package
+from foldwise.runtime import checkpoint, ship_package, written
 
 _EDGES = "node bigint, parent bigint"
+_ROUNDS_PER_TABLE = 8
 
 
 def connected_components(links: DataFrame, task_links: int = 2**20) -> DataFrame:
@@ -24,8 +26,9 @@ def connected_components(links: DataFrame, task_links: int = 2**20) -> DataFrame
     ship_package(links.sparkSession)
     tasks = math.ceil(links.count() / task_links) or 1
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
-    while True:
-        edges = checkpoint(edges.repartition(tasks, "node").mapInArrow(_contract, _EDGES))
+    for number in count(1):
+        contracted = edges.repartition(tasks, "node").mapInArrow(_contract, _EDGES)
+        edges = checkpoint(contracted) if number % _ROUNDS_PER_TABLE else written(contracted, "links")
         ends = edges.selectExpr("stack(2, node, parent, parent, bigint(NULL)) AS (parent, above)")
         nodes = ends.groupBy("parent").agg(F.min("above").alias("above"), F.count("*").alias("links"))
         junctions = checkpoint(nodes.where("links > 1").coalesce(tasks))
