@@ -114,7 +114,8 @@ def fit_languages(labelled: DataFrame, order: int = 4, max_nodes: int = 2**21) -
     nodes = checkpoint(longest.select("lang", endings.alias("gram"), "count").groupBy("lang", "gram").agg(total))
 
     names = sorted(row.lang for row in collect_at_most(nodes.select("lang").distinct(), MAX_LANGUAGES, "languages"))
-    sizes = nodes.groupBy("lang", "count").agg(F.count("*").alias("nodes"))
+    grade = F.floor(4 * F.log2("count")).alias("grade")
+    sizes = nodes.groupBy("lang", grade).agg(F.count("*").alias("nodes"), F.min("count").alias("count"))
     held = sizes.withColumn("held", F.sum("nodes").over(Window.partitionBy("lang").orderBy(F.desc("count"))))
     floors = held.where(F.col("held") * len(names) <= max_nodes).groupBy("lang").agg(F.min("count").alias("floor"))
     kept = nodes.join(F.broadcast(checkpoint(floors)), "lang").where("count >= floor").drop("floor").toArrow()
