@@ -2,6 +2,7 @@
 
 import re
 from array import array
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,6 @@ from tokenizers import Tokenizer
 from foldwise.llm.texts import Words, bounds_of, bytes_of, from_bytes
 
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 2**18, 64
-_IS_PUNCTUATION = np.isin(np.arange(256), list(b",.!?;:"))
 # The Latin, Greek and Cyrillic blocks end here. No two of their letters compose under normalization.
 _ALPHABETS_END = 0x530
 
@@ -46,9 +46,11 @@ class WordEncoder(Encoder):
             if len(parts) == 1:
                 self._spellings[ord(letter)] = parts[0][0][1:-1]
         self._letters = re.compile(f"[{''.join(map(chr, self._spellings))}]+")
+        reserved = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self._is_mark = np.isin(np.arange(256), [ord(mark) for mark in punctuation if mark not in reserved])
 
     def encode(self, texts: pa.Array, known: dict) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(_detach_punctuation(texts))
+        words = Words.of(_detach_marks(texts, self._is_mark))
         encoded = pa.array(self._encode_words(words.spellings(), known), pa.large_binary())
         content, bounds = bytes_of(encoded.take(words.codes))
         return content.view(self.id_type), bounds[words.bounds] // self.id_type.itemsize
@@ -67,10 +69,10 @@ class WordEncoder(Encoder):
         return encoded
 
 
-def _detach_punctuation(texts: pa.Array) -> pa.Array:
+def _detach_marks(texts: pa.Array, is_mark: np.ndarray) -> pa.Array:
     """Put a space between an ASCII letter and a punctuation mark, so that a word is the same word before either."""
     content, bounds = bytes_of(texts)
-    marks = np.flatnonzero(_IS_PUNCTUATION[content[1:]]) + 1
+    marks = np.flatnonzero(is_mark.take(content[1:])) + 1
     before = content[marks - 1] | 0x20
     marks = marks[(before >= ord("a")) & (before <= ord("z"))]
     return from_bytes(np.insert(content, marks, ord(" ")), bounds + np.searchsorted(marks, bounds), pa.large_string())

@@ -61,7 +61,7 @@ def test_empty_table(spark, encoder):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.sampled_from(" \n\t'sΣς\u0301\u00a0<|1é.,") | st.characters(codec="utf-8")), min_size=1))
+@given(st.lists(st.text(st.sampled_from(" \n\t'sΣς\u0301\u00a0<|1é.,#-") | st.characters(codec="utf-8")), min_size=1))
 def test_encoding_word_by_word_changes_no_id(encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts), {})
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -69,7 +69,7 @@ def test_encoding_word_by_word_changes_no_id(encoder, texts):
 
 
 def test_every_letter_is_spelled_as_the_tokenizer_spells_it(encoder):
-    text = " ".join(f"{letter} A{letter}Σ, {letter * 2}'S.!" for letter in map(chr, range(0x600))) + " <|ENDOFTEXT|>"
+    text = " ".join(f"{letter} A{letter}Σ, {letter * 2}'S.!" for letter in map(chr, range(0x600))) + " <|endoftext|>"
     known, expected = {}, encoder.tokenizer.encode(text, add_special_tokens=False).ids
     for _ in range(2):
         assert encoder.encode(pa.array([text]), known)[0].tolist() == expected
