@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from foldwise.models.forests import TreeLimits
+from foldwise.models.small_trees import TreeLimits
 from foldwise.models.trees import Trees, best_first
 from foldwise.operators.matrices import from_arrow
 from foldwise.operators.splits import subsamples

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions import sql
-from foldwise.models.forests import TreeLimits, fit_pruned_trees
 from foldwise.models.pasting import fit_sample_trees
 from foldwise.models.selection import ACCURACY, fit_trials, trial_scores
+from foldwise.models.small_trees import TreeLimits, fit_pruned_trees
 from foldwise.models.trees import Trees
 from foldwise.neighbors.exact import exact_neighbors
 from foldwise.neighbors.predictions import votes

@@ -8,7 +8,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from foldwise import runtime
 from foldwise.models import least_squares
 from foldwise.models.exact_classifiers import Penalty, fit_logistic
-from foldwise.models.forests import Forest, TreeLimits, fit_extra_tree, fit_forest, fit_forests, fit_pruned_trees
+from foldwise.models.forests import Forest, fit_extra_tree, fit_forest, fit_forests
 from foldwise.models.gaussians import Gaussian
 from foldwise.models.growth import Sample, grow_trees
 from foldwise.models.kernels import Effort, Svm, fit_svc, fit_svc_across_folds, fit_svr
@@ -19,6 +19,7 @@ from foldwise.models.pasting import fit_sample_trees
 from foldwise.models.pca import PrincipalAxes
 from foldwise.models.selection import ACCURACY, grid_search
 from foldwise.models.silhouette import cluster_silhouettes, label_silhouettes
+from foldwise.models.small_trees import TreeLimits, fit_pruned_trees
 from foldwise.models.sparse_logistic import fit_sparse_logistic
 from foldwise.operators import blocks
 from foldwise.operators.blocks import training_set
@@ -219,6 +220,23 @@ def test_a_ring_needs_five_leaves_or_many_random_ones(ring):
     assert np.mean(fit_extra_tree(rows).mean_values(x).argmax(axis=1) == labels) > 0.9
 
 
+def test_a_tree_from_counts_is_the_best_first_tree_of_all_copies(spark):
+    random = np.random.default_rng(8)
+    x, labels = random.normal(size=(300, 3)).round(1), random.integers(2, size=300)
+    x[:100] = x[0]
+    tree = fit_pruned_trees(examples(spark, x, labels), [TreeLimits(7, 4)])[0].grown
+    impurity = 2 * labels.var() - tree.gain[tree.best_splits(7, 4)].sum() / len(x)
+    assert impurity == pytest.approx(brute_force.greedy_gini(x, labels, 7, 4))
+
+
+def test_small_trees_take_many_classes_and_rows_that_cannot_be_split(spark):
+    rows = [(0, at // 3, [float(at)]) for at in range(9)] + [(1, label, [5.0]) for label in (0, 2, 2)]
+    table = spark.createDataFrame(rows, "trial int, label int, features array<double>")
+    models, x = fit_pruned_trees(table, [TreeLimits(3, 5), TreeLimits(1, 5)]), np.array([[-9.0], [4.0], [99.0]])
+    assert_array_equal(models[0].predict(x), [[0, 0], [1, 0], [2, 0]])
+    assert (models[1].predict(x) == 2).all()
+
+
 def test_a_tree_on_a_whole_small_table_is_the_best_first_tree(spark):
     random = np.random.default_rng(5)
     x, labels = random.normal(size=(80, 2)).round(1), random.integers(2, size=80)
