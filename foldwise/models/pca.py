@@ -37,6 +37,14 @@ class PrincipalAxes:
     def __len__(self) -> int:
         return len(self.variances)
 
+    @property
+    def floored_variances(self) -> np.ndarray:
+        """The variances raised by a tenth of their mean, to scale the steps of a linear classifier.
+
+        Without a floor, the first steps fit noise along nearly constant axes, and the penalty is slow to undo that.
+        """
+        return self.variances + self.variances.mean() / 10
+
     def coordinates(self, x: np.ndarray) -> np.ndarray:
         return (x - self.mean) @ self.axes
 

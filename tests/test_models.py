@@ -21,6 +21,7 @@ from foldwise.models.selection import ACCURACY, grid_search
 from foldwise.models.silhouette import cluster_silhouettes, label_silhouettes
 from foldwise.models.small_trees import TreeLimits, fit_pruned_trees
 from foldwise.models.sparse_logistic import fit_sparse_logistic
+from foldwise.models.wide_softmax import fit_wide_softmax
 from foldwise.operators import blocks
 from foldwise.operators.blocks import training_set
 from tests import brute_force
@@ -89,6 +90,25 @@ def test_margins_are_close_to_those_of_the_exact_machine(spark, kernel):
     assert brute_force.rmse(model.margins(x)[:, 0], exact) < 0.15 * exact.std()
 
 
+def test_descents_along_principal_axes_reach_the_minimum_of_correlated_features(spark):
+    random = np.random.default_rng(9)
+    hidden = random.normal(size=(400, 4))
+    x = hidden @ random.normal(size=(4, 30)) + random.normal(5, 0.3, (400, 30))
+    labels = (hidden[:, :3] + random.normal(size=(400, 3))).argmax(axis=1)
+    rows, classes = examples(spark, x, labels, 1), np.eye(3)[labels]
+    at_start = np.abs((x - x.mean(axis=0)).T @ classes).max()
+
+    softmax = fit_wide_softmax(rows, 0.5, tolerance=1e-9, max_passes=30)
+    gradient = 0.5 * x.T @ (softmax.probabilities(x) - classes) + softmax.weights[0]
+    assert softmax.converged and np.abs(gradient).max() < 1e-3 * at_start
+    assert not fit_wide_softmax(rows, 0.5, max_passes=1).converged
+
+    effort, axes = Effort(max_passes=30, tolerance=1e-7), PrincipalAxes.of(Moments.of(x))
+    machine, sides = fit_svc(rows, [Svm("linear", 0.5)], effort, squared=True, axes=axes)[0], 2 * classes - 1
+    pulls = sides * np.maximum(1 - sides * machine.decision_values(x)[:, 0], 0)
+    assert machine.converged and np.abs(machine.weights[0][1:] - x.T @ pulls).max() < 1e-2 * at_start
+
+
 def test_support_vector_regression_ignores_outliers(spark):
     x = np.random.default_rng(4).normal(size=(300, 2))
     true = 1000 + x @ [300, -200]
