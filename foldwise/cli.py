@@ -34,6 +34,7 @@ JOBS = {
     "tweet-label": tweet_winners.label_posts,
     "tweet-train": tweet_streams.train_model,
     "tweet-score": tweet_streams.score_arrivals,
+    "tweet-follow": tweet_streams.label_arrivals,
     "tweet-count": tweet_streams.count_arrivals,
     "passenger-ingest": preparation.ingest,
     "passenger-survival": survival.predict_survival,

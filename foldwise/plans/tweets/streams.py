@@ -1,12 +1,17 @@
 """Scoring posts and counting their terms as they arrive. A rerun on the same output resumes the last one."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.features.vocabulary import token_frequencies
 from foldwise.functions.text import terms
 from foldwise.plans.tweets import table
+from foldwise.plans.tweets.jobs import TextClassifier
 from foldwise.plans.tweets.logistic import TokenWeights
 from foldwise.plans.tweets.table import NEW_TWEETS, TWEETS
+from foldwise.plans.tweets.winners import LABELS, load_labeller
+from foldwise.runtime import cached
 from foldwise.sources.outputs import Outputs
 from foldwise.streaming.upserts import KeyedTable, await_all, read_stream, state_on_disk
 
@@ -25,9 +30,18 @@ def score_arrivals(
     """
     classifier = TokenWeights.load(spark, model)
     stored = KeyedTable(spark, f"{output}/predictions", "id bigint, probability double, prediction int", ["id"])
-    posts = read_stream(spark, arriving, NEW_TWEETS.schema).select("id", "keyword", "text")
-    await_all([stored.follow(posts, keep_running, lambda batch: classifier.score(batch.dropDuplicates(["id"])))])
-    return stored.read()
+    return _follow_posts(stored, arriving, classifier.score, keep_running)
+
+
+def label_arrivals(
+    spark: SparkSession, model: str, arriving: str, output: str, keep_running: bool = False
+) -> DataFrame:
+    """Keep one label per post up to date, from the saved winner of any text search or job, as Parquet files arrive.
+
+    Every post gets the score, threshold and prediction that a batch export from the same model would give it.
+    """
+    stored = KeyedTable(spark, f"{output}/predictions", LABELS, ["id"])
+    return _follow_posts(stored, arriving, load_labeller(spark, model), keep_running)
 
 
 def count_arrivals(spark: SparkSession, arriving: str, output: str, keep_running: bool = False) -> DataFrame:
@@ -55,6 +69,26 @@ def stream_scoring(spark: SparkSession, data_dir: str, output: str | None = None
     return score_arrivals(spark, outputs.path("model"), NEW_TWEETS.path(data_dir), outputs.folder)
 
 
+def stream_tuned_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the kernel classifier of a data folder's posts with its tuned threshold, then `label_arrivals` with it.
+
+    A run that resumes keeps the model of the first.
+    """
+    outputs = Outputs.at(spark, output, "tweet-labels")
+    if not outputs.is_complete("model"):
+        with cached(table.load_examples(spark, data_dir)) as examples:
+            TextClassifier.fit(examples).save(outputs)
+    return label_arrivals(spark, outputs.path("model"), NEW_TWEETS.path(data_dir), outputs.folder)
+
+
 def stream_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """`count_arrivals` on the posts of a data folder."""
     return count_arrivals(spark, TWEETS.path(data_dir), Outputs.at(spark, output, "tweet-vocabulary").folder)
+
+
+def _follow_posts(
+    stored: KeyedTable, arriving: str, score: Callable[[DataFrame], DataFrame], keep_running: bool
+) -> DataFrame:
+    posts = read_stream(stored.spark, arriving, NEW_TWEETS.schema).select("id", "keyword", "text")
+    await_all([stored.follow(posts, keep_running, lambda batch: score(batch.dropDuplicates(["id"])))])
+    return stored.read()

@@ -11,8 +11,15 @@ from foldwise.plans.houses import jobs as house_jobs
 from foldwise.plans.houses import table as house_table
 from foldwise.plans.houses.streams import stream_monthly_error, track_monthly_error
 from foldwise.plans.tweets.logistic import TokenWeights
-from foldwise.plans.tweets.streams import count_arrivals, score_arrivals, stream_scoring
+from foldwise.plans.tweets.streams import (
+    count_arrivals,
+    label_arrivals,
+    score_arrivals,
+    stream_scoring,
+    stream_tuned_labels,
+)
 from foldwise.plans.tweets.table import NEW_TWEETS, TWEETS
+from foldwise.plans.tweets.winners import label_posts
 from foldwise.streaming.upserts import ROCKSDB, KeyedTable
 from tests import made_up_tables
 from tests.support import frame
@@ -76,6 +83,20 @@ def test_scoring_keeps_one_prediction_per_post(spark, tmp_path):
         made_up_tables.write(tmp_path / "in", NEW_TWEETS, delivered, name)
         scored = score_arrivals(spark, f"{tmp_path}/model", f"{tmp_path}/in", f"{tmp_path}/out")
     assert_allclose(sorted(scored.collect()), [(1, 1 / (1 + np.exp(-2.5)), 1), (2, 1 / (1 + np.exp(0.5)), 0)])
+    labelled = label_arrivals(spark, f"{tmp_path}/model", f"{tmp_path}/in", f"{tmp_path}/labels")
+    assert_allclose(frame(labelled.drop("threshold"), "id"), frame(scored, "id"))
+
+
+def test_streamed_labels_of_a_tuned_model_equal_its_batch_export(spark, tmp_path):
+    made_up_tables.write(tmp_path, TWEETS, made_up_tables.tweets(np.random.default_rng(0), 60))
+    posts, new, saved = [{"id": 1, "text": "storm"}, {"id": 2, "text": ""}], NEW_TWEETS.path(tmp_path), []
+    for name, delivered in (("first", posts[:1] * 2), ("second", posts)):
+        made_up_tables.write(new, NEW_TWEETS, delivered, name)
+        labelled = stream_tuned_labels(spark, str(tmp_path), f"{tmp_path}/out")
+        saved.append(sorted((tmp_path / "out/model").rglob("*.parquet")))
+    assert saved[0] and saved[0] == saved[1]
+    exported = label_posts(spark, f"{tmp_path}/out/model", new, f"{tmp_path}/batch")
+    assert_allclose(frame(labelled, "id"), frame(exported, "id"))
 
 
 def test_late_sales_update_their_own_month(spark, tmp_path):
