@@ -1,23 +1,22 @@
-"""Allowing and blocking URLs by listed prefixes and by mined association rules. All in DataFrame and MLlib calls.
+"""Allowing and blocking URLs by listed prefixes and by mined association rules. All in DataFrame calls.
 
-FP-growth finds the combinations of URL tokens that go with a verdict (Liu, Hsu and Ma, 1998). Rules that are
-confident, well supported and better than their sub-rules are filed in an inverted index under their rarest token,
-so a URL meets only rules that it could fit.
+The combinations of URL tokens that go with a verdict are counted level by level in whole URLs (Liu, Hsu and Ma, 1998).
+Rules that are confident, well supported and better than their sub-rules are filed in an inverted index under their
+rarest token, so a URL meets only rules that it could fit.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.frames import ascii_lower, attach
-from foldwise.runtime import checkpoint, small_table
+from foldwise.runtime import checkpoint, written
 
 ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-_RULES = "tokens array<string>, verdict string, confidence double, support bigint, anchor string, uses bigint"
 
 
 @dataclass(frozen=True)
@@ -37,14 +36,12 @@ class Listed:
 class Mining:
     """A rule must be right for `confidence` of the labelled URLs that it fits, and on `support` of all of them.
 
-    It must also be right at least `min_urls` times. A URL with n frequent tokens has 2^n combinations, so one
-    with more than `basket_size` is mined as several baskets; each of its tokens still counts.
+    It must also be right at least `min_urls` times.
     """
 
     confidence: float = 0.8
     support: float = 0.002
     min_urls: int = 10
-    basket_size: int = 12
 
 
 def url_host(url: Column) -> Column:
@@ -72,33 +69,25 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     `support` counts the examples that a rule gets right, `anchor` is its rarest token and `uses` that token's count.
     Repeated examples count once, those with a null URL or an unknown verdict not at all, and too few give no rules.
+    URLs and rules may have any number of tokens; only combinations that cannot lead to a rule go uncounted.
     """
     usable = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK) & F.isnotnull("url"))
-    examples = checkpoint(usable.distinct().select(F.md5("url").alias("id"), "verdict", "url"))
+    examples = written(usable.distinct(), "url-examples")
     least = max(mining.min_urls, mining.support * examples.count(), 1)
-    held = examples.select("id", "verdict", F.explode(url_tokens(F.col("url"))).alias("token"))
-    frequent = checkpoint(held.groupBy("token").agg(F.count("*").alias("uses")).where(F.col("uses") >= least))
-    baskets = checkpoint(_baskets(held, frequent, mining.basket_size))
-    n_baskets = baskets.count()
-    if n_baskets < least:
-        return small_table(labelled.sparkSession, [], _RULES)
-
-    # MLlib rounds the share up to a count again; half a basket less keeps that from overshooting.
-    model = FPGrowth(minSupport=(least - 0.5) / n_baskets, minConfidence=mining.confidence).fit(baskets)
-    found = model.associationRules.select(
-        F.sort_array("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        "confidence",
-        F.round(F.col("support") * n_baskets).cast("bigint").alias("support"),
-    ).where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("support") >= least))
-    found = _improving(checkpoint(found))
-    rarest = F.min(F.struct("uses", F.col("token").alias("anchor"))).alias("rarest")
-    anchored = _with_uses(found.withColumn("token", F.explode("tokens")), frequent).groupBy(found.columns).agg(rarest)
-    rules = checkpoint(anchored.select(*found.columns, "rarest.anchor", "rarest.uses"))
-    # A rule that does not win on its own tokens is beaten by a sub-rule wherever it fits.
-    winners = _best_rules(rules.select(F.col("tokens").alias("key"), "tokens"), rules)
-    unbeaten = winners.where("key = best.tokens").select("best.tokens", "best.verdict")
-    return checkpoint(rules.join(unbeaten, ["tokens", "verdict"], "left_semi"))
+    votes = [(F.col("verdict") == verdict).cast("bigint").alias(verdict) for verdict in (ALLOW, BLOCK)]
+    held = examples.select(F.md5("url").alias("id"), *votes, url_tokens(F.col("url")).alias("token"))
+    held = held.withColumn("token", F.explode("token"))
+    items = written(_items(held, least), "url-items")
+
+    no_parents = F.lit(None).cast("struct<allow: bigint, block: bigint, bar: double>").alias("parents")
+    levels = [_graded(items.select(F.array("token").alias("tokens"), ALLOW, BLOCK, no_parents), least, mining)]
+    met = _extended(_baskets(held, levels[0].where("is_open")))
+    while not (growing := levels[-1].where("is_open")).isEmpty():
+        alive = _among(met.where("size(rest) > 0"), growing.select("tokens", "uses"), "tokens").drop("uses")
+        met = _extended(written(alive, "url-baskets"))
+        counted = met.groupBy("tokens").agg(*_votes()).where(F.greatest(ALLOW, BLOCK) >= least)
+        levels.append(written(_graded(_with_parents(counted, growing), least, mining), "url-combinations"))
+    return checkpoint(_spelled_out(reduce(DataFrame.union, levels).where("is_rule"), items, len(levels)))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, listed: Sequence[Listed] = ()) -> DataFrame:
@@ -135,26 +124,89 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 
 
-def _with_uses(rows: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The rows whose `token` is frequent, with its count."""
-    return attach(rows, frequent, "token", uses="uses", entry_bytes="octet_length(token)").where("uses IS NOT NULL")
+def _votes() -> list[Column]:
+    return [F.sum(verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
 
 
-def _baskets(held: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """Each example's frequent tokens from the rarest on, in `items` of at most `size` and its verdict."""
+def _among(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in a stored table that counts its `uses`, with that table's columns."""
+    entry_bytes = f"octet_length(to_json(struct({', '.join(table.columns)})))"
+    return attach(rows, table, key, uses="uses", entry_bytes=entry_bytes).where("uses IS NOT NULL")
+
+
+def _items(held: DataFrame, least: float) -> DataFrame:
+    """The frequent tokens with their votes. One `token` stands for all its `twins`, which occur in the same URLs.
+
+    A set of URLs is known by the sums of both halves of their 128-bit digests.
+    """
+    halves = {f"digest{at}": F.conv(F.substring("id", at, 16), 16, 10).cast("decimal(28, 0)") for at in (1, 17)}
+    counted = held.groupBy("token").agg(*_votes(), *(F.sum(half).alias(name) for name, half in halves.items()))
+    alike = counted.where(F.greatest(ALLOW, BLOCK) >= least).groupBy(ALLOW, BLOCK, *halves)
+    return alike.agg(F.min("token").alias("token"), F.collect_list("token").alias("twins")).drop(*halves)
+
+
+def _baskets(held: DataFrame, singles: DataFrame) -> DataFrame:
+    """The examples as empty `tokens` and a `rest` of all their `singles`, rarest first. Equal ones add their votes."""
+    known = _among(held, singles.select(F.col("tokens")[0].alias("token"), "uses"), "token")
     rarest_first = F.sort_array(F.collect_list(F.struct("uses", "token")))["token"]
-    lists = _with_uses(held, frequent).groupBy("id", "verdict").agg(rarest_first.alias("tokens"))
-    starts = F.sequence(F.lit(1), F.size("tokens"), F.lit(size))
-    baskets = F.transform(starts, lambda start: F.array_append(F.slice("tokens", start, size), F.col("verdict")))
-    return lists.select(F.explode(baskets).alias("items"))
+    lists = known.groupBy("id", ALLOW, BLOCK).agg(rarest_first.alias("rest"))
+    return lists.groupBy("rest").agg(*_votes()).withColumn("tokens", F.array().cast("array<string>"))
+
 
+def _extended(baskets: DataFrame) -> DataFrame:
+    """Every way to move one token of `rest` to `tokens`. Only later ones remain, so a combination arises once."""
+    moved = baskets.select("*", F.posexplode("rest").alias("at", "token"))
+    rest = F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest")
+    return moved.select(F.array_append("tokens", F.col("token")).alias("tokens"), rest, ALLOW, BLOCK)
 
-def _improving(rules: DataFrame) -> DataFrame:
-    """The rules that are more confident than every rule with one of their tokens left out."""
+
+def _with_parents(counted: DataFrame, growing: DataFrame) -> DataFrame:
+    """The combinations that are `growing` whichever token is left out, with those parents' fewest votes and top bar."""
     shortened = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
-    parents = rules.selectExpr("tokens AS parent", "confidence AS parent_confidence")
-    beaten = rules.withColumn("parent", shortened).join(parents, "parent").where("parent_confidence >= confidence")
-    return rules.join(beaten.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
+    known = growing.select(F.col("tokens").alias("key"), "uses", F.struct(ALLOW, BLOCK, "bar").alias("parent"))
+    fewest = (F.min(f"parent.{verdict}").alias(verdict) for verdict in (ALLOW, BLOCK))
+    parents = F.struct(*fewest, F.max("parent.bar").alias("bar")).alias("parents")
+    grouped = _among(counted.withColumn("key", shortened), known, "key").groupBy(counted.columns)
+    return grouped.agg(parents, F.count("*").alias("found")).where("found = size(tokens)").drop("found")
+
+
+def _graded(counted: DataFrame, least: float, mining: Mining) -> DataFrame:
+    """Whether each combination `is_rule`, and whether it `is_open`: a longer one that holds it may be a rule.
+
+    `bar` is the highest confidence of a rule within the combination, which a longer rule has to pass. A token only
+    raises confidence by shutting out counter-examples, and one that shuts out none here will not in a longer rule.
+    """
+
+    def may_improve(right: str, wrong: str) -> Column:
+        narrows = F.isnull("parents") | (F.col(wrong) < F.col("parents")[wrong])
+        return (F.col(right) >= least) & (F.col(wrong) > 0) & narrows
+
+    uses, support = F.col(ALLOW) + F.col(BLOCK), F.greatest(ALLOW, BLOCK)
+    confidence = F.when(support / uses >= mining.confidence, support / uses)
+    grades = {
+        "uses": uses,
+        "verdict": F.when(F.col(BLOCK) == support, BLOCK).otherwise(ALLOW),
+        "confidence": confidence,
+        "support": support,
+        "bar": F.greatest(confidence, "parents.bar"),
+        "is_rule": confidence > F.coalesce("parents.bar", F.lit(0)),
+        "is_open": may_improve(ALLOW, BLOCK) | may_improve(BLOCK, ALLOW),
+    }
+    return counted.withColumns(grades).drop("parents")
+
+
+def _spelled_out(found: DataFrame, items: DataFrame, longest: int) -> DataFrame:
+    """Each rule once for every choice among the twins of its tokens, with its `anchor` and that token's `uses`."""
+    figures = "verdict", "confidence", "support"
+    known = items.select("token", "twins", (F.col(ALLOW) + F.col(BLOCK)).alias("uses"))
+    members = _among(found.select("tokens", *figures, F.explode("tokens").alias("token")), known, "token")
+    choices = F.transform("twins", lambda twin: F.struct("uses", twin.alias("anchor")))
+    rules = members.groupBy("tokens", *figures).agg(F.collect_list(choices).alias("choices"))
+    for at in range(longest):
+        rules = rules.withColumn(f"choice{at}", F.explode_outer(F.get("choices", at)))
+    chosen = F.array_compact(F.array(*(f"choice{at}" for at in range(longest))))
+    rarest = (F.array_min(chosen)[name].alias(name) for name in ("anchor", "uses"))
+    return rules.select(F.sort_array(chosen["anchor"]).alias("tokens"), *figures, *rarest)
 
 
 def _best_rules(sets: DataFrame, rules: DataFrame) -> DataFrame:

@@ -87,6 +87,44 @@ def test_a_long_template_is_mined_without_enumerating_all_its_subsets(spark):
     assert tuples(judge_urls(pages.where("page_id = 0"), rules)) == []
 
 
+def test_rules_of_long_urls_equal_brute_force(spark):
+    """Twelve tokens of middling frequency lie between the rare host and the common language that block together."""
+    filler = "/".join(f"p{at}" for at in range(12))
+    kinds = [
+        (f"casino/en/{filler}", "block", 12),
+        (f"casino/de/{filler}", "allow", 11),
+        (f"wiki/en/{filler}", "allow", 14),
+        (f"wiki/de/{filler}", "block", 10),
+        (f"shop/en/{filler}", "allow", 9),
+        ("shop/en", "block", 13),
+        *((f"news/en/p{at}", verdict, 3) for at in range(10) for verdict in ("allow", "block")),
+    ]
+    starts = [(start, verdict) for start, verdict, count in kinds for _ in range(count)]
+    right = Counter()
+    for start, verdict, count in kinds:
+        right.update({(subset, verdict): count for subset in subsets(tokens_of(f"x://{start}"))})
+    expected = []
+    for (subset, verdict), count in sorted(right.items(), key=lambda entry: len(entry[0][0])):
+        confidence = count / (right[subset, "allow"] + right[subset, "block"])
+        if count >= 10 and confidence >= 0.8:
+            if not any(rule[2] >= confidence and set(rule[0]) < set(subset) for rule in expected):
+                expected.append((list(subset), verdict, confidence, count))
+
+    examples = [(f"x://{start}/{at}", verdict) for at, (start, verdict) in enumerate(starts)]
+    found = tuples(mine_rules(small_table(spark, examples, EXAMPLES)), "tokens", "verdict", "confidence", "support")
+    assert (["host:casino", "path:en"], "block", 1.0, 12) in found
+    assert ["host:shop", "path:en"] not in [tokens for tokens, *_ in found]
+    assert found == ordered(expected)
+
+
+def test_a_long_template_with_both_verdicts_joins_rules_with_each_of_its_tokens(spark):
+    template = "/".join(f"part{at}" for at in range(60))
+    kinds = [(f"casino/{template}", "block"), ("casino", "allow"), (f"wiki/{template}", "allow")]
+    examples = [(f"x://{start}/{at}", verdict) for start, verdict in kinds for at in range(10)]
+    expected = [(["host:wiki"], "allow"), *((["host:casino", f"path:part{at}"], "block") for at in range(60))]
+    assert tuples(mine_rules(small_table(spark, examples, EXAMPLES)), "tokens", "verdict") == ordered(expected)
+
+
 def test_query_judges_every_page(spark, sample_dir):
     judged = tuples(queries.url_verdicts(spark, sample_dir), "page_id", "verdict")
     assert [row[:1] for row in judged] == tuples(spark.read.parquet(f"{sample_dir}/pages.parquet"), "page_id")
