@@ -14,6 +14,30 @@ MAX_ROWS = 2**_BITS
 _VALUES_AT_ONCE = 2**17
 
 
+class GrownTrees(Trees):
+    """Trees whose right children follow the left ones. They travel at half their size, without the leaves' blanks."""
+
+    def __reduce__(self) -> tuple:
+        splits = self.left != self.right
+        feature = self.feature[splits].astype(np.min_scalar_type(self.feature.max()))
+        packed = self.left[splits], feature, self.threshold[splits], self.gain[splits]
+        return _unpacked, (self.roots, np.packbits(splits), packed, self.values)
+
+
+def _unpacked(roots: np.ndarray, bits: np.ndarray, packed: tuple, values: np.ndarray) -> GrownTrees:
+    size = len(values)
+    splits, left = np.unpackbits(bits, count=size).astype(bool), np.arange(size, dtype=np.int32)
+    feature, threshold, gain = (np.zeros(size, kind) for kind in (np.int32, float, np.float32))
+    left[splits], feature[splits], threshold[splits], gain[splits] = packed
+    return GrownTrees(roots, left, left + splits, feature, threshold, gain, values)
+
+
+def compact(x: np.ndarray) -> np.ndarray:
+    """The values as bytes where that loses nothing, as with pixels, and otherwise in single precision."""
+    as_bytes = x.clip(0, 255).astype(np.uint8)
+    return as_bytes if (as_bytes == x).all() else x.astype(np.float32)
+
+
 @dataclass(frozen=True)
 class Sample:
     """Labelled rows. `ranks` (feature x row) places every value among its feature's distinct `levels`.
@@ -58,7 +82,12 @@ def grow_trees(sample: Sample, count: int, tries: int, random: np.random.Generat
     else:
         weights = np.array([np.bincount(random.integers(rows, size=rows), minlength=rows) for _ in range(count)], float)
     batches = np.array_split(weights, min(count, math.ceil(count * rows * tries / _VALUES_AT_ONCE)))
-    return Trees.joined([_Growth(sample, batch, tries, random, extra).finish() for batch in batches])
+    return GrownTrees.joined([_Growth(sample, batch, tries, random, extra).finish() for batch in batches])
+
+
+def grow_subtree(sample: Sample, weights: np.ndarray, tries: int, random: np.random.Generator) -> GrownTrees:
+    """One such tree from rows whose weights are drawn already."""
+    return _Growth(sample, weights[None], min(tries, len(sample.features)), random, False).finish()
 
 
 class _Growth:
@@ -76,11 +105,11 @@ class _Growth:
         self.order, self.start = random.permutation(width), random.integers(width, size=most)
         self.stride = random.choice(np.flatnonzero(np.gcd(np.arange(width + 1), width) == 1), most)
 
-    def finish(self) -> Trees:
+    def finish(self) -> GrownTrees:
         while self._close_finished_nodes():
             self._split_open_nodes()
         arrays = self.left, self.right, self.feature, self.threshold, self.gain.astype(np.float32), self.values
-        return Trees(np.arange(self.trees, dtype=np.int32), *(array[: self.size].copy() for array in arrays))
+        return GrownTrees(np.arange(self.trees, dtype=np.int32), *(array[: self.size].copy() for array in arrays))
 
     def _open_nodes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The open nodes, where the rows of each start, and each row's place among those nodes."""

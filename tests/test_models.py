@@ -1,3 +1,4 @@
+import pickle
 from functools import reduce
 from operator import add
 
@@ -194,11 +195,21 @@ def test_every_node_takes_the_best_of_all_thresholds_until_it_is_pure(n_classes)
     assert depth_below(0, np.random.default_rng(0).integers(300, size=300)) > 8
 
 
-def test_groves_of_a_large_table_take_different_bounded_samples(spark):
+def test_every_regression_tree_of_a_large_table_draws_from_all_rows(spark):
     rows = spark.range(4000).selectExpr("id", "double(id) AS label", "array(id) AS features")
     trees = fit_forests(rows, [Forest(20)], regression=True, grove_rows=200)[0].grown[None]
-    is_leaf = trees.left == np.arange(len(trees.left))
-    assert np.add.reduceat(is_leaf, trees.roots).max() < 200 and len(np.unique(trees.values[is_leaf])) > 2400
+    x = np.arange(4000.0)
+    is_drawn = trees.values[trees.leaves(x[:, None]), 0] == x
+    assert_allclose(is_drawn.mean(axis=1), 1 - 1 / np.e, atol=0.03)
+    assert is_drawn.any(axis=0).all() and len(trees.left) == 2 * is_drawn.sum() - 20
+
+
+def test_grown_trees_travel_packed_and_arrive_unchanged():
+    x = np.random.default_rng(8).normal(size=(500, 4))
+    trees = grow_trees(Sample.of(x, x.sum(axis=1), None), 5, 2, np.random.default_rng(0))
+    for name, array in vars(pickle.loads(pickle.dumps(trees))).items():
+        assert_array_equal(array, getattr(trees, name), strict=True)
+    assert runtime.model_bytes(trees) < 17 * len(trees.left)
 
 
 def test_forests_and_networks_do_not_depend_on_cores_or_partitions(ring, monkeypatch):
