@@ -2,7 +2,7 @@
 
 A learner is a function `fit(rows, candidates)`. The rows hold `features`, `label` and, when several
 training sets are fitted together, `trial`; the candidates are the settings to try. It returns one model
-per trial, whose `predict` gives one column per candidate. Forests are grown grove by grove in tasks. The
+per trial, whose `predict` gives one column per candidate. Forests are grown by grove or by node. The
 other learners sum statistics over the partitions, for all trials and candidates in the same
 pass, so a search reads its table a few dozen times rather than a few dozen times per fit.
 """

@@ -85,9 +85,11 @@ def grow_trees(sample: Sample, count: int, tries: int, random: np.random.Generat
     return GrownTrees.joined([_Growth(sample, batch, tries, random, extra).finish() for batch in batches])
 
 
-def grow_subtree(sample: Sample, weights: np.ndarray, tries: int, random: np.random.Generator) -> GrownTrees:
+def grow_subtree(
+    sample: Sample, weights: np.ndarray, tries: int, random: np.random.Generator, extra: bool = False
+) -> GrownTrees:
     """One such tree from rows whose weights are drawn already."""
-    return _Growth(sample, weights[None], min(tries, len(sample.features)), random, False).finish()
+    return _Growth(sample, weights[None], min(tries, len(sample.features)), random, extra).finish()
 
 
 class _Growth:

@@ -37,37 +37,45 @@ class _Node:
     threshold: float = 0
     gain: float = 0
     # The features being tried, each with the edges of the value ranges that are searched in separate groups.
+    # A random threshold is its feature's only edge.
     tried: list[tuple[int, np.ndarray]] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class LargeForest:
-    """The settings of a forest. Without `n_classes`, labels are amounts; without `tries`, the root of all features."""
+    """The settings of a forest. Without `n_classes`, labels are amounts; without `tries`, the root of all features.
+
+    Each tree learns from a bootstrap sample or, if `extra`, from all rows with one random threshold per feature.
+    """
 
     trees: int
     tries: int | None
     n_classes: int | None
     task_rows: int
     seed: int
+    extra: bool = False
 
     def fit(self, rows: DataFrame, trials: list[int]) -> dict[int, GrownTrees]:
         """One forest per trial from cached rows `(trial, id, label, features, draw)`; `draw` is a hash of the id."""
         tops = {trial: [_Node(tree) for tree in range(self.trees)] for trial in trials}
         while large := _open_nodes(tops, self.task_rows):
-            surveys = _gathered(rows, tops, large, self._survey, _merge_surveys)
+            surveys = _gathered(rows, tops, large, self._weights, self._survey, _merge_surveys)
             for trial in large:
                 for (at,), survey in _fetched(surveys, trial):
                     self._draw_features(tops[trial][at], *survey)
             if large := _open_nodes(tops, self.task_rows):
-                cuts = _gathered(rows, tops, large, self._value_sums, _best_cut)
+                cuts = _gathered(rows, tops, large, self._weights, self._value_sums, _best_cut)
                 for trial in large:
                     self._split(tops[trial], _fetched(cuts, trial))
-        subtrees = _gathered(rows, tops, _open_nodes(tops, 0), _all_rows, self._subtree)
+        subtrees = _gathered(rows, tops, _open_nodes(tops, 0), self._weights, _all_rows, self._subtree)
         return {trial: self._grafted(top, _fetched(subtrees, trial)) for trial, top in tops.items()}
 
     def _random(self, node: _Node) -> np.random.Generator:
         return np.random.default_rng([self.seed, node.tree, self.tries or 0, node.path])
 
+    def _weights(self, chunk: "_Chunk", tree: int) -> np.ndarray:
+        return np.ones(len(chunk.x)) if self.extra else chunk.weights(tree)
+
     def _sums(self, group: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Per group: its rows, their weight, and their weighted labels or the weight of each class."""
         width, counts = self.n_classes or 1, np.bincount(group)
@@ -86,13 +94,19 @@ class LargeForest:
         random, varies = self._random(node), low < high
         drawn = random.permutation(np.flatnonzero(varies[:-1]))[: self.tries or math.isqrt(len(low) - 1)]
         node.sums, node.is_leaf = sums, not (varies[-1] and len(drawn))
-        node.tried = [(feature, np.unique(pivots[:, feature])) for feature in drawn]
+        if self.extra:
+            cuts = np.minimum(random.uniform(low[drawn], high[drawn]), np.nextafter(high[drawn], -np.inf))
+            node.tried = list(zip(drawn, cuts[:, None]))
+        else:
+            node.tried = [(feature, np.unique(pivots[:, feature])) for feature in drawn]
 
     def _value_sums(self, node: _Node, chunk: "_Chunk", own: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
         """Per tried feature and range: its distinct values, their sums, the sums below it and the next value above."""
         labels = chunk.labels[own]
         for turn, (feature, edges) in enumerate(node.tried):
             column = chunk.x[own, feature]
+            if self.extra:
+                column = np.where(column > edges, np.inf, edges)
             values, group = np.unique(column, return_inverse=True)
             sums, values = self._sums(group, labels, weights), np.append(values, np.inf)
             start, below = 0, np.zeros(sums.shape[1])
@@ -148,10 +162,10 @@ class _Chunk:
         bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
         return np.searchsorted(_POISSON, (bits ^ bits >> 31) / 2.0**64).astype(float)
 
-    def members(self, top: list[_Node], wanted: set[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def members(self, top: list[_Node], wanted: set[int], weigh: Callable) -> Iterator[tuple]:
         """Each wanted node that has rows here, with those rows and their weights."""
         for tree in sorted({top[at].tree for at in wanted}):
-            weights = self.weights(tree)
+            weights = weigh(self, tree)
             waiting = [(tree, np.flatnonzero(weights))]
             while waiting:
                 at, own = waiting.pop()
@@ -215,7 +229,9 @@ def _parts(trial: int, keys: list, parts: list) -> pa.RecordBatch:
     return pa.record_batch(columns | {"part": [pickle.dumps(part) for part in parts]})
 
 
-def _gathered(rows: DataFrame, tops: dict, wanted: dict[int, set[int]], emit: Callable, merge: Callable) -> DataFrame:
+def _gathered(
+    rows: DataFrame, tops: dict, wanted: dict[int, set[int]], weigh: Callable, emit: Callable, merge: Callable
+) -> DataFrame:
     """One pass: `emit` makes keyed parts of each wanted node's rows in a chunk, and `merge` joins those of a key."""
     spark = rows.sparkSession
     shared = broadcast_model(spark, tops)
@@ -223,7 +239,7 @@ def _gathered(rows: DataFrame, tops: dict, wanted: dict[int, set[int]], emit: Ca
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for trial, batch in (entry for trials in _chunks(batches) for entry in trials.items()):
             top, chunk = shared.value[trial], _Chunk(batch)
-            for at, own, weights in chunk.members(top, wanted[trial]):
+            for at, own, weights in chunk.members(top, wanted[trial], weigh):
                 keys, parts = zip(*emit(top[at], chunk, own, weights))
                 yield _parts(trial, [[at, *key] for key in keys], parts)
 

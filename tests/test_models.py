@@ -11,9 +11,10 @@ from foldwise.models import least_squares
 from foldwise.models.exact_classifiers import Penalty, fit_logistic
 from foldwise.models.forests import Forest, fit_extra_tree, fit_forest, fit_forests
 from foldwise.models.gaussians import Gaussian
-from foldwise.models.growth import Sample, grow_trees
+from foldwise.models.growth import Sample, grow_subtree, grow_trees
 from foldwise.models.kernels import Effort, Svm, fit_svc, fit_svc_across_folds, fit_svr
 from foldwise.models.kmeans import fit_kmeans, nearest
+from foldwise.models.large_trees import LargeForest
 from foldwise.models.moments import Moments
 from foldwise.models.networks import Layout, Schedule, fit_networks
 from foldwise.models.pasting import fit_sample_trees
@@ -204,6 +205,35 @@ def test_every_regression_tree_of_a_large_table_draws_from_all_rows(spark):
     assert is_drawn.any(axis=0).all() and len(trees.left) == 2 * is_drawn.sum() - 20
 
 
+def test_a_large_extra_tree_counts_every_row_in_every_node(spark):
+    random = np.random.default_rng(9)
+    x, labels = random.integers(256, size=(600, 9)).astype(float), random.integers(3, size=600)
+    tree = fit_extra_tree(examples(spark, x, labels), grove_rows=400)
+    assert_array_equal(tree.mean_values(x).argmax(axis=1), labels)
+    for depth in range(6):
+        nodes = tree.leaves(x, depth)[0]
+        for node in np.unique(nodes):
+            assert_allclose(tree.values[node], np.eye(3)[labels[nodes == node]].mean(axis=0))
+
+
+@pytest.mark.parametrize("n_classes", [3, None])
+def test_large_nodes_take_the_best_of_all_thresholds(spark, n_classes):
+    class Unweighted(LargeForest):
+        def _weights(self, chunk, tree):
+            return np.ones(len(chunk.x))
+
+    random = np.random.default_rng(10)
+    x = random.integers(1000, size=(600, 3)) / 8
+    labels = np.digitize(x[:, 0] + x[:, 1] + random.normal(0, 20, 600), [100, 150])
+    rows = examples(spark, x, labels).selectExpr("0 AS trial", "id", "label", "features", "bigint(5 * id) AS draw")
+    large = Unweighted(1, 3, n_classes, 250, 0).fit(rows, [0])[0]
+    whole = grow_subtree(Sample.of(x, labels, n_classes), np.ones(600), 3, random)
+    for depth in range(2):
+        found, expected = large.leaves(x, depth), whole.leaves(x, depth)
+        for name in ("feature", "threshold", "gain", "values"):
+            assert_allclose(getattr(large, name)[found], getattr(whole, name)[expected], 1e-6)
+
+
 def test_grown_trees_travel_packed_and_arrive_unchanged():
     x = np.random.default_rng(8).normal(size=(500, 4))
     trees = grow_trees(Sample.of(x, x.sum(axis=1), None), 5, 2, np.random.default_rng(0))
