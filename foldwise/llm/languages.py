@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.llm.texts import id_and_text, letters_of, map_texts, owners_of
-from foldwise.runtime import broadcast_model, checkpoint, collect_at_most
+from foldwise.runtime import broadcast_model, check_model_bytes, checkpoint, collect_at_most
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 MAX_ORDER = 6
 _BYTES_AT_ONCE = 2**21
+_NODE_BYTES = 16
 
 # A run of n bytes is held as a number: a 1 bit and then the bytes, the latest lowest. So `run >> 8` is the context
 # of its last byte, and 1 is the empty context. Zero bytes stand before the start of a text.
@@ -46,18 +47,22 @@ class ContextTree:
     escape_bits: np.ndarray
 
     @classmethod
-    def from_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "ContextTree":
-        """Compile sorted runs of bytes and their counts. With a run, all its shorter endings must be present."""
-        contexts, context = np.unique(grams >> 8, return_inverse=True)
-        kinds = np.bincount(context)
-        mass = np.bincount(context, counts) + kinds
+    def from_counts(cls, grams: np.ndarray, counts: np.ndarray, masses: np.ndarray | None = None) -> "ContextTree":
+        """Compile sorted runs of bytes and their counts. With a run, all its shorter endings must be present.
+
+        If runs were left out, `masses` gives for each remaining one the true total plus kinds of its context. It then
+        keeps its exact probability there, and that of the others goes to the escape.
+        """
+        contexts, first, context = np.unique(grams >> 8, return_index=True, return_inverse=True)
+        kinds, total = np.bincount(context), np.bincount(context, counts)
+        mass = total + kinds if masses is None else masses[first]
         # An escape excludes the bytes of this context from the next shorter one. That only shrinks the mass there,
         # whichever byte follows, so the gain is credited to the escape. Below the empty context, all bytes are even.
         depth = np.searchsorted(1 << 8 * np.arange(1, MAX_ORDER + 2), contexts, "right")
         shorter = np.searchsorted(contexts, _last(contexts, np.maximum(depth - 1, 0)))
         excluded = np.bincount(context, counts[np.searchsorted(grams, _last(grams, depth[context]))])
         left = np.where(depth > 0, 1 - excluded / mass[shorter], 1 - kinds / 256)
-        return cls(grams, -np.log2(counts / mass[context]), contexts, -np.log2(kinds / mass / left))
+        return cls(grams, -np.log2(counts / mass[context]), contexts, -np.log2((mass - total) / mass / left))
 
     @cached_property
     def _indexes(self) -> tuple[pd.Index, pd.Index]:
@@ -96,12 +101,13 @@ class LanguageModel:
         return lengths
 
 
-def fit_languages(labelled: DataFrame, order: int = 4, max_nodes: int = 2**21) -> LanguageModel:
+def fit_languages(labelled: DataFrame, order: int = 4, max_nodes: int | None = None) -> LanguageModel:
     """Count the contexts of up to `order` bytes in all `(text, lang)` rows.
 
-    The model holds at most `max_nodes` counts, in equal shares per language. A language with more loses its rarest
-    contexts, whose bytes are then coded in shorter ones. Rows without a language or a letter teach nothing, and
-    repeated rows count as often as they occur.
+    The model holds every count; one too large to broadcast raises `TooLarge`. A caller who wants a smaller model can
+    give `max_nodes`, shared equally by the languages. A language with more then loses its rarest runs, whose bytes
+    are coded in shorter contexts. Rows without a language or a letter teach nothing, and repeated rows count as often
+    as they occur.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 0 and {MAX_ORDER}")
@@ -113,17 +119,18 @@ def fit_languages(labelled: DataFrame, order: int = 4, max_nodes: int = 2**21) -
     longest = seen.groupBy("lang", "gram").agg(total)
     nodes = checkpoint(longest.select("lang", endings.alias("gram"), "count").groupBy("lang", "gram").agg(total))
 
-    names = sorted(row.lang for row in collect_at_most(nodes.select("lang").distinct(), MAX_LANGUAGES, "languages"))
-    grade = F.floor(4 * F.log2("count")).alias("grade")
-    sizes = nodes.groupBy("lang", grade).agg(F.count("*").alias("nodes"), F.min("count").alias("count"))
-    held = sizes.withColumn("held", F.sum("nodes").over(Window.partitionBy("lang").orderBy(F.desc("count"))))
-    floors = held.where(F.col("held") * len(names) <= max_nodes).groupBy("lang").agg(F.min("count").alias("floor"))
-    kept = nodes.join(F.broadcast(checkpoint(floors)), "lang").where("count >= floor").drop("floor").toArrow()
-    parts = {name: kept.filter(pc.field("lang") == name).sort_by("gram") for name in names}
-    trees = {
-        name: ContextTree.from_counts(part["gram"].to_numpy(), part["count"].to_numpy()) for name, part in parts.items()
-    }
-    return LanguageModel(order, trees)
+    sizes = dict(collect_at_most(nodes.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+    if max_nodes is None:
+        check_model_bytes(_NODE_BYTES * sum(sizes.values()), "context trees; lower the order or give max_nodes")
+    else:
+        nodes = _pruned(nodes, max_nodes // max(len(sizes), 1))
+    kept = nodes.toArrow()
+
+    def tree(name: str) -> ContextTree:
+        own = kept.filter(pc.field("lang") == name).drop_columns("lang").sort_by("gram")
+        return ContextTree.from_counts(*(column.to_numpy() for column in own.columns))
+
+    return LanguageModel(order, {name: tree(name) for name in sorted(sizes)})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -151,6 +158,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_texts(id_and_text(docs), identify, "doc_id bigint, lang_pred string, score double, bits double")
 
 
+def _pruned(nodes: DataFrame, most: int) -> DataFrame:
+    """Up to `most` of each language's commonest runs, each with the `mass` that its context has among all runs."""
+    grade = F.floor(4 * F.log2("count")).alias("grade")
+    sizes = nodes.groupBy("lang", grade).agg(F.count("*").alias("nodes"), F.min("count").alias("count"))
+    held = sizes.withColumn("held", F.sum("nodes").over(Window.partitionBy("lang").orderBy(F.desc("count"))))
+    floors = held.where(F.col("held") <= most).groupBy("lang").agg(F.min("count").alias("floor"))
+    mass = F.sum(F.col("count") + 1).over(Window.partitionBy("lang", F.shiftright("gram", 8)))
+    kept = nodes.withColumn("mass", mass).join(F.broadcast(checkpoint(floors)), "lang").where("count >= floor")
+    return kept.select("lang", "gram", "count", "mass")
+
+
 def _has_letter(texts: pa.Array) -> pa.Array:
     return pc.match_substring_regex(texts, r"\pL")
 

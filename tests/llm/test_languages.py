@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from foldwise import runtime
 from foldwise.llm import languages, queries
 from foldwise.llm.languages import fit_languages, identify_languages
 from tests.llm.corpora import ODD_TEXTS, awkward, documents, prose, tuples
@@ -68,6 +69,19 @@ def test_a_pruned_tree_is_bounded_and_still_a_distribution(labelled):
             assert np.exp2(-tree.bits(grams, ORDER)).sum() == pytest.approx(1)
 
 
+def test_pruning_keeps_the_exact_bits_of_the_remaining_runs(labelled, model):
+    for name, tree in fit_languages(labelled, ORDER, max_nodes=300).trees.items():
+        whole = model.trees[name]
+        assert len(tree.grams) < len(whole.grams)
+        assert tree.gram_bits == pytest.approx(whole.gram_bits[np.searchsorted(whole.grams, tree.grams)])
+
+
+def test_a_model_too_large_to_broadcast_is_refused_rather_than_pruned(labelled, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_MODEL_BYTES", 1000)
+    with pytest.raises(runtime.TooLarge, match="context trees"):
+        fit_languages(labelled, ORDER)
+
+
 def test_odd_rows_and_the_end_of_a_long_text_count(spark, model, large_corpus):
     docs = awkward(spark, [f"{prose(1, 3000, ALPHABETS['aa'])} {prose(2, 9000, ALPHABETS['bb'])}", *ODD_TEXTS])
     found = tuples(identify_languages(docs, model), "doc_id", "lang_pred", "score")
