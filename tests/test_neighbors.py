@@ -113,3 +113,13 @@ def test_local_mixes_unroll_a_spiral(spark):
 def test_tiny_tables_get_finite_coordinates(spark, embed, x):
     plane = frame(embed(examples(spark, x, np.zeros(len(x)))), "id")
     assert len(plane) == len(x) and np.isfinite(plane).all(axis=None)
+
+
+def test_vectors_are_not_broadcast_on_their_way_down_the_cells(spark, monkeypatch):
+    plans, checkpoint = [], nesting.checkpoint
+    monkeypatch.setattr(nesting, "CELL_ROWS", 30)
+    monkeypatch.setattr(nesting, "FAN_OUT", 4)
+    monkeypatch.setattr(nesting, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
+    rows = spark.range(300).selectExpr("id", "0 AS label", "array_repeat(double(id), 200) AS features")
+    assert nesting.Nesting.of(cells.as_points(rows), 300, k=5, seed=0).deeper
+    assert not any("BroadcastHashJoin [id" in plan for plan in plans)
