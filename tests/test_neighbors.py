@@ -8,6 +8,7 @@ from foldwise.embeddings.tsne import tsne
 from foldwise.neighbors import cells, exact, nesting
 from foldwise.neighbors.approximate import Quality, cheapest_postings, dense_neighbors, sparse_neighbors
 from foldwise.neighbors.predictions import votes
+from foldwise.operators.matrices import from_arrow
 from tests import brute_force
 from tests.support import examples, frame, physical_plan
 
@@ -123,3 +124,11 @@ def test_vectors_are_not_broadcast_on_their_way_down_the_cells(spark, monkeypatc
     rows = spark.range(300).selectExpr("id", "0 AS label", "array_repeat(double(id), 200) AS features")
     assert nesting.Nesting.of(cells.as_points(rows), 300, k=5, seed=0).deeper
     assert not any("BroadcastHashJoin [id" in plan for plan in plans)
+
+
+def test_vectors_travel_compressed_and_arrive_unchanged(spark):
+    x = np.random.default_rng(8).choice([0.0, 0, 0, 255], (50, 784))
+    x[0, :3] = -1, 0.1, 256
+    sent = cells.compressed(cells.as_points(examples(spark, x, np.zeros(50)))).toArrow().sort_by("id")["features"]
+    assert sent.nbytes < x.size / 2
+    assert_array_equal(from_arrow(sent.combine_chunks()), x)
