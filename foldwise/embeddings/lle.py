@@ -13,7 +13,7 @@ from foldwise.neighbors.approximate import dense_neighbors
 from foldwise.neighbors.cells import with_popularity
 from foldwise.operators.blocks import Block, map_blocks, sample_distinct, sum_blocks
 from foldwise.operators.lookup import lookup
-from foldwise.operators.matrices import smallest, squared_distances
+from foldwise.operators.matrices import COMPRESSED, smallest, squared_distances
 from foldwise.runtime import checkpoint
 
 # The share of a neighbourhood's spread that is added to its diagonal, so that flat ones have unique weights.
@@ -27,7 +27,7 @@ def lle(rows: DataFrame, neighbors: int = 5, landmarks: int = 512, seed: int = 0
     if len(vectors) == 1:
         return rows.selectExpr("id", "label", "0D AS x", "0D AS y")
     graph = dense_neighbors(rows, neighbors)
-    tied = map_blocks(rows, _ties, vectors, "anchors array<int>, shares array<double>", drop=())
+    tied = map_blocks(rows, _ties, vectors, f"features {COMPRESSED}, anchors array<int>, shares array<double>")
     tied = checkpoint(with_popularity(tied, graph))
     mismatch, overlap = sum_blocks(_with_neighborhoods(tied, graph), _landmark_matrices, len(vectors))[0]
     ties, layout = tied.select("id", "label", "anchors", "shares"), _flattest(mismatch, overlap)
@@ -46,14 +46,14 @@ def mixing_weights(x: np.ndarray, neighborhoods: np.ndarray) -> np.ndarray:
 
 def _ties(block: Block, vectors: np.ndarray) -> list[np.ndarray]:
     anchors, _ = smallest(squared_distances(block["features"], vectors), LANDMARKS_PER_ROW)
-    return [anchors, mixing_weights(block["features"], vectors[anchors])]
+    return [block["features"], anchors, mixing_weights(block["features"], vectors[anchors])]
 
 
 def _with_neighborhoods(tied: DataFrame, graph: DataFrame) -> DataFrame:
     """Each row's `features`, `anchors` and `shares`, followed in the same arrays by those of its neighbours."""
     members = graph.select("id", "neighbor_rank", "neighbor_id").union(tied.selectExpr("id", "0", "id"))
     neighbors = tied.withColumnRenamed("id", "neighbor_id")
-    joined = lookup(members, neighbors, "neighbor_id", uses="popularity", entry_bytes="8 * size(features) + 128")
+    joined = lookup(members, neighbors, "neighbor_id", uses="popularity", entry_bytes="length(features[0]) + 192")
     lists = joined.groupBy("id").agg(
         F.expr("sort_array(collect_list(struct(neighbor_rank, features, anchors, shares))) AS members")
     )

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from foldwise.embeddings import lle as local_mixes
 from foldwise.embeddings.lle import lle
 from foldwise.embeddings.mds import mds
 from foldwise.embeddings.tsne import tsne
@@ -132,3 +133,10 @@ def test_vectors_travel_compressed_and_arrive_unchanged(spark):
     sent = cells.compressed(cells.as_points(examples(spark, x, np.zeros(50)))).toArrow().sort_by("id")["features"]
     assert sent.nbytes < x.size / 2
     assert_array_equal(from_arrow(sent.combine_chunks()), x)
+
+
+def test_neighborhoods_are_gathered_from_compressed_vectors(spark, monkeypatch):
+    x, gathered, sum_blocks = np.random.default_rng(9).choice([0.0, 0, 0, 255], (30, 784)), [], local_mixes.sum_blocks
+    monkeypatch.setattr(local_mixes, "sum_blocks", lambda *given: gathered.append(given[0]) or sum_blocks(*given))
+    lle(examples(spark, x, np.zeros(30)), neighbors=5)
+    assert gathered[0].toArrow()["features"].nbytes < 6 * x.size / 2
