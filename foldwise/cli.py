@@ -82,6 +82,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Master, memory and the shared folder come from `spark-submit` or Spark's defaults."""
     options = vars(parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("foldwise").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("foldwise").getOrCreate()
-    options.pop("job")(spark, **options)
+    log = logging.getLogger("foldwise")
+    level = log.level
+    log.setLevel(logging.INFO)
+    try:
+        options.pop("job")(spark, **options)
+    finally:
+        log.setLevel(level)
