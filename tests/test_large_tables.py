@@ -28,3 +28,20 @@ def test_group_sums_take_no_room_for_rows_times_groups():
     tracemalloc.stop()
     assert peak < x.nbytes
     assert_allclose(sums, [x[groups == group].sum(axis=0) for group in range(1000)])
+
+
+def counted(x: np.ndarray) -> matrices.SparseRows:
+    return matrices.SparseRows(np.append(0, (x != 0).sum(axis=1).cumsum()), x.nonzero()[1], x[x != 0], x.shape[1])
+
+
+def term_counts(size: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).poisson(2 / np.arange(1, 301), (size, 300)).astype(float)
+
+
+@pytest.mark.parametrize("unit", [1, 0.5])
+def test_a_gaussian_kernel_of_counts_takes_one_exponential_per_distance(monkeypatch, unit):
+    x, sizes, exp = unit * term_counts(200, 5), [], np.exp
+    monkeypatch.setattr(np, "exp", lambda values, **options: sizes.append(values.size) or exp(values, **options))
+    ((_, values),) = kernels._kernel_values(counted(x), counted(x[:50]), [("rbf", 0.05)], float)
+    assert_allclose(values, exp(-0.05 * brute_force.pairwise(x, x[:50]) ** 2))
+    assert (max(sizes) < 200) == (unit == 1)
