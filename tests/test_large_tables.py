@@ -45,3 +45,14 @@ def test_a_gaussian_kernel_of_counts_takes_one_exponential_per_distance(monkeypa
     ((_, values),) = kernels._kernel_values(counted(x), counted(x[:50]), [("rbf", 0.05)], float)
     assert_allclose(values, exp(-0.05 * brute_force.pairwise(x, x[:50]) ** 2))
     assert (max(sizes) < 200) == (unit == 1)
+
+
+def test_posts_are_shuffled_only_for_rare_terms_and_keep_their_neighbors(spark, monkeypatch):
+    x, visits, match = term_counts(600, 9), [], cells.match_in_cells
+    rows = as_sparse(examples(spark, x, np.arange(600) % 2), 300)
+    monkeypatch.setattr(cells, "match_in_cells", lambda *given: visits.append(given[0].count()) or match(*given))
+    in_place = frame(approximate.search_sparse(rows, 3, None, None, 4).neighbors, "id", "neighbor_rank")
+    assert visits[0] < 0.6 * 4 * len(x)
+    monkeypatch.setattr("foldwise.neighbors.common_terms.MAX_CELLS", 0)
+    shuffled = frame(approximate.search_sparse(rows, 3, None, None, 4).neighbors, "id", "neighbor_rank")
+    assert len(in_place) == 3 * len(x) and in_place.equals(shuffled)
