@@ -30,6 +30,20 @@ def test_group_sums_take_no_room_for_rows_times_groups():
     assert_allclose(sums, [x[groups == group].sum(axis=0) for group in range(1000)])
 
 
+def test_trees_share_a_copy_of_the_rows_that_they_score(spark, monkeypatch):
+    x, passes = np.random.default_rng(1).normal(size=(400, 3)), []
+    candidates = [Forest(trees, depth, 2) for trees in (2, 5) for depth in (0, 3, np.inf)]
+    forest = store_forests(examples(spark, x, x.sum(axis=1), 1), candidates, regression=True, grove_rows=240)[0]
+    size = forest.subtrees.selectExpr("sum(length(trees))").first()[0]
+    monkeypatch.setattr(stored_forests, "checkpoint", lambda rows: passes.append(rows) or runtime.checkpoint(rows))
+    monkeypatch.setattr(large_trees, "WAVE_BYTES", 3 * x.nbytes)
+    at_once = forest.predict(x)
+    assert len(passes) == 2
+    for limit in (size // 2, 1):
+        monkeypatch.setattr(stored_forests, "BUNDLE_BYTES", limit)
+        assert_allclose(forest.predict(x), at_once, atol=1e-12)
+
+
 def counted(x: np.ndarray) -> matrices.SparseRows:
     return matrices.SparseRows(np.append(0, (x != 0).sum(axis=1).cumsum()), x.nonzero()[1], x[x != 0], x.shape[1])
 
