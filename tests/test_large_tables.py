@@ -44,6 +44,32 @@ def test_trees_share_a_copy_of_the_rows_that_they_score(spark, monkeypatch):
         assert_allclose(forest.predict(x), at_once, atol=1e-12)
 
 
+def most_families_at_once(spark, monkeypatch, winners, source: str, output: str) -> int:
+    running, seen = set(), []
+
+    def family(rows, outputs):
+        running.add(threading.get_ident())
+        time.sleep(0.3)
+        seen.append(len(running))
+        running.remove(threading.get_ident())
+
+    monkeypatch.setattr(runtime, "FEW_ROWS", 10, raising=False)
+    monkeypatch.setattr(winners, "FAMILIES", {"first": family, "second": family})
+    winners.train_winners(spark, source, output)
+    assert len(seen) == 2
+    return max(seen)
+
+
+def test_price_models_of_many_houses_are_tuned_in_turn(spark, data_dir, monkeypatch, tmp_path):
+    assert most_families_at_once(spark, monkeypatch, house_winners, f"{data_dir}/houses.parquet", str(tmp_path)) == 1
+
+
+def test_a_pass_does_not_carry_the_plan_of_its_features(spark):
+    with blocks.training_set(as_sparse(examples(spark, np.eye(5), np.zeros(5)), 5)) as training:
+        assert len(physical_plan(training.packed).splitlines()) == 1
+        assert training.sum_blocks(lambda block, _: len(block)) == {0: 5}
+
+
 def counted(x: np.ndarray) -> matrices.SparseRows:
     return matrices.SparseRows(np.append(0, (x != 0).sum(axis=1).cumsum()), x.nonzero()[1], x[x != 0], x.shape[1])
 
