@@ -70,6 +70,10 @@ def test_a_pass_does_not_carry_the_plan_of_its_features(spark):
         assert training.sum_blocks(lambda block, _: len(block)) == {0: 5}
 
 
+def test_classifiers_of_many_posts_are_tuned_in_turn(spark, data_dir, monkeypatch, tmp_path):
+    assert most_families_at_once(spark, monkeypatch, tweet_winners, f"{data_dir}/tweets.parquet", str(tmp_path)) == 1
+
+
 def counted(x: np.ndarray) -> matrices.SparseRows:
     return matrices.SparseRows(np.append(0, (x != 0).sum(axis=1).cumsum()), x.nonzero()[1], x[x != 0], x.shape[1])
 
