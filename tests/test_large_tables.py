@@ -74,6 +74,18 @@ def test_classifiers_of_many_posts_are_tuned_in_turn(spark, data_dir, monkeypatc
     assert most_families_at_once(spark, monkeypatch, tweet_winners, f"{data_dir}/tweets.parquet", str(tmp_path)) == 1
 
 
+def test_a_node_of_pixels_is_searched_in_one_group_and_splits_as_any_other(spark, monkeypatch):
+    x = np.random.default_rng(2).choice([0.0, 0, 7, 90, 255], (500, 16))
+    labels, groups, fetched = (x[:, :4].sum(axis=1) % 3).astype(int), [], large_trees._fetched
+    shifted = fit_forest(examples(spark, x + 0.5, labels), trees=2, grove_rows=270)
+    monkeypatch.setattr(large_trees, "_fetched", lambda *given: groups.append(fetched(*given)) or groups[-1])
+    pixels = fit_forest(examples(spark, x, labels), trees=2, grove_rows=270)
+    assert len(groups[1]) == 2
+    assert_array_equal(pixels.threshold + 0.5 * (pixels.left != pixels.right), shifted.threshold)
+    for name in ("left", "feature", "gain", "values"):
+        assert_array_equal(getattr(pixels, name), getattr(shifted, name))
+
+
 def counted(x: np.ndarray) -> matrices.SparseRows:
     return matrices.SparseRows(np.append(0, (x != 0).sum(axis=1).cumsum()), x.nonzero()[1], x[x != 0], x.shape[1])
 
