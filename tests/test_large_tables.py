@@ -86,6 +86,22 @@ def test_a_node_of_pixels_is_searched_in_one_group_and_splits_as_any_other(spark
         assert_array_equal(getattr(pixels, name), getattr(shifted, name))
 
 
+@pytest.mark.parametrize("shift", [0, 0.1])
+def test_dense_rows_are_cut_into_blocks_once_for_all_passes(spark, monkeypatch, shift):
+    x, seen = np.random.default_rng(3).choice([0.0, 0, 0, 255], (300, 50)) + shift, []
+
+    def watch(training, *_):
+        seen.append(training.packed.toArrow().nbytes)
+        assert_array_equal(np.vstack(training.sum_blocks(lambda block, _: [block["features"]])[0]), x)
+
+    for module in (wide_softmax, kernels):
+        monkeypatch.setattr(module, "minimize", watch)
+    rows = examples(spark, x, np.arange(300) % 3, 1)
+    wide_softmax.fit_wide_softmax(rows, 1)
+    kernels.fit_svc(rows, [kernels.Svm("linear", 1)])
+    assert len(seen) == 2 and max(seen) < x.nbytes / 4
+
+
 def counted(x: np.ndarray) -> matrices.SparseRows:
     return matrices.SparseRows(np.append(0, (x != 0).sum(axis=1).cumsum()), x.nonzero()[1], x[x != 0], x.shape[1])
 
