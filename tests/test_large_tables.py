@@ -119,6 +119,14 @@ def test_a_gaussian_kernel_of_counts_takes_one_exponential_per_distance(monkeypa
     assert (max(sizes) < 200) == (unit == 1)
 
 
+@pytest.mark.parametrize("longest", [0, 40])
+def test_short_texts_are_multiplied_without_a_dense_product(monkeypatch, longest):
+    a, b = term_counts(1100, 6), term_counts(500, 7)
+    a[0], a[1], b[0], b[1] = 0, longest, 0, longest // 20
+    monkeypatch.delattr(matrices.SparseRows, "dense")
+    assert_array_equal(matrices.inner_products(counted(a), counted(b)), a @ b.T)
+
+
 def test_posts_are_shuffled_only_for_rare_terms_and_keep_their_neighbors(spark, monkeypatch):
     x, visits, match = term_counts(600, 9), [], cells.match_in_cells
     rows = as_sparse(examples(spark, x, np.arange(600) % 2), 300)
