@@ -127,6 +127,14 @@ def test_short_texts_are_multiplied_without_a_dense_product(monkeypatch, longest
     assert_array_equal(matrices.inner_products(counted(a), counted(b)), a @ b.T)
 
 
+def test_a_saved_kernel_machine_scores_a_post_alike_in_small_and_large_batches(monkeypatch):
+    x, weights = counted(term_counts(1100, 8)), np.random.default_rng(8).normal(size=(513, 1))
+    machine = kernels.KernelMachine(x[:512], (("rbf", 0.05),), (weights,), kernels.Classes.coded([0, 1]))
+    alone = np.vstack([machine.margins(x[at : at + 1]) for at in range(0, 1100, 50)])
+    monkeypatch.delattr(matrices.SparseRows, "dense")
+    assert_allclose(machine.margins(x)[::50], alone)
+
+
 def test_posts_are_shuffled_only_for_rare_terms_and_keep_their_neighbors(spark, monkeypatch):
     x, visits, match = term_counts(600, 9), [], cells.match_in_cells
     rows = as_sparse(examples(spark, x, np.arange(600) % 2), 300)
