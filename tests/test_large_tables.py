@@ -102,6 +102,19 @@ def test_dense_rows_are_cut_into_blocks_once_for_all_passes(spark, monkeypatch,
     assert len(seen) == 2 and max(seen) < x.nbytes / 4
 
 
+def test_the_hinge_of_many_candidates_needs_few_copies_of_their_margins():
+    task, labels = kernels.Classes.coded(range(5), pairwise=True), np.arange(500) % 5
+    margins = np.random.default_rng(4).normal(size=(500, 10, 10)).astype(np.float32)
+    tracemalloc.start()
+    (losses, slopes), peak = task.loss(margins, labels), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    sides = task.sides[labels, None]
+    shortfall = np.abs(sides) * np.maximum(1.5 - sides * margins, 0)
+    assert_allclose(losses, np.where(shortfall > 1, shortfall - 0.5, shortfall**2 / 2), atol=1e-6)
+    assert_array_equal(slopes, -sides * np.minimum(shortfall, 1))
+    assert peak < 4.1 * margins.nbytes
+
+
 def counted(x: np.ndarray) -> matrices.SparseRows:
     return matrices.SparseRows(np.append(0, (x != 0).sum(axis=1).cumsum()), x.nonzero()[1], x[x != 0], x.shape[1])
 
