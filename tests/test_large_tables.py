@@ -148,6 +148,15 @@ def test_a_saved_kernel_machine_scores_a_post_alike_in_small_and_large_batches(m
     assert_allclose(machine.margins(x)[::50], alone)
 
 
+def test_tokens_are_counted_with_one_shuffle(spark):
+    texts = [(0, ["b", "a", "b", "b"]), (1, []), (2, None), (3, ["c", "x", "c", None]), (4, ["x"])]
+    rows = spark.createDataFrame(texts, "id int, tokens array<string>")
+    vectors = Vocabulary().fit(rows.selectExpr("array('a', 'b', 'c') AS tokens")).transform(rows)
+    assert physical_plan(vectors).count("Exchange hashpartitioning") == 1
+    found = [dict(zip(vector.indices, vector["values"])) for _, vector in sorted(vectors.collect())]
+    assert found == [{0: 1, 1: 3}, {}, {}, {2: 2}, {}]
+
+
 def test_posts_are_shuffled_only_for_rare_terms_and_keep_their_neighbors(spark, monkeypatch):
     x, visits, match = term_counts(600, 9), [], cells.match_in_cells
     rows = as_sparse(examples(spark, x, np.arange(600) % 2), 300)
