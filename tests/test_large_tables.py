@@ -9,6 +9,7 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from foldwise import runtime
+from foldwise.embeddings import tsne
 from foldwise.features.vocabulary import Vocabulary
 from foldwise.models import kernels, large_trees, stored_forests, wide_softmax
 from foldwise.models.forests import Forest, fit_forest, store_forests
@@ -166,3 +167,11 @@ def test_posts_are_shuffled_only_for_rare_terms_and_keep_their_neighbors(spark,
     monkeypatch.setattr("foldwise.neighbors.common_terms.MAX_CELLS", 0)
     shuffled = frame(approximate.search_sparse(rows, 3, None, None, 4).neighbors, "id", "neighbor_rank")
     assert len(in_place) == 3 * len(x) and in_place.equals(shuffled)
+
+
+def test_a_point_meets_its_edges_as_one_row_and_feels_all_of_them(spark):
+    points = spark.range(10).selectExpr("id", "0D AS x", "0D AS y", "4 AS popularity")
+    following = "explode(transform(sequence(1, 4), step -> (id + step) % 10)) AS neighbor_id"
+    edges = tsne._affinities(points.selectExpr("id", following, "1D AS distance"), 3)
+    assert edges.count() == 10
+    assert_allclose(frame(tsne._attraction(edges, points), "id").weight, np.ones(10))
