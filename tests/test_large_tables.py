@@ -149,6 +149,51 @@ def test_a_saved_kernel_machine_scores_a_post_alike_in_small_and_large_batches(m
     assert_allclose(machine.margins(x)[::50], alone)
 
 
+@pytest.mark.parametrize("repeats", [1, 300])
+def test_a_gaussian_kernel_of_short_texts_needs_little_room_beside_its_values(repeats):
+    x = term_counts(2048, 10)
+    x[0, 0] = repeats
+    rows, landmarks = counted(x), counted(x[:1024])
+    tracemalloc.start()
+    ((_, values),) = kernels._kernel_values(rows, landmarks, [("rbf", 0.05)], np.float32)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.6 * values.nbytes
+
+
+@pytest.mark.parametrize("kind", [np.float32, float])
+@pytest.mark.parametrize("rows, landmarks, long", [(401, 201, 0), (401, 201, 3), (99, 99, 90), (1, 201, 0), (9, 1, 0)])
+def test_a_gaussian_kernel_is_exact_for_empty_short_and_long_texts(rows, landmarks, long, kind):
+    a, b = term_counts(401, 11), term_counts(201, 12)
+    a[:3] = b[:3] = 0
+    # The farthest pair of short rows, and a pair whose distance is one more than a byte holds.
+    a[1, :4] = b[1, -4:] = 11, 2, 1, 1
+    a[2, :2] = b[2, -2:] = 8
+    a[3 : 3 + long] = b[3 : 3 + long] = 9 * a[3 : 3 + long] + 1
+    a, b = a[:rows], b[:landmarks]
+    squared = (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T
+    for (_, gamma), values in kernels._kernel_values(counted(a), counted(b), [("rbf", 0.05), ("rbf", 1e-4)], kind):
+        assert_array_equal(values, np.exp(np.maximum(-gamma * squared.astype(kind), -30)), strict=True)
+
+
+def test_landmarks_are_laid_out_once_and_travel_without_their_layout(monkeypatch):
+    x, built, build = counted(term_counts(600, 13)), [], matrices._DistanceTable
+    machine = kernels.KernelMachine(x[:200], (("rbf", 0.05),), (np.ones((201, 1)),), kernels.Classes.coded([0, 1]))
+    size = runtime.model_bytes(machine)
+    monkeypatch.setattr(matrices, "_DistanceTable", lambda rows: built.append(len(rows)) or build(rows))
+    for start in range(0, 600, 150):
+        machine.margins(x[start : start + 150])
+    assert built == [200] and runtime.model_bytes(machine) == size
+
+
+def test_a_fit_across_folds_caches_only_the_packed_blocks_of_its_stored_rows(spark, monkeypatch):
+    rows, kept = as_sparse(examples(spark, term_counts(60, 14), np.arange(60) % 2), 300), []
+    monkeypatch.setattr(blocks, "cached", lambda table: kept.append(table.columns) or runtime.cached(table))
+    stored = runtime.checkpoint(rows.selectExpr("*", "id % 3 AS fold"))
+    kernels.fit_svc_across_folds(stored, kernels.Svm("rbf", 1, 0.05), 3, kernels.Effort(landmarks=16, max_passes=1))
+    assert kept == [["block"]]
+
+
 def test_tokens_are_counted_with_one_shuffle(spark):
     texts = [(0, ["b", "a", "b", "b"]), (1, []), (2, None), (3, ["c", "x", "c", None]), (4, ["x"])]
     rows = spark.createDataFrame(texts, "id int, tokens array<string>")
